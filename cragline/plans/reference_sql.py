@@ -1,0 +1,193 @@
+"""Plain SQL statements of what the normalization and analysis jobs compute.
+
+They state each result declaratively over the raw export tables (registered
+as views named ``mp_routes``, ``trailspace``, ``review_forum``, ``users``,
+``signups`` and ``logins``) and serve as an independent check of the
+DataFrame jobs: the tests run them on another SQL engine and compare.
+Ids are numbered with a global ``row_number``, which is fine for a check but
+is exactly what the jobs avoid at scale.
+"""
+
+from __future__ import annotations
+
+# Clean tables, one statement each, usable as common table expressions.
+AREAS = """
+SELECT CAST(row_number() OVER (ORDER BY first_row) AS BIGINT) AS area_id,
+       location AS area_location, latitude, longitude
+FROM (SELECT location, latitude, longitude, min(src_row) AS first_row
+      FROM mp_routes GROUP BY location, latitude, longitude) t
+"""
+
+ROUTES = """
+SELECT CAST(row_number() OVER (ORDER BY r.src_row, a.area_id) AS BIGINT) AS route_id,
+       r.route_name, a.area_id AS location_id, r.stars, r.route_type, r.rating,
+       r.pitches, r.length, r.route_description, r.votes
+FROM mp_routes r JOIN areas a ON r.location = a.area_location
+"""
+
+BRANDS = """
+SELECT CAST(row_number() OVER (ORDER BY first_row) AS BIGINT) AS brand_id, brand AS brand_name
+FROM (SELECT brand, min(src_row) AS first_row FROM trailspace GROUP BY brand) t
+"""
+
+GEAR = """
+SELECT CAST(row_number() OVER (ORDER BY first_row) AS BIGINT) AS gear_id, brand_id, model
+FROM (SELECT model, min(t.src_row) AS first_row, arg_min(b.brand_id, t.src_row) AS brand_id
+      FROM trailspace t JOIN brands b ON t.brand = b.brand_name
+      GROUP BY model) g
+"""
+
+REVIEWS = """
+SELECT CAST(row_number() OVER (ORDER BY t.src_row) AS BIGINT) AS review_id,
+       g.gear_id, t.rating, t.review_text AS review
+FROM trailspace t JOIN gear g ON t.model = g.model
+"""
+
+POSTS = """
+SELECT CAST(row_number() OVER (ORDER BY src_row) AS BIGINT) AS post_id,
+       topic, review_text AS post, join_date, post_date, likes
+FROM review_forum WHERE page_num = 1 AND post_num = 0
+"""
+
+COMMENTS = """
+SELECT CAST(row_number() OVER (ORDER BY f.src_row) AS BIGINT) AS comment_id,
+       p.post_id, f.review_text AS comment_text, f.join_date, f.post_date, f.likes
+FROM review_forum f
+JOIN (SELECT topic, min(post_id) AS post_id FROM posts GROUP BY topic) p ON f.topic = p.topic
+WHERE f.post_num <> 0
+"""
+
+ROUTE_CTES = {"areas": AREAS, "routes": ROUTES}
+GEAR_CTES = {"brands": BRANDS, "gear": GEAR, "reviews": REVIEWS}
+FORUM_CTES = {"posts": POSTS, "comments": COMMENTS}
+
+
+def with_tables(ctes: dict[str, str], body: str) -> str:
+    """Prefix ``body`` with the given statements as named CTEs."""
+    parts = ",\n".join(f"{name} AS ({sql})" for name, sql in ctes.items())
+    return f"WITH {parts}\n{body}"
+
+
+STARS_BY_STYLE = with_tables(
+    ROUTE_CTES,
+    """
+SELECT 'sport' AS style, avg(CASE WHEN contains(route_type, 'sport') THEN stars END) AS average_stars FROM routes
+UNION ALL
+SELECT 'trad', avg(CASE WHEN contains(route_type, 'trad') THEN stars END) FROM routes
+""",
+)
+
+STARS_BY_REGION = with_tables(
+    ROUTE_CTES,
+    """
+SELECT 'american' AS region,
+       avg(CASE WHEN NOT ends_with(a.area_location, 'international') THEN r.stars END) AS average_stars
+FROM routes r JOIN areas a ON r.location_id = a.area_id
+UNION ALL
+SELECT 'international', avg(CASE WHEN contains(a.area_location, 'international') THEN r.stars END)
+FROM routes r JOIN areas a ON r.location_id = a.area_id
+""",
+)
+
+STARS_BY_HEMISPHERE = with_tables(
+    ROUTE_CTES,
+    """
+SELECT 'north' AS hemisphere, avg(CASE WHEN a.latitude > 0 THEN r.stars END) AS average_stars
+FROM routes r JOIN areas a ON r.location_id = a.area_id
+UNION ALL
+SELECT 'south', avg(CASE WHEN a.latitude < 0 THEN r.stars END)
+FROM routes r JOIN areas a ON r.location_id = a.area_id
+""",
+)
+
+STARS_BY_GRADE = with_tables(
+    ROUTE_CTES,
+    """
+SELECT rating, avg(stars) AS average_stars FROM routes GROUP BY rating
+ORDER BY average_stars DESC NULLS LAST, rating ASC NULLS LAST LIMIT 10000
+""",
+)
+
+TOP_BRANDS = with_tables(
+    GEAR_CTES,
+    """
+SELECT avg(r.rating) AS avg_rating, b.brand_name
+FROM reviews r JOIN gear g ON r.gear_id = g.gear_id JOIN brands b ON g.brand_id = b.brand_id
+GROUP BY b.brand_name
+ORDER BY avg_rating DESC NULLS LAST, brand_name ASC NULLS LAST LIMIT 75
+""",
+)
+
+CONTROVERSIAL_TOPICS = with_tables(
+    FORUM_CTES,
+    """
+SELECT topic, likes, comment_count, score FROM (
+  SELECT p.post_id, p.topic, p.likes, c.comment_count,
+         CAST(p.likes AS DOUBLE) / c.comment_count AS score
+  FROM posts p
+  JOIN (SELECT post_id, count(comment_id) AS comment_count FROM comments GROUP BY post_id) c
+    ON p.post_id = c.post_id
+  WHERE p.likes <> 0)
+ORDER BY score, post_id LIMIT 500
+""",
+)
+
+NORMALIZE_AREAS = with_tables(ROUTE_CTES, "SELECT * FROM areas")
+NORMALIZE_ROUTES = with_tables(ROUTE_CTES, "SELECT * FROM routes")
+NORMALIZE_BRANDS = with_tables(GEAR_CTES, "SELECT * FROM brands")
+NORMALIZE_GEAR = with_tables(GEAR_CTES, "SELECT * FROM gear")
+NORMALIZE_REVIEWS = with_tables(GEAR_CTES, "SELECT * FROM reviews")
+NORMALIZE_POSTS = with_tables(FORUM_CTES, "SELECT * FROM posts")
+NORMALIZE_COMMENTS = with_tables(FORUM_CTES, "SELECT * FROM comments")
+
+BROWSE_AREAS = with_tables(ROUTE_CTES, "SELECT area_id, area_location, latitude, longitude FROM areas")
+BROWSE_ROUTES = with_tables(
+    ROUTE_CTES,
+    """
+SELECT r.route_id, a.area_location, r.stars, r.route_type, r.rating, r.pitches, r.length, r.votes
+FROM routes r JOIN areas a ON r.location_id = a.area_id
+""",
+)
+BROWSE_BRANDS = with_tables(GEAR_CTES, "SELECT brand_id, brand_name FROM brands")
+BROWSE_PRODUCTS = with_tables(
+    GEAR_CTES, "SELECT b.brand_name, g.model FROM gear g JOIN brands b ON g.brand_id = b.brand_id"
+)
+BROWSE_REVIEWS = with_tables(
+    GEAR_CTES,
+    """
+SELECT b.brand_name, g.model, r.rating, r.review
+FROM reviews r JOIN gear g ON r.gear_id = g.gear_id JOIN brands b ON g.brand_id = b.brand_id
+""",
+)
+BROWSE_POSTS = with_tables(FORUM_CTES, "SELECT * FROM posts")
+BROWSE_COMMENTS = with_tables(
+    FORUM_CTES,
+    "SELECT p.topic, c.comment_text, c.likes FROM comments c JOIN posts p ON c.post_id = p.post_id",
+)
+BROWSE_USERS = "SELECT user_id, user_name, admin_flag FROM users ORDER BY user_id LIMIT 20"
+
+REGISTER_USERS = """
+SELECT CAST((SELECT coalesce(max(user_id), 0) FROM users)
+            + row_number() OVER (ORDER BY first_row) AS BIGINT) AS user_id,
+       user_name, pswd, false AS admin_flag
+FROM (SELECT user_name, min(src_row) AS first_row, arg_min(pswd, src_row) AS pswd
+      FROM signups
+      WHERE user_name IS NOT NULL
+        AND user_name NOT IN (SELECT user_name FROM users WHERE user_name IS NOT NULL)
+      GROUP BY user_name) a
+"""
+
+VERIFY_LOGINS = """
+SELECT l.attempt_id, a.user_id IS NOT NULL AS success, a.user_id, a.admin_flag
+FROM logins l
+LEFT JOIN (SELECT user_name, pswd, min(user_id) AS user_id, arg_min(admin_flag, user_id) AS admin_flag
+           FROM users WHERE user_name IS NOT NULL AND pswd IS NOT NULL
+           GROUP BY user_name, pswd) a
+  ON l.user_name = a.user_name AND l.pswd = a.pswd
+"""
+
+DUPLICATE_USER_NAMES = """
+SELECT lower(user_name) AS folded_name, count(*) AS account_count, min(user_id) AS min_user_id
+FROM users WHERE user_name IS NOT NULL
+GROUP BY lower(user_name) HAVING count(*) >= 2
+"""

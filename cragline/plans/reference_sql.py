@@ -191,3 +191,168 @@ SELECT lower(user_name) AS folded_name, count(*) AS account_count, min(user_id)
 FROM users WHERE user_name IS NOT NULL
 GROUP BY lower(user_name) HAVING count(*) >= 2
 """
+
+STARS_BY_GRADE_VOTE_WEIGHTED = """
+SELECT rating, count(*) AS route_count, sum(votes) AS total_votes,
+       CASE WHEN sum(votes) = 0 THEN NULL ELSE sum(stars * votes) / sum(votes) END AS weighted_stars
+FROM mp_routes
+WHERE rating IS NOT NULL AND stars BETWEEN 0 AND 4 AND votes IS NOT NULL
+GROUP BY rating
+"""
+
+AREA_ROUTE_SUMMARY = with_tables(
+    ROUTE_CTES,
+    """
+SELECT a.area_id, a.area_location, count(r.route_id) AS route_count, avg(r.stars) AS average_stars,
+       coalesce(sum(r.votes), 0) AS total_votes, count(CASE WHEN r.pitches > 1 THEN 1 END) AS multi_pitch
+FROM areas a LEFT JOIN routes r ON r.location_id = a.area_id
+GROUP BY a.area_id, a.area_location
+""",
+)
+
+STARS_BY_LOCATION_LEVEL = """
+WITH p AS (SELECT list_transform(string_split(location, '>'), lambda s: trim(s, ' ')) AS segs, stars
+           FROM mp_routes WHERE location IS NOT NULL)
+SELECT 1 AS level, segs[-1] AS place, count(*) AS route_count, avg(stars) AS average_stars
+FROM p GROUP BY segs[-1]
+UNION ALL
+SELECT 2, segs[-2] || ' > ' || segs[-1], count(*), avg(stars)
+FROM p WHERE len(segs) >= 2 GROUP BY segs[-2] || ' > ' || segs[-1]
+"""
+
+TOP_ROUTES_PER_AREA = """
+SELECT location, route_rank, src_row, route_name, stars, votes FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY location
+                 ORDER BY stars DESC, votes DESC NULLS LAST, src_row) AS INT) AS route_rank
+  FROM mp_routes WHERE location IS NOT NULL AND stars IS NOT NULL)
+WHERE route_rank <= 3
+"""
+
+GRADE_PARSE_BODY = """
+SELECT rating,
+       CASE WHEN regexp_matches(trim(rating), '^5\\.[0-9]') THEN 'yds'
+            WHEN regexp_matches(trim(rating), '^V[0-9]') THEN 'v'
+            WHEN regexp_matches(trim(rating), '^WI[0-9]') THEN 'wi'
+            ELSE 'other' END AS system,
+       CAST(CASE WHEN regexp_matches(trim(rating), '^5\\.[0-9]') THEN regexp_extract(trim(rating), '^5\\.([0-9]+)', 1)
+                 WHEN regexp_matches(trim(rating), '^V[0-9]') THEN regexp_extract(trim(rating), '^V([0-9]+)', 1)
+                 WHEN regexp_matches(trim(rating), '^WI[0-9]') THEN regexp_extract(trim(rating), '^WI([0-9]+)', 1)
+            END AS INTEGER) AS difficulty
+"""
+
+ROUTE_GRADE_PARSE = GRADE_PARSE_BODY + " FROM (SELECT DISTINCT rating FROM mp_routes WHERE rating IS NOT NULL)"
+
+ROUTES_BY_GRADE_SYSTEM = f"""
+WITH g AS ({GRADE_PARSE_BODY} , stars FROM mp_routes WHERE rating IS NOT NULL)
+SELECT system, difficulty, count(*) AS route_count, avg(stars) AS average_stars
+FROM g GROUP BY system, difficulty
+"""
+
+LOCATION_COORDINATE_CONFLICTS = """
+SELECT location, count(*) AS pair_count, sum(n) AS route_rows
+FROM (SELECT location, latitude, longitude, count(*) AS n FROM mp_routes
+      WHERE location IS NOT NULL GROUP BY location, latitude, longitude)
+GROUP BY location HAVING count(*) >= 2
+"""
+
+DEDUPE_ROUTE_EXPORT = """
+SELECT * FROM mp_routes WHERE src_row IN (
+  SELECT min(src_row) FROM mp_routes
+  GROUP BY route_name, location, stars, route_type, rating, pitches, length,
+           latitude, longitude, route_description, votes)
+"""
+
+VALIDATE_ROUTE_EXPORT = """
+SELECT src_row, 'null_stars' AS reason FROM mp_routes WHERE stars IS NULL
+UNION ALL SELECT src_row, 'null_pitches' FROM mp_routes WHERE pitches IS NULL
+UNION ALL SELECT src_row, 'null_length' FROM mp_routes WHERE length IS NULL
+UNION ALL SELECT src_row, 'null_votes' FROM mp_routes WHERE votes IS NULL
+UNION ALL SELECT src_row, 'null_location' FROM mp_routes WHERE location IS NULL
+UNION ALL SELECT src_row, 'stars_out_of_range' FROM mp_routes WHERE stars < 0 OR stars > 4
+"""
+
+BRAND_RATING_SUMMARY = """
+SELECT brand, count(rating) AS rated_reviews, avg(rating) AS average_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating, count(DISTINCT model) AS model_count
+FROM trailspace WHERE brand IS NOT NULL GROUP BY brand
+"""
+
+TOP_MODEL_PER_BRAND = """
+SELECT brand, model, average_rating, rated_reviews FROM (
+  SELECT *, row_number() OVER (PARTITION BY brand
+              ORDER BY average_rating DESC, rated_reviews DESC, model) AS rn
+  FROM (SELECT brand, model, avg(rating) AS average_rating, count(*) AS rated_reviews
+        FROM trailspace WHERE brand IS NOT NULL AND model IS NOT NULL AND rating IS NOT NULL
+        GROUP BY brand, model))
+WHERE rn = 1
+"""
+
+REVIEW_KEYWORD_SEARCH = """
+SELECT src_row, brand, model, rating FROM trailspace
+WHERE contains(lower(review_text), lower('stitching'))
+"""
+
+SHARED_MODELS_ACROSS_BRANDS = """
+SELECT model, count(DISTINCT brand) AS brand_count, arg_min(brand, src_row) AS owner_brand,
+       count(*) AS review_rows
+FROM trailspace WHERE brand IS NOT NULL AND model IS NOT NULL
+GROUP BY model HAVING count(DISTINCT brand) >= 2
+"""
+
+DEDUPE_GEAR_REVIEWS = """
+SELECT * FROM trailspace WHERE src_row IN (
+  SELECT min(src_row) FROM trailspace GROUP BY brand, model, rating, review_text)
+"""
+
+THREAD_SUMMARY = """
+SELECT topic, count(*) AS post_rows, max(page_num) AS pages,
+       count(CASE WHEN page_num = 1 AND post_num = 0 THEN 1 END) AS openers,
+       coalesce(sum(likes), 0) AS total_likes
+FROM review_forum WHERE topic IS NOT NULL GROUP BY topic
+"""
+
+TOP_LIKED_COMMENTS = with_tables(
+    FORUM_CTES,
+    """
+SELECT c.comment_id, c.post_id, p.topic, c.likes
+FROM (SELECT * FROM comments WHERE likes IS NOT NULL ORDER BY likes DESC, comment_id LIMIT 100) c
+JOIN posts p ON c.post_id = p.post_id
+""",
+)
+
+FORUM_POSTS_BY_MONTH = """
+SELECT strftime(try_strptime(post_date, ['%b %d, %Y', '%Y-%m-%d %H:%M', '%b %d, %Y · %I:%M%p']), '%Y-%m')
+         AS post_month,
+       count(*) AS post_rows, coalesce(sum(likes), 0) AS total_likes
+FROM review_forum GROUP BY 1
+"""
+
+MEMBER_JOIN_COHORTS = """
+SELECT strftime(try_strptime(join_date, '%b %Y'), '%Y-%m') AS join_month,
+       count(*) AS post_rows, avg(likes) AS average_likes
+FROM review_forum GROUP BY 1
+"""
+
+ORPHAN_REPLIES = """
+SELECT src_row, topic, page_num, post_num FROM review_forum f
+WHERE post_num <> 0 AND (topic IS NULL OR topic NOT IN (
+  SELECT topic FROM review_forum WHERE page_num = 1 AND post_num = 0 AND topic IS NOT NULL))
+"""
+
+DROPPED_PAGE_OPENERS = """
+SELECT src_row, topic, page_num FROM review_forum WHERE post_num = 0 AND page_num <> 1
+"""
+
+REPEATED_TOPIC_THREADS = """
+SELECT o.topic, o.opener_count, o.first_src_row,
+       (SELECT count(*) FROM review_forum r WHERE r.topic = o.topic AND r.post_num <> 0) AS reply_rows
+FROM (SELECT topic, count(*) AS opener_count, min(src_row) AS first_src_row
+      FROM review_forum WHERE page_num = 1 AND post_num = 0 AND topic IS NOT NULL
+      GROUP BY topic HAVING count(*) >= 2) o
+"""
+
+DUPLICATE_FORUM_POSTS = """
+SELECT min(src_row) AS keep_src_row, count(*) AS copies FROM review_forum
+GROUP BY topic, page_num, post_num, review_text, join_date, post_date, likes
+HAVING count(*) >= 2
+"""

@@ -356,3 +356,33 @@ SELECT min(src_row) AS keep_src_row, count(*) AS copies FROM review_forum
 GROUP BY topic, page_num, post_num, review_text, join_date, post_date, likes
 HAVING count(*) >= 2
 """
+
+LOAD_ROUTE_EXPORT = with_tables(
+    ROUTE_CTES,
+    """
+SELECT r.route_id, r.route_name, r.location_id, a.area_location, a.latitude, a.longitude,
+       r.stars, r.route_type, r.rating, r.pitches, r.length, r.votes
+FROM routes r JOIN areas a ON r.location_id = a.area_id
+""",
+)
+
+LOAD_GEAR_EXPORT = with_tables(
+    GEAR_CTES,
+    """
+SELECT r.review_id, r.gear_id, g.brand_id, b.brand_name, g.model, r.rating, r.review
+FROM reviews r JOIN gear g ON r.gear_id = g.gear_id JOIN brands b ON g.brand_id = b.brand_id
+""",
+)
+
+LOAD_FORUM_EXPORT = with_tables(
+    FORUM_CTES,
+    """
+SELECT 'post' AS kind, post_id AS id, post_id, topic, post AS text, join_date, post_date, likes FROM posts
+UNION ALL
+SELECT 'comment', c.comment_id, c.post_id, p.topic, c.comment_text, c.join_date, c.post_date, c.likes
+FROM comments c JOIN posts p ON c.post_id = p.post_id
+""",
+)
+
+MP_ROUTES_ROWS = "SELECT * FROM mp_routes"
+USERS_ROWS = "SELECT user_id, user_name, pswd, admin_flag FROM users"

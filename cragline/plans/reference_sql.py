@@ -386,3 +386,31 @@ FROM comments c JOIN posts p ON c.post_id = p.post_id
 
 MP_ROUTES_ROWS = "SELECT * FROM mp_routes"
 USERS_ROWS = "SELECT user_id, user_name, pswd, admin_flag FROM users"
+
+NEARBY_AREAS = with_tables(
+    ROUTE_CTES,
+    """
+SELECT area_id_a, area_id_b, distance_km FROM (
+  SELECT a.area_id AS area_id_a, b.area_id AS area_id_b,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+            pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+            + cos(radians(a.latitude)) * cos(radians(b.latitude))
+              * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2)))) AS distance_km
+  FROM areas a JOIN areas b ON a.area_id < b.area_id
+  WHERE a.latitude IS NOT NULL AND a.longitude IS NOT NULL
+    AND b.latitude IS NOT NULL AND b.longitude IS NOT NULL)
+WHERE distance_km <= 1.0
+""",
+)
+
+NORMALIZE_GEAR_CASE_INSENSITIVE = """
+WITH r AS (SELECT src_row, brand, model, lower(strip_accents(brand)) AS bkey,
+                  lower(strip_accents(model)) AS mkey
+           FROM trailspace WHERE brand IS NOT NULL),
+b AS (SELECT bkey, row_number() OVER (ORDER BY first_row) AS brand_id, brand_name
+      FROM (SELECT bkey, min(src_row) AS first_row, arg_min(brand, src_row) AS brand_name FROM r GROUP BY bkey)),
+g AS (SELECT row_number() OVER (ORDER BY first_row) AS gear_id, model, bkey
+      FROM (SELECT mkey, min(src_row) AS first_row, arg_min(model, src_row) AS model,
+                   arg_min(bkey, src_row) AS bkey FROM r GROUP BY mkey))
+SELECT g.gear_id, b.brand_id, b.brand_name, g.model FROM g JOIN b ON g.bkey = b.bkey
+"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+NULL_MARKER = "\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -31,6 +33,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        # An unquoted empty field reads as this marker and then as null,
+        # while a quoted empty field stays an empty string.
+        .option("nullValue", NULL_MARKER)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)

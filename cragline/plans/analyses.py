@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cragline.operators.segments import segment_averages
 from cragline.plans.normalize import forum_tables, gear_tables, route_tables
+from cragline.session import enable_checkpoints
 from cragline.sources.exports import read_export
 
 
@@ -113,10 +114,16 @@ def controversial_topics(posts: DataFrame, comments: DataFrame, k: int = 500) ->
 
 
 def climbing_questions(mp_routes: DataFrame, trailspace: DataFrame, review_forum: DataFrame) -> DataFrame:
-    """All six answers as one long table: question, place, label, value."""
-    areas, routes = route_tables(mp_routes)
-    brands, gear, reviews = gear_tables(trailspace)
-    posts, comments = forum_tables(review_forum)
+    """All six answers as one long table: question, place, label, value.
+
+    The normalized tables feed several questions each, so they are
+    checkpointed once to the shared checkpoint folder and every question
+    reads the stored rows instead of recomputing ids per question.
+    """
+    enable_checkpoints(mp_routes.sparkSession)
+    areas, routes = (t.checkpoint() for t in route_tables(mp_routes))
+    brands, gear, reviews = (t.checkpoint() for t in gear_tables(trailspace))
+    posts, comments = (t.checkpoint() for t in forum_tables(review_forum))
 
     def pinned(df: DataFrame, question: int, label: str, value: str, order: list[str]) -> DataFrame:
         ranks = F.array_position(F.array(*[F.lit(x) for x in order]), F.col(label))

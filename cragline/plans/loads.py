@@ -21,12 +21,13 @@ from cragline.operators.ids import assign_ids
 from cragline.plans.accounts import register_users
 from cragline.plans.normalize import (
     first_post_per_topic,
+    normalize_areas,
     normalize_brands,
     normalize_gear,
     normalize_reviews,
+    normalize_routes,
     opener_condition,
     reply_rows,
-    route_tables,
 )
 from cragline.schemas import EXPORTS
 from cragline.session import scratch_path
@@ -45,11 +46,14 @@ from cragline.sources.tables import (
 
 
 def load_route_export(mp_routes: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
-    """Write areas and routes; return each written route with its area."""
-    areas, routes = route_tables(mp_routes)
-    write_table(areas, target, "areas", mode)
-    write_table(routes, target, "routes", mode)
-    return written_routes(mp_routes.sparkSession, target)
+    """Write areas and routes; return each written route with its area.
+
+    Routes are linked to the stored areas, so the area ids are computed once.
+    """
+    spark = mp_routes.sparkSession
+    write_table(normalize_areas(mp_routes), target, "areas", mode)
+    write_table(normalize_routes(mp_routes, read_table(spark, target, "areas")), target, "routes", mode)
+    return written_routes(spark, target)
 
 
 def written_routes(spark: SparkSession, target: str) -> DataFrame:

@@ -59,7 +59,7 @@ def register_signups_stream(
 ) -> StreamingQuery:
     """Register each micro-batch of sign-ups against the accounts so far.
 
-    A request is judged against ``users`` and every name accepted in earlier
+    A request is checked against ``users`` and every name accepted in earlier
     batches; batch ``n`` appends its accepted accounts as batch ``n`` of the
     accounts table, so a replayed batch appends nothing new.
     """

@@ -75,7 +75,7 @@ def test_route_dedupe_stream_remembers_old_rows(spark, workdir):
     assert kept == [1, 2, 5]
 
 
-def test_signup_stream_judges_against_earlier_batches(spark, workdir):
+def test_signup_stream_checks_earlier_batches(spark, workdir):
     from tests.fixtures import SIGNUPS, USERS
 
     users = frame(spark, "users", USERS)

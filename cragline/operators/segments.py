@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cragline.functions.numeric import exact_mean
+
 
 def segment_averages(
     df: DataFrame, value: str, segments: list[tuple[str, Column]], label: str, out: str
@@ -12,12 +14,13 @@ def segment_averages(
     """One row per segment: ``label`` and the mean of non-null ``value`` over
     the rows where the segment's predicate is true.
 
-    All segments are computed by one aggregation (``avg(when(pred, value))``),
+    All segments are computed by one aggregation (a mean of
+    ``when(pred, value)`` per segment, summed exactly),
     so the input is scanned once and the aggregate is combined map-side. A
     segment with no rows gets a null mean, and empty input still yields one
     row per segment.
     """
-    aggs = [F.avg(F.when(pred, F.col(value))).alias(f"_s{i}") for i, (_, pred) in enumerate(segments)]
+    aggs = [exact_mean(F.when(pred, F.col(value))).alias(f"_s{i}") for i, (_, pred) in enumerate(segments)]
     wide = df.agg(*aggs)
     pairs = ", ".join(f"'{name}', _s{i}" for i, (name, _) in enumerate(segments))
     return wide.selectExpr(f"stack({len(segments)}, {pairs}) AS ({label}, {out})").select(

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cragline.functions.numeric import exact_mean, exact_ratio, exact_sum
 from cragline.operators.segments import segment_averages
 from cragline.plans.normalize import forum_tables, gear_tables, route_tables
 from cragline.session import enable_checkpoints
@@ -74,7 +75,7 @@ def stars_by_grade(routes: DataFrame, k: int = 10000) -> DataFrame:
     """Mean stars per exact grade text, best first, ties by grade; top k."""
     return (
         routes.groupBy("rating")
-        .agg(F.avg("stars").alias("average_stars"))
+        .agg(exact_mean(F.col("stars")).alias("average_stars"))
         .orderBy(F.col("average_stars").desc_nulls_last(), F.col("rating").asc_nulls_last())
         .limit(k)
     )
@@ -87,13 +88,13 @@ def top_brands(brands: DataFrame, gear: DataFrame, reviews: DataFrame, k: int =
     to gear and brands see one row per model instead of one per review.
     """
     per_gear = reviews.groupBy("gear_id").agg(
-        F.sum("rating").alias("_sum"), F.count("rating").alias("_rated")
+        exact_sum(F.col("rating")).alias("_sum"), F.count("rating").alias("_rated")
     )
     per_brand = (
         per_gear.join(gear.select("gear_id", "brand_id"), "gear_id")
         .join(brands.select("brand_id", "brand_name"), "brand_id")
         .groupBy("brand_name")
-        .agg((F.sum("_sum") / F.sum("_rated")).alias("avg_rating"))
+        .agg(exact_ratio(F.sum("_sum"), F.sum("_rated")).alias("avg_rating"))
     )
     return (
         per_brand.select(F.col("avg_rating").cast("double"), "brand_name")

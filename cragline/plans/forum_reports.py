@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cragline.functions.dates import join_month, post_month
+from cragline.functions.numeric import exact_mean
 from cragline.plans.normalize import forum_tables, opener_condition, reply_rows
 from cragline.sources.exports import read_export
 
@@ -56,7 +57,7 @@ def forum_posts_by_month(review_forum: DataFrame) -> DataFrame:
 def member_join_cohorts(review_forum: DataFrame) -> DataFrame:
     """Rows and mean likes per join month of the poster."""
     return review_forum.groupBy(join_month(F.col("join_date")).alias("join_month")).agg(
-        F.count(F.lit(1)).alias("post_rows"), F.avg("likes").alias("average_likes")
+        F.count(F.lit(1)).alias("post_rows"), exact_mean(F.col("likes")).alias("average_likes")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cragline.functions.numeric import exact_mean
 from cragline.operators.first import first_row_per_key
 from cragline.sources.exports import read_export
 
@@ -16,7 +17,7 @@ def brand_rating_summary(trailspace: DataFrame) -> DataFrame:
         .groupBy("brand")
         .agg(
             F.count("rating").alias("rated_reviews"),
-            F.avg("rating").alias("average_rating"),
+            exact_mean(F.col("rating")).alias("average_rating"),
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
             F.count_distinct("model").alias("model_count"),
@@ -34,7 +35,7 @@ def top_model_per_brand(trailspace: DataFrame) -> DataFrame:
     per_model = (
         trailspace.where(F.col("brand").isNotNull() & F.col("model").isNotNull() & F.col("rating").isNotNull())
         .groupBy("brand", "model")
-        .agg(F.avg("rating").alias("average_rating"), F.count(F.lit(1)).alias("rated_reviews"))
+        .agg(exact_mean(F.col("rating")).alias("average_rating"), F.count(F.lit(1)).alias("rated_reviews"))
     )
     rank_key = F.struct(
         (-F.col("average_rating")).alias("a"), (-F.col("rated_reviews")).alias("b"), F.col("model").alias("c")

@@ -414,3 +414,51 @@ g AS (SELECT row_number() OVER (ORDER BY first_row) AS gear_id, model, bkey
                    arg_min(bkey, src_row) AS bkey FROM r GROUP BY mkey))
 SELECT g.gear_id, b.brand_id, b.brand_name, g.model FROM g JOIN b ON g.bkey = b.bkey
 """
+
+FIND_FIRST_ACCOUNT_NAME = """
+SELECT user_id, user_name, admin_flag FROM users
+WHERE user_name = (SELECT user_name FROM users ORDER BY user_id LIMIT 1)
+ORDER BY user_id LIMIT 1
+"""
+
+HEAVY_TOPICS = """
+SELECT topic, count(*) AS row_count_estimate FROM review_forum WHERE topic IS NOT NULL
+GROUP BY topic
+HAVING count(*) > 0.01 * (SELECT count(*) FROM review_forum WHERE topic IS NOT NULL)
+"""
+
+CLIMBING_QUESTIONS = with_tables(
+    {**ROUTE_CTES, **GEAR_CTES, **FORUM_CTES},
+    """
+SELECT 1 AS question, 1 AS place, 'sport' AS label,
+       avg(CASE WHEN contains(route_type, 'sport') THEN stars END) AS value FROM routes
+UNION ALL SELECT 1, 2, 'trad', avg(CASE WHEN contains(route_type, 'trad') THEN stars END) FROM routes
+UNION ALL
+SELECT 2, CAST(row_number() OVER (ORDER BY round(avg_rating, 12) DESC NULLS LAST, brand_name ASC NULLS LAST) AS INT),
+       brand_name, avg_rating
+FROM (SELECT avg(r.rating) AS avg_rating, b.brand_name
+      FROM reviews r JOIN gear g ON r.gear_id = g.gear_id JOIN brands b ON g.brand_id = b.brand_id
+      GROUP BY b.brand_name ORDER BY avg_rating DESC NULLS LAST, brand_name ASC NULLS LAST LIMIT 75)
+UNION ALL
+SELECT 3, CAST(row_number() OVER (ORDER BY score, post_id) AS INT), topic, score
+FROM (SELECT p.post_id, p.topic, CAST(p.likes AS DOUBLE) / c.n AS score
+      FROM posts p JOIN (SELECT post_id, count(comment_id) AS n FROM comments GROUP BY post_id) c
+        ON p.post_id = c.post_id
+      WHERE p.likes <> 0 ORDER BY score, p.post_id LIMIT 500)
+UNION ALL
+SELECT 4, 1, 'american', avg(CASE WHEN NOT ends_with(a.area_location, 'international') THEN r.stars END)
+FROM routes r JOIN areas a ON r.location_id = a.area_id
+UNION ALL
+SELECT 4, 2, 'international', avg(CASE WHEN contains(a.area_location, 'international') THEN r.stars END)
+FROM routes r JOIN areas a ON r.location_id = a.area_id
+UNION ALL
+SELECT 5, 1, 'north', avg(CASE WHEN a.latitude > 0 THEN r.stars END) FROM routes r JOIN areas a ON r.location_id = a.area_id
+UNION ALL
+SELECT 5, 2, 'south', avg(CASE WHEN a.latitude < 0 THEN r.stars END) FROM routes r JOIN areas a ON r.location_id = a.area_id
+UNION ALL
+SELECT 6, CAST(row_number() OVER (ORDER BY round(average_stars, 12) DESC NULLS LAST, rating ASC NULLS LAST) AS INT),
+       rating, average_stars
+FROM (SELECT rating, avg(stars) AS average_stars FROM routes GROUP BY rating
+      ORDER BY round(average_stars, 12) DESC NULLS LAST, rating ASC NULLS LAST LIMIT 10000)
+""",
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cragline.functions.grades import grade_difficulty, grade_system
+from cragline.functions.numeric import exact_mean, exact_ratio, exact_sum
 from cragline.operators.first import first_row_per_key
 from cragline.plans.normalize import route_tables
 from cragline.sources.exports import read_export
@@ -32,7 +33,7 @@ def stars_by_grade_vote_weighted(mp_routes: DataFrame) -> DataFrame:
     return usable.groupBy("rating").agg(
         F.count(F.lit(1)).alias("route_count"),
         F.sum(F.col("votes").cast("bigint")).alias("total_votes"),
-        F.try_divide(F.sum(F.col("stars") * F.col("votes")), F.sum(F.col("votes").cast("bigint"))).alias(
+        exact_ratio(exact_sum(F.col("stars") * F.col("votes")), F.sum(F.col("votes").cast("bigint"))).alias(
             "weighted_stars"
         ),
     )
@@ -43,7 +44,7 @@ def area_route_summary(areas: DataFrame, routes: DataFrame) -> DataFrame:
     and multi-pitch routes. Routes are aggregated per area before the join."""
     per_area = routes.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("route_count"),
-        F.avg("stars").alias("average_stars"),
+        exact_mean(F.col("stars")).alias("average_stars"),
         F.sum(F.col("votes").cast("bigint")).alias("total_votes"),
         F.count(F.when(F.col("pitches") > 1, True)).alias("multi_pitch"),
     )
@@ -88,7 +89,7 @@ def stars_by_location_level(mp_routes: DataFrame) -> DataFrame:
     ).agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("route_count"),
-        F.avg("stars").alias("average_stars"),
+        exact_mean(F.col("stars")).alias("average_stars"),
     )
     # grouping_id is 1 for the (level1) set and 2 for the (level2) set.
     return both.select(
@@ -139,7 +140,7 @@ def routes_by_grade_system(mp_routes: DataFrame) -> DataFrame:
         .groupBy("rating")
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.sum("stars").alias("_sum"),
+            exact_sum(F.col("stars")).alias("_sum"),
             F.count("stars").alias("_rated"),
         )
     )
@@ -152,7 +153,7 @@ def routes_by_grade_system(mp_routes: DataFrame) -> DataFrame:
     )
     return classified.groupBy("system", "difficulty").agg(
         F.sum("_n").cast("bigint").alias("route_count"),
-        F.try_divide(F.sum("_sum"), F.sum("_rated")).alias("average_stars"),
+        exact_ratio(F.sum("_sum"), F.sum("_rated")).alias("average_stars"),
     )
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cragline.functions.numeric import exact_ratio, exact_sum
 from cragline.operators.first import first_row_per_key
 from cragline.plans.loads import load_forum_increment, register_signups, written_forum_rows, ACCOUNT_SCHEMA
 from cragline.plans.route_reports import ROUTE_VALUE_COLUMNS
@@ -147,7 +148,7 @@ def _publish(name: str, target: str):
     return handle
 
 
-BRAND_RATINGS = "brand string, reviews bigint, rating_sum double, batch_id bigint"
+BRAND_RATINGS = "brand string, reviews bigint, rating_sum decimal(38,18), batch_id bigint"
 
 
 def brand_ratings_stream(reviews: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -156,7 +157,7 @@ def brand_ratings_stream(reviews: DataFrame, target: str, checkpoint: str, avail
     counts = (
         reviews.where(F.col("brand").isNotNull())
         .groupBy("brand")
-        .agg(F.count("rating").alias("reviews"), F.sum("rating").alias("rating_sum"))
+        .agg(F.count("rating").alias("reviews"), exact_sum(F.col("rating")).alias("rating_sum"))
     )
     return _run(counts, _publish("brand_ratings", target), checkpoint, available_now, "update")
 
@@ -164,7 +165,7 @@ def brand_ratings_stream(reviews: DataFrame, target: str, checkpoint: str, avail
 def brand_ratings_result(spark: SparkSession, target: str) -> DataFrame:
     latest = _latest(spark, target, "brand_ratings", BRAND_RATINGS, ["brand"], ["reviews", "rating_sum"])
     return latest.select(
-        "brand", "reviews", F.try_divide(F.col("rating_sum"), F.col("reviews")).alias("average_rating")
+        "brand", "reviews", exact_ratio(F.col("rating_sum"), F.col("reviews")).alias("average_rating")
     )
 
 

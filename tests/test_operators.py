@@ -127,3 +127,15 @@ def test_date_text_parsing(spark):
         assert got == want, d
     joins = spark.createDataFrame([("Jan 2011",), ("", ), (None,), ("Janu 2011",)], "j string")
     assert [r[0] for r in joins.select(join_month(F.col("j"))).collect()] == ["2011-01", None, None, None]
+
+
+def test_exact_mean_makes_equal_means_equal(spark):
+    from cragline.functions.numeric import exact_mean, exact_ratio, exact_sum
+
+    # 0.1 + 0.2 is not 0.3 in binary floating point; the exact mean is.
+    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", 0.15), ("b", 0.15), ("c", None)], "g string, v double")
+    got = {r[0]: (r[1], r[2]) for r in df.groupBy("g").agg(
+        exact_mean(F.col("v")), exact_ratio(exact_sum(F.col("v")), F.count("v"))
+    ).collect()}
+    assert got["a"] == got["b"] == (0.15, 0.15)
+    assert got["c"] == (None, None)

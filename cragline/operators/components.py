@@ -4,9 +4,11 @@ Every vertex starts with its own id as label; each round, every vertex takes
 the smallest label among itself and its neighbours. When no label changes,
 each component carries its smallest vertex id. Each round is two joins and
 an aggregation over the edge list, so it scales with the number of edges;
-the number of rounds is bounded by the component diameter. The label table
-is checkpointed to the shared checkpoint folder every round, so lineage
-stays short and a lost executor recomputes one round at most.
+the number of rounds is bounded by the component diameter. Every round's
+label table is persisted and then checkpointed to the shared checkpoint
+folder (the write reads the persisted rows, so nothing is computed twice);
+lineage stays one round long, so a lost executor recomputes one round at
+most.
 """
 
 from __future__ import annotations
@@ -17,26 +19,34 @@ from pyspark.sql import functions as F
 from cragline.session import enable_checkpoints
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Persist, then checkpoint eagerly; the checkpoint write reads the
+    persisted rows, after which they are released."""
+    stored = df.persist().checkpoint()
+    df.unpersist()
+    return stored
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``vertices(id)``, ``edges(src, dst)`` -> ``(id, component)`` where
     component is the smallest id reachable from ``id`` (ids must be
     comparable; strings compare in code-point order)."""
-    spark = vertices.sparkSession
-    enable_checkpoints(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
+    enable_checkpoints(vertices.sparkSession)
+    both = _kept(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = _kept(vertices.select("id", F.col("id").alias("component")).distinct())
     for _ in range(max_rounds):
         offers = (
             both.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("component").alias("_offer"))
         )
-        updated = (
-            labels.join(offers, "id", "left")
-            .select("id", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                    (F.col("_offer") < F.col("component")).alias("_changed"))
-            .checkpoint()
+        updated = _kept(
+            labels.join(offers, "id", "left").select(
+                "id",
+                F.least("component", F.coalesce("_offer", "component")).alias("component"),
+                F.coalesce(F.col("_offer") < F.col("component"), F.lit(False)).alias("_changed"),
+            )
         )
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")

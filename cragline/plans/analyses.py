@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from cragline.functions.numeric import exact_mean, exact_ratio, exact_sum
 from cragline.operators.segments import segment_averages
 from cragline.plans.normalize import forum_tables, gear_tables, route_tables
-from cragline.session import enable_checkpoints
 from cragline.sources.exports import read_export
 
 
@@ -117,23 +116,36 @@ def controversial_topics(posts: DataFrame, comments: DataFrame, k: int = 500) ->
 def climbing_questions(mp_routes: DataFrame, trailspace: DataFrame, review_forum: DataFrame) -> DataFrame:
     """All six answers as one long table: question, place, label, value.
 
-    The normalized tables feed several questions each, so they are
-    checkpointed once to the shared checkpoint folder and every question
-    reads the stored rows instead of recomputing ids per question.
+    Routes are joined to their areas once. Questions 1, 4 and 5 are six
+    conditional means over that joined input, computed by one aggregation;
+    question 6 groups the same joined input by grade, and Spark reuses the
+    shared join instead of computing it again. Every route has exactly one
+    area, so the joined rows are the routes themselves.
     """
-    enable_checkpoints(mp_routes.sparkSession)
-    areas, routes = (t.checkpoint() for t in route_tables(mp_routes))
-    brands, gear, reviews = (t.checkpoint() for t in gear_tables(trailspace))
-    posts, comments = (t.checkpoint() for t in forum_tables(review_forum))
+    areas, routes = route_tables(mp_routes)
+    brands, gear, reviews = gear_tables(trailspace)
+    posts, comments = forum_tables(review_forum)
 
-    def pinned(df: DataFrame, question: int, label: str, value: str, order: list[str]) -> DataFrame:
-        ranks = F.array_position(F.array(*[F.lit(x) for x in order]), F.col(label))
-        return df.select(
-            F.lit(question).alias("question"),
-            ranks.cast("int").alias("place"),
-            F.col(label).alias("label"),
-            F.col(value).cast("double").alias("value"),
-        )
+    joined = routes_with_areas(
+        routes.select("location_id", "stars", "route_type", "rating"), areas, "area_location", "latitude"
+    )
+    style, loc, lat = F.col("route_type"), F.col("area_location"), F.col("latitude")
+    segments = [
+        ("1:1:sport", style.contains("sport")),
+        ("1:2:trad", style.contains("trad")),
+        ("4:1:american", ~loc.endswith("international")),
+        ("4:2:international", loc.contains("international")),
+        ("5:1:north", lat > 0),
+        ("5:2:south", lat < 0),
+    ]
+    means = segment_averages(joined, "stars", segments, "_seg", "value")
+    parts = F.split(F.col("_seg"), ":")
+    compared = means.select(
+        parts[0].cast("int").alias("question"),
+        parts[1].cast("int").alias("place"),
+        parts[2].alias("label"),
+        "value",
+    )
 
     def ranked(df: DataFrame, question: int, label: str, value: str, order: list) -> DataFrame:
         # The top-k results are small by construction (k rows), so numbering
@@ -146,7 +158,6 @@ def climbing_questions(mp_routes: DataFrame, trailspace: DataFrame, review_forum
             F.col(value).cast("double").alias("value"),
         )
 
-    q1 = pinned(stars_by_style(routes), 1, "style", "average_stars", ["sport", "trad"])
     q2 = ranked(
         top_brands(brands, gear, reviews, 75),
         2,
@@ -154,18 +165,21 @@ def climbing_questions(mp_routes: DataFrame, trailspace: DataFrame, review_forum
         "avg_rating",
         [F.col("avg_rating").desc_nulls_last(), F.col("brand_name").asc_nulls_last()],
     )
-    q3_base = controversial_topics_with_ids(posts, comments, 500)
-    q3 = ranked(q3_base, 3, "topic", "score", [F.col("score").asc(), F.col("post_id").asc()])
-    q4 = pinned(stars_by_region(routes, areas), 4, "region", "average_stars", ["american", "international"])
-    q5 = pinned(stars_by_hemisphere(routes, areas), 5, "hemisphere", "average_stars", ["north", "south"])
+    q3 = ranked(
+        controversial_topics_with_ids(posts, comments, 500),
+        3,
+        "topic",
+        "score",
+        [F.col("score").asc(), F.col("post_id").asc()],
+    )
     q6 = ranked(
-        stars_by_grade(routes, 10000),
+        stars_by_grade(joined, 10000),
         6,
         "rating",
         "average_stars",
         [F.col("average_stars").desc_nulls_last(), F.col("rating").asc_nulls_last()],
     )
-    return q1.unionByName(q2).unionByName(q3).unionByName(q4).unionByName(q5).unionByName(q6)
+    return compared.unionByName(q2).unionByName(q3).unionByName(q6)
 
 
 def controversial_topics_with_ids(posts: DataFrame, comments: DataFrame, k: int) -> DataFrame:

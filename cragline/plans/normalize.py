@@ -146,20 +146,29 @@ def normalize_comments(review_forum: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-def route_tables(mp_routes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    areas = normalize_areas(mp_routes)
-    return areas, normalize_routes(mp_routes, areas)
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
 
 
-def gear_tables(trailspace: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    brands = normalize_brands(trailspace)
-    gear = normalize_gear(trailspace, brands)
-    return brands, gear, normalize_reviews(trailspace, gear)
+# Each chain builds a table from the one before it. ``keep`` is applied to
+# every table as soon as it is built (for example ``DataFrame.checkpoint``),
+# so later tables read the kept rows instead of recomputing their ids.
 
 
-def forum_tables(review_forum: DataFrame) -> tuple[DataFrame, DataFrame]:
-    posts = normalize_posts(review_forum)
-    return posts, normalize_comments(review_forum, posts)
+def route_tables(mp_routes: DataFrame, keep=_as_is) -> tuple[DataFrame, DataFrame]:
+    areas = keep(normalize_areas(mp_routes))
+    return areas, keep(normalize_routes(mp_routes, areas))
+
+
+def gear_tables(trailspace: DataFrame, keep=_as_is) -> tuple[DataFrame, DataFrame, DataFrame]:
+    brands = keep(normalize_brands(trailspace))
+    gear = keep(normalize_gear(trailspace, brands))
+    return brands, gear, keep(normalize_reviews(trailspace, gear))
+
+
+def forum_tables(review_forum: DataFrame, keep=_as_is) -> tuple[DataFrame, DataFrame]:
+    posts = keep(normalize_posts(review_forum))
+    return posts, keep(normalize_comments(review_forum, posts))
 
 
 def normalize_areas_job(spark: SparkSession, folder: str) -> DataFrame:

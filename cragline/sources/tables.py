@@ -118,3 +118,14 @@ def read_batches(
         return spark.createDataFrame([], schema)
     paths = [f"{target}/{name}/{chosen[b]}" for b in sorted(chosen)]
     return spark.read.schema(schema).parquet(*paths)
+
+
+def store_scratch(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and
+    return it read back: later plans start from the stored rows (one job to
+    write, columnar reads with pruning) instead of recomputing the lineage."""
+    from cragline.session import scratch_path
+
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

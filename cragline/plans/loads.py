@@ -247,7 +247,10 @@ def incremental_forum_load_job(spark: SparkSession, folder: str) -> DataFrame:
     # Any split point gives the same final tables; an approximate median
     # keeps the aggregation buffer small.
     median = forum.select(F.percentile_approx("src_row", 0.5, 10000)).first()[0]
-    return load_forum_in_runs(forum, scratch_path(spark, "forum-runs"), int(median))
+    target = scratch_path(spark, "forum-runs")
+    if median is None:  # an empty export: one run loads nothing
+        return load_forum_export(forum, target)
+    return load_forum_in_runs(forum, target, int(median))
 
 
 def register_signups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -185,3 +185,14 @@ def test_csv_bad_number_fails(spark, workdir):
     schema = schemas.MP_ROUTES
     with pytest.raises(Exception):
         read_csv(spark, path, schema).collect()
+
+
+def test_loads_of_empty_exports(spark, workdir):
+    from cragline import schemas
+
+    empty_forum = spark.createDataFrame([], schemas.REVIEW_FORUM)
+    assert loads.load_forum_export(empty_forum, f"{workdir}/forum").count() == 0
+    empty_gear = spark.createDataFrame([], schemas.TRAILSPACE)
+    assert loads.load_gear_export(empty_gear, f"{workdir}/gear").count() == 0
+    empty_routes = spark.createDataFrame([], schemas.MP_ROUTES)
+    assert loads.load_route_export(empty_routes, f"{workdir}/routes").count() == 0

@@ -37,6 +37,7 @@ from cragline.sources.jdbc import append_jdbc, read_jdbc
 from cragline.sources.tables import (
     append_batch,
     completed_batches,
+    read_batch,
     read_batches,
     read_table,
     write_table,
@@ -103,12 +104,16 @@ STORED_POSTS = (
     "post_id bigint, src_row bigint, topic string, post string, join_date string, "
     "post_date string, likes int"
 )
-STORED_REPLIES = (
-    "src_row bigint, topic string, review_text string, join_date string, post_date string, likes int"
-)
 STORED_COMMENTS = (
     "src_row bigint, post_id bigint, comment_text string, join_date string, post_date string, likes int"
 )
+# First post of each thread title, one row per title.
+STORED_TOPICS = "topic string, post_id bigint"
+# Replies that had no opener for their title when they arrived.
+STORED_HELD = "src_row bigint, topic string, review_text string, join_date string, post_date string, likes int"
+# One row per finished batch: the next free post id. Written last, so it
+# also marks the batch as complete.
+STORED_PROGRESS = "batch_id bigint, next_post_id bigint"
 
 
 def load_forum_increment(rows: DataFrame, target: str, batch_id: int) -> None:
@@ -116,41 +121,47 @@ def load_forum_increment(rows: DataFrame, target: str, batch_id: int) -> None:
 
     Rows must come in read order: every src_row of this batch is larger than
     those of earlier batches. Openers become posts with ids continuing after
-    the stored ones. Replies are kept in a staging table as they arrive and
-    become comments of the first post with their topic, either now (if such
-    a post exists) or in the batch where the first opener of the topic
-    arrives. Each stored table gets one folder per batch; a replayed batch
-    skips folders already committed.
+    the stored ones. A reply becomes a comment of the first post with its
+    title, either at once or, if no opener of that title has arrived yet, in
+    the batch where the first one does; until then it waits in the held
+    table. Each batch reads only the small per-title table, the held replies
+    and the last progress row, never all stored posts or comments, so its
+    cost follows the batch rather than the history. Every table gets one
+    folder per batch and a replayed batch skips folders already committed.
     """
     spark = rows.sparkSession
-    old_posts = read_batches(spark, target, "posts", STORED_POSTS, before=batch_id)
-    old_replies = read_batches(spark, target, "replies", STORED_REPLIES, before=batch_id)
+    progress = read_batches(spark, target, "progress", STORED_PROGRESS, before=batch_id)
+    next_id = progress.select(F.coalesce(F.max("next_post_id"), F.lit(1))).scalar()
+    known = read_batches(spark, target, "topics", STORED_TOPICS, before=batch_id)
+    held = read_batches(spark, target, "held", STORED_HELD, before=batch_id)
 
-    next_id = old_posts.select(F.coalesce(F.max("post_id"), F.lit(0)) + 1).scalar()
     new_posts = assign_ids(rows.where(opener_condition()), "post_id", ["src_row"], start=next_id).select(
         "post_id", "src_row", "topic", F.col("review_text").alias("post"), "join_date", "post_date", "likes"
     )
     append_batch(new_posts, target, "posts", batch_id)
-    stored_new_posts = read_batches(spark, target, "posts", STORED_POSTS).where(
-        F.col("post_id") >= next_id
-    )
+    stored_new = read_batch(spark, target, "posts", STORED_POSTS, batch_id)
 
-    new_replies = reply_rows(rows).select(
-        "src_row", "topic", "review_text", "join_date", "post_date", "likes"
-    )
-    append_batch(new_replies, target, "replies", batch_id)
+    first_now = first_post_per_topic(stored_new).join(known.select("topic"), "topic", "left_anti")
+    append_batch(first_now.select("topic", "post_id"), target, "topics", batch_id)
+    firsts = known.unionByName(read_batch(spark, target, "topics", STORED_TOPICS, batch_id))
 
-    all_first = first_post_per_topic(old_posts.unionByName(stored_new_posts))
-    first_now = first_post_per_topic(stored_new_posts).join(
-        old_posts.select("topic").distinct(), "topic", "left_anti"
-    )
-    matched_new = new_replies.join(all_first, "topic")
-    matched_held = old_replies.join(first_now, "topic")
+    new_replies = reply_rows(rows).select("src_row", "topic", "review_text", "join_date", "post_date", "likes")
+    waiting = new_replies.where(F.col("topic").isNotNull()).join(firsts, "topic", "left_anti")
+    append_batch(waiting, target, "held", batch_id)
+
+    matched_new = new_replies.join(firsts, "topic")
+    matched_held = held.join(first_now, "topic")
     comments = matched_new.unionByName(matched_held).select(
         "src_row", "post_id", F.col("review_text").alias("comment_text"), "join_date", "post_date", "likes"
     )
     append_batch(comments, target, "comments", batch_id)
 
+    done = stored_new.select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.coalesce(F.max("post_id") + 1, F.lit(next_id)).cast("bigint").alias("next_post_id"),
+    )
+    append_batch(done, target, "progress", batch_id)
+
 
 def forum_store_tables(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
     """Posts and comments as stored, with comment ids dense in read order."""
@@ -174,14 +185,14 @@ def written_forum_rows(spark: SparkSession, target: str) -> DataFrame:
 
 
 def next_forum_batch(spark: SparkSession, target: str) -> int:
-    done = completed_batches(spark, target, "comments")
+    done = completed_batches(spark, target, "progress")
     return done[-1] + 1 if done else 0
 
 
 def load_forum_export(review_forum: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
     """Load a whole forum export as one batch; refuse a non-empty target."""
     spark = review_forum.sparkSession
-    if completed_batches(spark, target, "comments") and mode == "errorifexists":
+    if completed_batches(spark, target, "progress") and mode == "errorifexists":
         raise FileExistsError(f"forum tables already exist in {target}")
     load_forum_increment(review_forum, target, next_forum_batch(spark, target))
     return written_forum_rows(spark, target)

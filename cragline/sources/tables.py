@@ -104,6 +104,14 @@ def completed_batches(spark: SparkSession, target: str, name: str) -> list[int]:
     return sorted({int(n.split("=")[1][:12]) for n in _complete_children(spark, f"{target}/{name}", "batch=")})
 
 
+def read_batch(spark: SparkSession, target: str, name: str, schema: str, batch_id: int) -> DataFrame:
+    """The complete folder of batch ``batch_id`` of table ``name`` (empty if none)."""
+    names = _complete_children(spark, f"{target}/{name}", f"batch={batch_id:012d}")
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{target}/{name}/{names[0]}")
+
+
 def read_batches(
     spark: SparkSession, target: str, name: str, schema: str, before: int | None = None
 ) -> DataFrame:

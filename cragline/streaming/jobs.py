@@ -101,28 +101,32 @@ KEPT_ROUTES = (
 
 
 def route_fingerprint() -> F.Column:
-    """SHA-256 of every column but src_row (nulls kept distinct from values)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in ROUTE_VALUE_COLUMNS])), 256)
+    """SHA-256 of every column but src_row, as canonical JSON.
+
+    Nulls stay distinct from values, text is escaped, and -0.0 is folded
+    into 0.0 so the fingerprint agrees with grouping equality. Two rows are
+    treated as copies when their fingerprints are equal (a collision of
+    SHA-256 is not a practical concern).
+    """
+    doubles = {"stars", "length", "latitude", "longitude"}
+    cols = [(F.col(c) + F.lit(0.0)).alias(c) if c in doubles else F.col(c) for c in ROUTE_VALUE_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
 def dedupe_routes_stream(routes: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each route whose copy was never kept before.
 
     Within a batch the earliest copy wins; across batches the kept table is
-    the memory of seen routes, matched by fingerprint and then compared
-    column by column (null equal to null), so the test is exact.
+    the memory of seen routes. Each batch reads only the fingerprint column
+    of that table (an anti-join on it), not the stored rows themselves.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         firsts = first_row_per_key(batch, ROUTE_VALUE_COLUMNS, "src_row").withColumn("row_key", route_fingerprint())
-        seen = read_batches(spark, target, "routes_kept", KEPT_ROUTES, before=batch_id).alias("s")
-        cand = firsts.alias("c")
-        cond = [F.col("c.row_key") == F.col("s.row_key")] + [
-            F.col(f"c.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ROUTE_VALUE_COLUMNS
-        ]
-        fresh = cand.join(seen, cond, "left_anti")
-        append_batch(fresh, target, "routes_kept", batch_id)
+        seen = read_batches(spark, target, "routes_kept", KEPT_ROUTES, before=batch_id).select("row_key")
+        fresh = firsts.join(seen, "row_key", "left_anti")
+        append_batch(fresh.select(*[c.split(" ")[0] for c in KEPT_ROUTES.split(", ")]), target, "routes_kept", batch_id)
 
     return _run(routes, handle, checkpoint, available_now)
 

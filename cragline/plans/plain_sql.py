@@ -462,3 +462,9 @@ FROM (SELECT rating, avg(stars) AS average_stars FROM routes GROUP BY rating
       ORDER BY round(average_stars, 12) DESC NULLS LAST, rating ASC NULLS LAST LIMIT 10000)
 """,
 )
+
+ROUTES_PASSING_CHECKS = """
+SELECT * FROM mp_routes
+WHERE stars IS NOT NULL AND pitches IS NOT NULL AND length IS NOT NULL AND votes IS NOT NULL
+  AND location IS NOT NULL AND stars BETWEEN 0 AND 4
+"""

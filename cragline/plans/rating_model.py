@@ -78,5 +78,9 @@ def rating_model_report(trailspace: DataFrame) -> DataFrame:
     )
 
 
+def rating_model_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_model_report(read_export(spark, folder, "trailspace"))
+
+
 def review_rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return review_rating_predictions(read_export(spark, folder, "trailspace"))

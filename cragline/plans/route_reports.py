@@ -14,6 +14,7 @@ from cragline.functions.grades import grade_difficulty, grade_system
 from cragline.functions.numeric import exact_mean, exact_ratio, exact_sum
 from cragline.operators.first import first_row_per_key
 from cragline.plans.normalize import route_tables
+from cragline.session import scratch_path
 from cragline.sources.exports import read_export
 
 ROUTE_VALUE_COLUMNS = [
@@ -222,6 +223,12 @@ def quarantine_route_export(mp_routes: DataFrame, quarantine_path: str, mode: st
     return clean
 
 
+def quarantine_route_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine failing route rows in a scratch table; return the rows
+    that go on to the load."""
+    return quarantine_route_export(read_export(spark, folder, "mp_routes"), scratch_path(spark, "quarantine"))
+
+
 def stars_by_grade_vote_weighted_job(spark: SparkSession, folder: str) -> DataFrame:
     return stars_by_grade_vote_weighted(read_export(spark, folder, "mp_routes"))
 

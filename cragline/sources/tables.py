@@ -68,6 +68,12 @@ def write_table(
     return True
 
 
+def write_tables(tables: dict[str, DataFrame], target: str, mode: str = "errorifexists") -> list[str]:
+    """Store several tables below ``target`` in the given order; returns the
+    names actually written (``resume`` skips complete ones)."""
+    return [name for name, df in tables.items() if write_table(df, target, name, mode)]
+
+
 def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     """The latest complete run of table ``name``."""
     runs = _complete_children(spark, f"{target}/{name}", "run=")

@@ -87,3 +87,22 @@ def test_quarantine_split(spark, workdir):
     assert sorted(r.src_row for r in clean.collect()) == list(range(1, 8))
     stored = spark.read.parquet(f"{workdir}/quarantine")
     assert stored.count() == 6 and "reason" in stored.columns
+
+
+def test_run_sql_binds_values(spark):
+    from cragline.sources.sql import run_sql
+
+    users = frame(spark, "users", USERS)
+    # The name below is made up to look like an injection attempt.
+    query = "SELECT user_id FROM accounts WHERE user_name = :name"
+    assert run_sql(spark, {"accounts": users}, query, {"name": "' OR '1'='1"}).count() == 0
+    assert [r[0] for r in run_sql(spark, {"accounts": users}, query, {"name": "bo"}).collect()] == [2]
+
+
+def test_write_tables_resume(spark, workdir):
+    from cragline.sources.tables import read_table, write_tables
+
+    users = frame(spark, "users", USERS)
+    assert write_tables({"a": users, "b": users}, workdir) == ["a", "b"]
+    assert write_tables({"a": users, "c": users}, workdir, mode="resume") == ["c"]
+    assert read_table(spark, workdir, "c").count() == 2

@@ -8,7 +8,7 @@ input partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,16 +22,22 @@ def first_by(df: DataFrame, keys: list[str], order: str, columns: list[str]) ->
     return picked.select(*keys, order, *[F.col("_row")[c].alias(c) for c in columns])
 
 
-def first_row_per_key(df: DataFrame, keys: list[str | Column], order: str) -> DataFrame:
+def first_row_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Whole rows: for each key, the row with the smallest ``order``.
 
-    Rows equal in ``keys`` are grouped with null equal to null, as GROUP BY does.
+    Rows equal in ``keys`` are grouped with null equal to null, as GROUP BY
+    does. Only the columns outside the key travel as payload; when the key
+    is every other column (duplicate detection) the aggregation carries just
+    ``min(order)``, so each row's content crosses the shuffle once.
     """
-    others = [c for c in df.columns if c != order]
-    packed = F.struct(*[F.col(c) for c in others]).alias("_row")
-    picked = df.groupBy(*keys).agg(
-        F.min(order).alias("_first"), F.min_by(packed, F.col(order)).alias("_row")
-    )
+    others = [c for c in df.columns if c != order and c not in keys]
+    aggs = [F.min(order).alias("_first")]
+    if others:
+        aggs.append(F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_row"))
+    picked = df.groupBy(*keys).agg(*aggs)
     return picked.select(
-        *[F.col("_first").alias(order) if c == order else F.col("_row")[c].alias(c) for c in df.columns]
+        *[
+            F.col("_first").alias(c) if c == order else (F.col(c) if c in keys else F.col("_row")[c].alias(c))
+            for c in df.columns
+        ]
     )

@@ -1,9 +1,12 @@
 """Predict a gear review's rating from its text with a Spark ML pipeline.
 
-Text is split into lower-cased words and word pairs, hashed into a sparse
-term-frequency vector, weighted by inverse document frequency, and fed to a
-regularized linear regression. Training, IDF fitting and scoring are all
-distributed Spark ML stages; predictions are clipped to the 1-5 scale.
+Text is split into lower-cased words and word pairs and hashed into sparse
+term-frequency vectors; these are computed once for all reviews and stored
+in the scratch folder below ``spark.checkpoint.dir``, because fitting reads
+them many times (two IDF fits, feature statistics, every L-BFGS iteration).
+Inverse-document-frequency weights and a ridge-regularized linear
+regression are then fit on the stored vectors; predictions are clipped to
+the 1-5 scale. Every stage is a distributed Spark ML stage.
 
 Rows whose src_row is divisible by 5 are held out: they are never used for
 fitting (neither the IDF weights nor the regression) and are the rows scored.
@@ -17,22 +20,34 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cragline.operators.spread import spread
 from cragline.sources.exports import read_export
+from cragline.sources.tables import store_scratch
 
 HOLD_OUT_EVERY = 5
+NUM_FEATURES = 1 << 14
 
 
-def rating_pipeline(num_features: int = 1 << 14, reg: float = 0.3) -> Pipeline:
+def term_frequencies(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Hashed word and word-pair counts of ``review_text`` (no fitting needed)."""
     tokens = RegexTokenizer(inputCol="review_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
     tf_words = HashingTF(inputCol="_words", outputCol="_tf_words", numFeatures=num_features)
     tf_pairs = HashingTF(inputCol="_pairs", outputCol="_tf_pairs", numFeatures=num_features)
+    out = rows
+    for stage in (tokens, pairs, tf_words, tf_pairs):
+        out = stage.transform(out)
+    return out.drop("_words", "_pairs", "review_text")
+
+
+def rating_pipeline(reg: float = 0.3) -> Pipeline:
     idf_words = IDF(inputCol="_tf_words", outputCol="_idf_words", minDocFreq=2)
     idf_pairs = IDF(inputCol="_tf_pairs", outputCol="_idf_pairs", minDocFreq=2)
     features = VectorAssembler(inputCols=["_idf_words", "_idf_pairs"], outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="rating", regParam=reg, elasticNetParam=0.0, maxIter=30,
-                             solver="l-bfgs")
-    return Pipeline(stages=[tokens, pairs, tf_words, tf_pairs, idf_words, idf_pairs, features, model])
+    model = LinearRegression(
+        featuresCol="features", labelCol="rating", regParam=reg, elasticNetParam=0.0, maxIter=15, solver="l-bfgs"
+    )
+    return Pipeline(stages=[idf_words, idf_pairs, features, model])
 
 
 def labelled_reviews(trailspace: DataFrame) -> DataFrame:
@@ -42,9 +57,11 @@ def labelled_reviews(trailspace: DataFrame) -> DataFrame:
 
 
 def split_reviews(trailspace: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = labelled_reviews(trailspace)
+    """(training rows, held-out rows) with stored term-frequency vectors."""
+    rows = spread(labelled_reviews(trailspace))
+    stored = store_scratch(term_frequencies(rows), "review-terms")
     held = F.col("src_row") % HOLD_OUT_EVERY == 0
-    return rows.where(~held), rows.where(held)
+    return stored.where(~held), stored.where(held)
 
 
 def fit_rating_model(train: DataFrame) -> PipelineModel:

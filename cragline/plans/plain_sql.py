@@ -104,7 +104,7 @@ STARS_BY_GRADE = with_tables(
     ROUTE_CTES,
     """
 SELECT rating, avg(stars) AS average_stars FROM routes GROUP BY rating
-ORDER BY average_stars DESC NULLS LAST, rating ASC NULLS LAST LIMIT 10000
+ORDER BY round(average_stars, 12) DESC NULLS LAST, rating ASC NULLS LAST LIMIT 10000
 """,
 )
 
@@ -114,7 +114,7 @@ TOP_BRANDS = with_tables(
 SELECT avg(r.rating) AS avg_rating, b.brand_name
 FROM reviews r JOIN gear g ON r.gear_id = g.gear_id JOIN brands b ON g.brand_id = b.brand_id
 GROUP BY b.brand_name
-ORDER BY avg_rating DESC NULLS LAST, brand_name ASC NULLS LAST LIMIT 75
+ORDER BY round(avg_rating, 12) DESC NULLS LAST, brand_name ASC NULLS LAST LIMIT 75
 """,
 )
 
@@ -280,7 +280,7 @@ FROM trailspace WHERE brand IS NOT NULL GROUP BY brand
 TOP_MODEL_PER_BRAND = """
 SELECT brand, model, average_rating, rated_reviews FROM (
   SELECT *, row_number() OVER (PARTITION BY brand
-              ORDER BY average_rating DESC, rated_reviews DESC, model) AS rn
+              ORDER BY round(average_rating, 12) DESC, rated_reviews DESC, model) AS rn
   FROM (SELECT brand, model, avg(rating) AS average_rating, count(*) AS rated_reviews
         FROM trailspace WHERE brand IS NOT NULL AND model IS NOT NULL AND rating IS NOT NULL
         GROUP BY brand, model))
@@ -438,7 +438,7 @@ SELECT 2, CAST(row_number() OVER (ORDER BY round(avg_rating, 12) DESC NULLS LAST
        brand_name, avg_rating
 FROM (SELECT avg(r.rating) AS avg_rating, b.brand_name
       FROM reviews r JOIN gear g ON r.gear_id = g.gear_id JOIN brands b ON g.brand_id = b.brand_id
-      GROUP BY b.brand_name ORDER BY avg_rating DESC NULLS LAST, brand_name ASC NULLS LAST LIMIT 75)
+      GROUP BY b.brand_name ORDER BY round(avg_rating, 12) DESC NULLS LAST, brand_name ASC NULLS LAST LIMIT 75)
 UNION ALL
 SELECT 3, CAST(row_number() OVER (ORDER BY score, post_id) AS INT), topic, score
 FROM (SELECT p.post_id, p.topic, CAST(p.likes AS DOUBLE) / c.n AS score

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,11 +15,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming progress write below this folder,
     which must be visible to every executor (HDFS, object store, shared
-    mount). It is read from the session and never invented here.
+    mount). It is read from the session; only a local-mode session without
+    the setting gets a fresh folder on this machine.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        # In local mode every task runs on this machine, so a local folder is
+        # shared by all of them; it is recorded on the session for reuse.
+        configured = tempfile.mkdtemp(prefix="cragline-checkpoints-")
+        spark.conf.set(CHECKPOINT_KEY, configured)
     if not configured:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; configure a shared folder for checkpoints"

@@ -59,3 +59,22 @@ def test_location_levels(spark):
         (2, "crag2 > utah"): (1, None),
         (2, "Spain > International"): (1, 2.0),
     }
+
+
+def test_variant_pairs_are_within_groups(spark):
+    areas = spark.createDataFrame(
+        [
+            (1, "a wall > utah", 39.0, -105.0),
+            (2, "A Wall > Utah", 39.001, -105.001),
+            (3, "a wall > utah", 39.002, -105.002),
+            (4, "b wall > utah", 39.0, -105.0),
+            (5, "lost > nevada", None, None),
+            (6, "Lost > Nevada", None, 1.0),
+        ],
+        "area_id bigint, area_location string, latitude double, longitude double",
+    )
+    pairs = {(r.area_id_a, r.area_id_b) for r in links.area_variant_pairs(areas).collect()}
+    assert pairs == {(1, 2), (1, 3), (2, 3), (5, 6)}
+    groups = {r.area_id: r.canonical_area_id for r in links.resolve_area_variants(areas).collect()}
+    assert all(groups[a] == groups[b] for a, b in pairs)
+    assert groups[4] == 4

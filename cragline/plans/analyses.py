@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from cragline.functions.numeric import exact_mean, exact_ratio, exact_sum
 from cragline.operators.segments import segment_averages
-from cragline.plans.normalize import forum_tables, gear_tables, route_tables
+from cragline.plans.normalize import (
+    forum_tables,
+    gear_tables,
+    review_owner_rows,
+    route_area_rows,
+    route_tables,
+    thread_rows,
+)
 from cragline.sources.exports import read_export
 
 
@@ -46,28 +53,38 @@ def routes_with_areas(routes: DataFrame, areas: DataFrame, *area_cols: str) -> D
     )
 
 
+def region_segments() -> list:
+    loc = F.col("area_location")
+    return [("american", ~loc.endswith("international")), ("international", loc.contains("international"))]
+
+
+def hemisphere_segments() -> list:
+    lat = F.col("latitude")
+    return [("north", lat > 0), ("south", lat < 0)]
+
+
 def stars_by_region(routes: DataFrame, areas: DataFrame) -> DataFrame:
     """'american': area name does not end with 'international';
     'international': it contains 'international'. The tests overlap and are
     case-sensitive; a null location is in neither."""
-    loc = F.col("area_location")
     joined = routes_with_areas(routes.select("location_id", "stars"), areas, "area_location")
-    return segment_averages(
-        joined,
-        "stars",
-        [("american", ~loc.endswith("international")), ("international", loc.contains("international"))],
-        "region",
-        "average_stars",
-    )
+    return stars_by_region_of(joined)
+
+
+def stars_by_region_of(route_areas: DataFrame) -> DataFrame:
+    """As ``stars_by_region`` over routes already joined to their areas."""
+    return segment_averages(route_areas, "stars", region_segments(), "region", "average_stars")
 
 
 def stars_by_hemisphere(routes: DataFrame, areas: DataFrame) -> DataFrame:
     """'north': latitude > 0, 'south': latitude < 0; 0 and null in neither."""
-    lat = F.col("latitude")
     joined = routes_with_areas(routes.select("location_id", "stars"), areas, "latitude")
-    return segment_averages(
-        joined, "stars", [("north", lat > 0), ("south", lat < 0)], "hemisphere", "average_stars"
-    )
+    return stars_by_hemisphere_of(joined)
+
+
+def stars_by_hemisphere_of(route_areas: DataFrame) -> DataFrame:
+    """As ``stars_by_hemisphere`` over routes already joined to their areas."""
+    return segment_averages(route_areas, "stars", hemisphere_segments(), "hemisphere", "average_stars")
 
 
 def stars_by_grade(routes: DataFrame, k: int = 10000) -> DataFrame:
@@ -80,6 +97,36 @@ def stars_by_grade(routes: DataFrame, k: int = 10000) -> DataFrame:
     )
 
 
+def top_brands_of(owned_reviews: DataFrame, k: int = 75) -> DataFrame:
+    """As ``top_brands`` over reviews already carrying their owner's
+    ``brand_name`` (reduced to one (sum, count) per model first)."""
+    per_model = owned_reviews.groupBy("model", "brand_name").agg(
+        exact_sum(F.col("rating")).alias("_sum"), F.count("rating").alias("_rated")
+    )
+    per_brand = per_model.groupBy("brand_name").agg(
+        exact_ratio(F.sum("_sum"), F.sum("_rated")).alias("avg_rating")
+    )
+    return (
+        per_brand.select("avg_rating", "brand_name")
+        .orderBy(F.col("avg_rating").desc_nulls_last(), F.col("brand_name").asc_nulls_last())
+        .limit(k)
+    )
+
+
+def controversial_threads(openers: DataFrame, replies: DataFrame, k: int = 500) -> DataFrame:
+    """As ``controversial_topics`` over openers (identified by their
+    src_row) and the replies attached to them; also returns ``opener_row``,
+    which orders like post_id."""
+    counts = replies.groupBy("opener_row").agg(F.count(F.lit(1)).alias("comment_count"))
+    return (
+        openers.where(F.col("likes") != 0)
+        .join(counts, "opener_row")
+        .withColumn("score", F.col("likes") / F.col("comment_count"))
+        .orderBy(F.col("score").asc(), F.col("opener_row").asc())
+        .limit(k)
+    )
+
+
 def top_brands(brands: DataFrame, gear: DataFrame, reviews: DataFrame, k: int = 75) -> DataFrame:
     """Brands by the mean rating of reviews of the models they own; top k.
 
@@ -122,13 +169,7 @@ def climbing_questions(mp_routes: DataFrame, trailspace: DataFrame, review_forum
     shared join instead of computing it again. Every route has exactly one
     area, so the joined rows are the routes themselves.
     """
-    areas, routes = route_tables(mp_routes)
-    brands, gear, reviews = gear_tables(trailspace)
-    posts, comments = forum_tables(review_forum)
-
-    joined = routes_with_areas(
-        routes.select("location_id", "stars", "route_type", "rating"), areas, "area_location", "latitude"
-    )
+    joined = route_area_rows(mp_routes).select("stars", "route_type", "rating", "area_location", "latitude")
     style, loc, lat = F.col("route_type"), F.col("area_location"), F.col("latitude")
     segments = [
         ("1:1:sport", style.contains("sport")),
@@ -159,18 +200,18 @@ def climbing_questions(mp_routes: DataFrame, trailspace: DataFrame, review_forum
         )
 
     q2 = ranked(
-        top_brands(brands, gear, reviews, 75),
+        top_brands_of(review_owner_rows(trailspace), 75),
         2,
         "brand_name",
         "avg_rating",
         [F.col("avg_rating").desc_nulls_last(), F.col("brand_name").asc_nulls_last()],
     )
     q3 = ranked(
-        controversial_topics_with_ids(posts, comments, 500),
+        controversial_threads(*thread_rows(review_forum), 500),
         3,
         "topic",
         "score",
-        [F.col("score").asc(), F.col("post_id").asc()],
+        [F.col("score").asc(), F.col("opener_row").asc()],
     )
     q6 = ranked(
         stars_by_grade(joined, 10000),
@@ -194,28 +235,34 @@ def controversial_topics_with_ids(posts: DataFrame, comments: DataFrame, k: int)
     )
 
 
+# The jobs below answer from the exports directly through the id-free forms
+# of the joined tables: the answers do not depend on the ids, and skipping
+# the numbering saves a shuffle and sort of each table.
+
+
 def stars_by_style_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stars_by_style(route_tables(read_export(spark, folder, "mp_routes"))[1])
+    return stars_by_style(route_area_rows(read_export(spark, folder, "mp_routes")))
 
 
 def stars_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stars_by_region(*reversed(route_tables(read_export(spark, folder, "mp_routes"))))
+    return stars_by_region_of(route_area_rows(read_export(spark, folder, "mp_routes")))
 
 
 def stars_by_hemisphere_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stars_by_hemisphere(*reversed(route_tables(read_export(spark, folder, "mp_routes"))))
+    return stars_by_hemisphere_of(route_area_rows(read_export(spark, folder, "mp_routes")))
 
 
 def stars_by_grade_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stars_by_grade(route_tables(read_export(spark, folder, "mp_routes"))[1])
+    return stars_by_grade(route_area_rows(read_export(spark, folder, "mp_routes")))
 
 
 def top_brands_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_brands(*gear_tables(read_export(spark, folder, "trailspace")))
+    return top_brands_of(review_owner_rows(read_export(spark, folder, "trailspace")))
 
 
 def controversial_topics_job(spark: SparkSession, folder: str) -> DataFrame:
-    return controversial_topics(*forum_tables(read_export(spark, folder, "review_forum")))
+    threads = controversial_threads(*thread_rows(read_export(spark, folder, "review_forum")))
+    return threads.select("topic", "likes", "comment_count", "score")
 
 
 def climbing_questions_job(spark: SparkSession, folder: str) -> DataFrame:

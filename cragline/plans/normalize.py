@@ -146,6 +146,44 @@ def normalize_comments(review_forum: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
+# Id-free forms of the joined tables. Questions about routes, brands and
+# threads only need to know which rows belong together, not the dense ids,
+# so these skip the id numbering (a full shuffle and sort per table).
+
+
+def route_area_rows(mp_routes: DataFrame) -> DataFrame:
+    """The rows of routes joined to their areas, without ids: each export
+    row once per area carrying its exact location name, with that area's
+    coordinates (``area_location``, ``latitude``, ``longitude``)."""
+    areas = mp_routes.select(
+        F.col("location").alias("area_location"), "latitude", "longitude"
+    ).distinct()
+    rows = mp_routes.select("src_row", "location", "stars", "route_type", "rating", "pitches", "length", "votes")
+    return rows.join(areas, rows["location"] == areas["area_location"]).drop("location")
+
+
+def review_owner_rows(trailspace: DataFrame) -> DataFrame:
+    """Reviews with the brand that owns their model, without ids: the owner
+    is the brand of the first row listing the model (among rows with a
+    brand); a review counts when its model is not null and has an owner."""
+    owners = first_by(
+        trailspace.where(F.col("brand").isNotNull()).select("src_row", "model", "brand"), ["model"], "src_row", ["brand"]
+    ).select("model", F.col("brand").alias("brand_name"))
+    return trailspace.select("src_row", "model", "rating", "review_text").join(owners, "model")
+
+
+def thread_rows(review_forum: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(openers, replies attached to them), without ids: an opener is
+    identified by its src_row, and a reply attaches to the first opener of
+    its exact title, as comments do."""
+    openers = review_forum.where(opener_condition()).select(
+        F.col("src_row").alias("opener_row"), "topic", "likes"
+    )
+    firsts = openers.where(F.col("topic").isNotNull()).groupBy("topic").agg(F.min("opener_row").alias("opener_row"))
+    replies = reply_rows(review_forum).select("src_row", "topic").join(firsts, "topic")
+    return openers, replies
+
+
 def _as_is(df: DataFrame) -> DataFrame:
     return df
 

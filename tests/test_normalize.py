@@ -77,3 +77,25 @@ def test_ids_do_not_depend_on_partitioning(spark):
     shuffled = mp.repartition(5, "route_name").orderBy(F.rand(7))
     b = sorted(rows(normalize.route_tables(shuffled)[1], "route_id", "route_name", "location_id"))
     assert a == b
+
+
+def test_id_free_forms_answer_like_the_tables(spark, data_dir):
+    from cragline.sources.exports import read_export
+
+    for mp, ts, rf in [
+        (frame(spark, "mp_routes", ROUTES), frame(spark, "trailspace", GEAR), frame(spark, "review_forum", FORUM)),
+        tuple(read_export(spark, f"{data_dir}/odd", n) for n in ("mp_routes", "trailspace", "review_forum")),
+    ]:
+        areas, routes = normalize.route_tables(mp)
+        joined = normalize.route_area_rows(mp)
+        assert rows(analyses.stars_by_region(routes, areas), "*") == rows(analyses.stars_by_region_of(joined), "*")
+        assert rows(analyses.stars_by_hemisphere(routes, areas), "*") == rows(analyses.stars_by_hemisphere_of(joined), "*")
+        assert rows(analyses.stars_by_grade(routes), "*") == rows(analyses.stars_by_grade(joined), "*")
+        brands, gear, reviews = normalize.gear_tables(ts)
+        assert rows(analyses.top_brands(brands, gear, reviews), "*") == rows(
+            analyses.top_brands_of(normalize.review_owner_rows(ts)), "*"
+        )
+        posts, comments = normalize.forum_tables(rf)
+        by_ids = rows(analyses.controversial_topics(posts, comments), "*")
+        by_rows = rows(analyses.controversial_threads(*normalize.thread_rows(rf)), "topic", "likes", "comment_count", "score")
+        assert by_ids == by_rows

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cragline.functions.grades import grade_difficulty, grade_system
 from cragline.functions.numeric import exact_mean, exact_ratio, exact_sum
 from cragline.operators.first import first_row_per_key
-from cragline.plans.normalize import route_tables
+from cragline.plans.normalize import normalize_areas
 from cragline.session import scratch_path
 from cragline.sources.exports import read_export
 
@@ -62,6 +62,33 @@ def area_route_summary(areas: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def area_route_summary_of_export(mp_routes: DataFrame, areas: DataFrame) -> DataFrame:
+    """As ``area_route_summary``, from the export and the areas.
+
+    A route belongs to every area carrying its exact location name, so the
+    export is first reduced to one row of sums per location and that small
+    table is joined to the areas; no route ids are needed.
+    """
+    per_location = mp_routes.where(F.col("location").isNotNull()).groupBy("location").agg(
+        F.count(F.lit(1)).alias("route_count"),
+        exact_sum(F.col("stars")).alias("_stars"),
+        F.count("stars").alias("_rated"),
+        F.sum(F.col("votes").cast("bigint")).alias("total_votes"),
+        F.count(F.when(F.col("pitches") > 1, True)).alias("multi_pitch"),
+    )
+    joined = areas.select("area_id", "area_location").join(
+        per_location, areas["area_location"] == per_location["location"], "left"
+    )
+    return joined.select(
+        "area_id",
+        "area_location",
+        F.coalesce("route_count", F.lit(0)).cast("bigint").alias("route_count"),
+        exact_ratio(F.col("_stars"), F.col("_rated")).alias("average_stars"),
+        F.coalesce("total_votes", F.lit(0)).cast("bigint").alias("total_votes"),
+        F.coalesce("multi_pitch", F.lit(0)).cast("bigint").alias("multi_pitch"),
+    )
+
+
 def location_segments(location: F.Column) -> F.Column:
     """The '>'-separated parts of a location path, each trimmed of spaces."""
     return F.transform(F.split(location, ">"), lambda s: F.trim(s))
@@ -234,7 +261,8 @@ def stars_by_grade_vote_weighted_job(spark: SparkSession, folder: str) -> DataFr
 
 
 def area_route_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return area_route_summary(*route_tables(read_export(spark, folder, "mp_routes")))
+    mp_routes = read_export(spark, folder, "mp_routes")
+    return area_route_summary_of_export(mp_routes, normalize_areas(mp_routes))
 
 
 def stars_by_location_level_job(spark: SparkSession, folder: str) -> DataFrame:

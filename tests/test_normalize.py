@@ -99,3 +99,14 @@ def test_id_free_forms_answer_like_the_tables(spark, data_dir):
         by_ids = rows(analyses.controversial_topics(posts, comments), "*")
         by_rows = rows(analyses.controversial_threads(*normalize.thread_rows(rf)), "topic", "likes", "comment_count", "score")
         assert by_ids == by_rows
+
+
+def test_area_summary_from_export_matches_tables(spark, data_dir):
+    from cragline.plans import route_reports
+    from cragline.sources.exports import read_export
+
+    for mp in (frame(spark, "mp_routes", ROUTES), read_export(spark, f"{data_dir}/odd", "mp_routes")):
+        areas, routes = normalize.route_tables(mp)
+        a = sorted(rows(route_reports.area_route_summary(areas, routes), "*"))
+        b = sorted(rows(route_reports.area_route_summary_of_export(mp, areas), "*"))
+        assert a == b

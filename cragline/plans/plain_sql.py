@@ -468,3 +468,29 @@ SELECT * FROM mp_routes
 WHERE stars IS NOT NULL AND pitches IS NOT NULL AND length IS NOT NULL AND votes IS NOT NULL
   AND location IS NOT NULL AND stars BETWEEN 0 AND 4
 """
+
+AREA_VARIANT_PAIRS = with_tables(
+    ROUTE_CTES,
+    """
+, k AS (SELECT area_id, area_location, latitude, longitude,
+               lower(strip_accents(regexp_replace(trim(area_location), '\\s+', ' ', 'g'))) AS name
+        FROM areas WHERE area_location IS NOT NULL)
+SELECT a.area_id AS area_id_a, b.area_id AS area_id_b, a.area_location AS area_location_a,
+       b.area_location AS area_location_b, d AS distance_km
+FROM (SELECT a.area_id AS ia, b.area_id AS ib,
+             2 * 6371.0 * asin(least(1.0, sqrt(
+               pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                 * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2)))) AS d
+      FROM k a JOIN k b ON a.name = b.name AND a.area_id < b.area_id
+      WHERE a.latitude IS NOT NULL AND a.longitude IS NOT NULL
+        AND b.latitude IS NOT NULL AND b.longitude IS NOT NULL) p
+JOIN k a ON a.area_id = p.ia JOIN k b ON b.area_id = p.ib
+WHERE d <= 2.0
+UNION ALL
+SELECT h.hub, n.area_id, ha.area_location, n.area_location, NULL
+FROM (SELECT name, min(area_id) AS hub FROM k WHERE latitude IS NULL OR longitude IS NULL GROUP BY name) h
+JOIN k n ON n.name = h.name AND (n.latitude IS NULL OR n.longitude IS NULL) AND n.area_id <> h.hub
+JOIN k ha ON ha.area_id = h.hub
+""",
+)

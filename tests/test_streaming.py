@@ -112,3 +112,49 @@ def test_failed_logins_windows(spark, workdir):
     ).awaitTermination()
     got = sorted((r[0], r[1].strftime("%H:%M"), r[2]) for r in jobs.failed_logins_result(spark, target).collect())
     assert got == [("Ada", "10:00", 1), ("ada", "10:00", 2), ("ada", "10:10", 1)]
+
+
+def test_signup_stream_restart_registers_no_one_twice(spark, workdir):
+    from cragline import schemas
+    from cragline.plans import accounts
+    from tests.fixtures import USERS
+
+    # Made-up sign-up requests; names repeat across the two runs.
+    requests = [(i, name, f"p{i}", None) for i, name in enumerate(
+        ["cy", "dee", "bo", "cy", "eve", "Dee", "eve", "fay"], start=1)]
+    signups = spark.createDataFrame(requests, schemas.SIGNUPS)
+    users = frame(spark, "users", USERS)
+    src, target, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"
+    os.makedirs(src)
+    write_arrivals(signups.where("src_row <= 4"), src, 0, 2)
+    jobs.register_signups_stream(jobs.export_stream(spark, f"{src}/*", "signups", 1), users, target, ckpt).awaitTermination()
+    write_arrivals(signups.where("src_row > 4"), src, 10, 2)
+    jobs.register_signups_stream(jobs.export_stream(spark, f"{src}/*", "signups", 1), users, target, ckpt).awaitTermination()
+    got = sorted(map(tuple, jobs.registered_accounts(spark, target).collect()))
+    expected = sorted(map(tuple, accounts.register_users(users, signups).collect()))
+    assert got == expected
+    assert [r[1] for r in got] == ["cy", "dee", "eve", "Dee", "fay"]
+
+
+def test_signups_per_day_counts_late_rows_after_restart(spark, workdir):
+    from datetime import datetime
+
+    from cragline import schemas
+
+    # Made-up requests; row 4 arrives after a restart but belongs to day 1.
+    requests = [
+        (1, "a", "x", datetime(2020, 1, 1, 10)),
+        (2, "b", "x", datetime(2020, 1, 2, 9)),
+        (3, "c", "x", None),
+        (4, "d", "x", datetime(2020, 1, 1, 23, 59)),
+        (5, "a", "x", datetime(2020, 1, 3, 0, 0)),
+    ]
+    signups = spark.createDataFrame(requests, schemas.SIGNUPS)
+    src, target, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"
+    os.makedirs(src)
+    write_arrivals(signups.where("src_row <= 3"), src, 0, 2)
+    jobs.signups_per_day_stream(jobs.export_stream(spark, f"{src}/*", "signups", 1), target, ckpt).awaitTermination()
+    write_arrivals(signups.where("src_row > 3"), src, 10, 2)
+    jobs.signups_per_day_stream(jobs.export_stream(spark, f"{src}/*", "signups", 1), target, ckpt).awaitTermination()
+    got = sorted((r[0].isoformat(), r[1]) for r in jobs.signups_per_day_result(spark, target).collect())
+    assert got == [("2020-01-01", 2), ("2020-01-02", 1), ("2020-01-03", 1)]

@@ -139,3 +139,11 @@ def test_exact_mean_makes_equal_means_equal(spark):
     ).collect()}
     assert got["a"] == got["b"] == (0.15, 0.15)
     assert got["c"] == (None, None)
+
+
+def test_first_row_per_key_keeps_raw_values(spark):
+    from cragline.operators.first import first_row_per_key
+
+    df = spark.createDataFrame([(1, "a", -0.0), (2, "a", 0.0), (3, None, None), (4, None, None)], "r long, k string, v double")
+    got = sorted(map(tuple, first_row_per_key(df, ["k", "v"], "r").collect()), key=lambda t: t[0])
+    assert len(got) == 2 and got[0][0] == 1 and str(got[0][2]) == "-0.0" and got[1] == (3, None, None)

@@ -158,3 +158,45 @@ def test_signups_per_day_counts_late_rows_after_restart(spark, workdir):
     jobs.signups_per_day_stream(jobs.export_stream(spark, f"{src}/*", "signups", 1), target, ckpt).awaitTermination()
     got = sorted((r[0].isoformat(), r[1]) for r in jobs.signups_per_day_result(spark, target).collect())
     assert got == [("2020-01-01", 2), ("2020-01-02", 1), ("2020-01-03", 1)]
+
+
+def test_route_dedupe_memory_survives_restart(spark, workdir):
+    from cragline import schemas
+
+    # Made-up route rows; row 4 copies row 1 and arrives after a restart.
+    rows = [
+        (1, "a", "x > y", 1.0, "sport", "5.9", 1, None, 1.0, 2.0, "d", 3),
+        (2, "b", "x > y", -0.0, None, None, None, None, None, None, None, None),
+        (3, "c", "x > y", 2.0, "trad", "5.10", 2, 30.0, 1.0, 2.0, "e", 1),
+        (4, "a", "x > y", 1.0, "sport", "5.9", 1, None, 1.0, 2.0, "d", 3),
+        (5, "b", "x > y", 0.0, None, None, None, None, None, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, schemas.MP_ROUTES)
+    src, target, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"
+    os.makedirs(src)
+    write_arrivals(df.where("src_row <= 3"), src, 0, 2)
+    jobs.dedupe_routes_stream(jobs.export_stream(spark, f"{src}/*", "mp_routes", 1), target, ckpt).awaitTermination()
+    write_arrivals(df.where("src_row > 3"), src, 10, 2)
+    jobs.dedupe_routes_stream(jobs.export_stream(spark, f"{src}/*", "mp_routes", 1), target, ckpt).awaitTermination()
+    kept = sorted(r.src_row for r in jobs.kept_routes(spark, target).collect())
+    assert kept == [1, 2, 3]
+
+
+def test_failed_logins_resume_without_double_counting(spark, workdir):
+    from datetime import datetime
+
+    from cragline import schemas
+    from tests.fixtures import USERS
+
+    # Made-up log-in attempts split over two runs of the stream.
+    attempts = [(i, "ada", "bad", datetime(2020, 1, 1, 10, i)) for i in range(1, 7)]
+    logins = spark.createDataFrame(attempts, schemas.LOGINS)
+    users = frame(spark, "users", USERS)
+    src, target, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"
+    os.makedirs(src)
+    write_arrivals(logins.where("attempt_id <= 3"), src, 0, 2, order="attempt_id")
+    jobs.failed_logins_stream(jobs.export_stream(spark, f"{src}/*", "logins", 1), users, target, ckpt).awaitTermination()
+    write_arrivals(logins.where("attempt_id > 3"), src, 10, 2, order="attempt_id")
+    jobs.failed_logins_stream(jobs.export_stream(spark, f"{src}/*", "logins", 1), users, target, ckpt).awaitTermination()
+    got = [(r[0], r[2]) for r in jobs.failed_logins_result(spark, target).collect()]
+    assert got == [("ada", 6)]

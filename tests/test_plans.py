@@ -65,3 +65,25 @@ def test_ids_match_window_with_ties_broken(spark):
     got = sorted(map(tuple, assign_ids(df, "id", ["a", "b"]).collect()))
     want = sorted(map(tuple, df.withColumn("id", F.row_number().over(Window.orderBy("a", "b"))).collect()))
     assert got == want
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from cragline.operators.spread import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+
+
+@pytest.mark.parametrize(
+    "job",
+    [analyses.stars_by_style_job, analyses.stars_by_region_job, analyses.stars_by_grade_job,
+     analyses.top_brands_job, analyses.controversial_topics_job, analyses.climbing_questions_job],
+    ids=lambda j: j.__name__,
+)
+def test_questions_skip_id_numbering(spark, data_dir, job):
+    # Id numbering shuffles rows by bucket; answers without ids never need it.
+    text = plan_text(job(spark, f"{data_dir}/sf0.001"))
+    assert "REPARTITION_BY_COL" not in text

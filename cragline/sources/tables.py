@@ -25,17 +25,19 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _complete_children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Names of subfolders ``prefix*`` of ``folder`` that hold ``_SUCCESS``, sorted."""
+    """Names of subfolders ``prefix*`` of ``folder`` that hold ``_SUCCESS``, sorted.
+
+    One glob for ``<folder>/<prefix>*/_SUCCESS`` answers it in a single
+    listing, however many batch folders a table has.
+    """
     fs, hpath, jvm = _fs(spark, folder)
     if not fs.exists(hpath):
         return []
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)):
-                names.append(name)
-    return sorted(names)
+    pattern = jvm.org.apache.hadoop.fs.Path(hpath, f"{prefix}*/{SUCCESS}")
+    found = fs.globStatus(pattern)
+    if found is None:
+        return []
+    return sorted({status.getPath().getParent().getName() for status in found})
 
 
 def _run_name() -> str:

@@ -31,7 +31,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragline.llm.text import mix, rows_of, span_hashes, text_bytes, word_spans
+from cragline.llm.text import mix, rows_of, slices, span_hashes, text_bytes, word_spans
 from cragline.session import scratch_path
 
 SUBWORDS = 512
@@ -194,10 +194,10 @@ def _count_corpus(texts: DataFrame, path: str) -> DataFrame:
         )
         for batch in batches:
             texts_seen += batch.num_rows
-            words, n = np.unique(_word_hashes(batch.column(0))[0], return_counts=True)
+            words, n = np.unique(np.concatenate([_word_hashes(part.column(0))[0] for part in slices(batch, 0)] or [np.zeros(0, np.int64)]), return_counts=True)
             yield rows(0, words, n)
-            for at in range(0, batch.num_rows, 1000):
-                windows = windows_of(batch.column(0).slice(at, 1000), path)[0].astype(np.int64)
+            for part in slices(batch, 0):
+                windows = windows_of(part.column(0), path)[0].astype(np.int64)
                 target = windows[:, REACH:]
                 for d in range(1, TABLES + 1):
                     place = windows[:, REACH - d : WINDOW - d] * KINDS + target
@@ -283,8 +283,7 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
         starts_word = np.array([tokens.decode_single_token_bytes(i).startswith(b" ") for i in range(SUBWORDS)] + [True])
         names = ["doc_id", "word", "n_tokens", "n_known", "base_score", "score"]
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for batch in slices(whole, 1):
                 hashes, n = _word_hashes(batch.column(1))
                 row = np.repeat(np.arange(len(n)), n)
                 slot = _slot(hashes)

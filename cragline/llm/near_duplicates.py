@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragline.llm.text import mix, rows_of, span_hashes, text_bytes, word_spans
+from cragline.llm.text import mix, rows_of, slices, span_hashes, text_bytes, word_spans
 from cragline.operators.components import component_stars
 from cragline.session import scratch_path
 
@@ -143,8 +143,9 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, rows = np.zeros(TABLE, np.int64), 0
         for batch in batches:
-            seen += np.bincount(Shingles(batch.column(0)).bucket, minlength=TABLE)
             rows += batch.num_rows
+            for part in slices(batch, 0):
+                seen += np.bincount(Shingles(part.column(0)).bucket, minlength=TABLE)
         places = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(places, -1)), pa.array(np.append(seen[places], rows))], names=["bucket", "n"])
 
@@ -164,13 +165,13 @@ def _signatures(rows: DataFrame, idf: np.ndarray) -> DataFrame:
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                shingles = Shingles(batch.column(2), idf)
+            for part in slices(batch, 2):
+                shingles = Shingles(part.column(2), idf)
                 bands = shingles.bands()
-                total = np.bincount(shingles.row, shingles.weight, batch.num_rows)
+                total = np.bincount(shingles.row, shingles.weight, part.num_rows)
                 lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:2], shingles.contents(), pa.array(total), lists], names=["doc_id", "text_hash", "content", "weight", "bands"]
+                    [*part.columns[:2], shingles.contents(), pa.array(total), lists], names=["doc_id", "text_hash", "content", "weight", "bands"]
                 )
 
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -197,8 +198,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in slices(batch, 2):
                 similar = similarities(part.column(2), part.column(3), idf) >= least - 1e-9
                 yield part.select([0, 1]).filter(pa.array(similar))
 

@@ -233,7 +233,9 @@ class WarcWriter(DataSourceArrowWriter):
 
 class WarcDataSource(DataSource):
     """``path`` names a folder of ``.warc`` and ``.warc.gz`` files, or one to
-    write. The schema may be any choice of the columns in SCHEMA."""
+    write. The schema may be any choice of the columns in SCHEMA. Spark keeps
+    pushed filters with the loaded source, so ``load`` again for a query with
+    other filters rather than reuse one DataFrame."""
 
     @classmethod
     def name(cls) -> str:

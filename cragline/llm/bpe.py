@@ -25,6 +25,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from cragline.llm.text import slices
+
 #: How byte-level models split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 60
@@ -185,10 +187,10 @@ def _each_text(docs: DataFrame, vocabulary: str, text: str, keep: tuple[str, ...
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(vocabulary)
         for batch in batches:
-            rows = ([*columns(bpe, x or "")] for x in map(pa.Scalar.as_py, batch.column(len(keep))))
-            made = [pa.array(c) for c in zip(*rows, strict=True)] if len(batch) else []
-            if made:
-                yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], names=[*keep, *(c.split()[0] for c in schema.split(", "))])
+            for part in slices(batch, len(keep)):
+                rows = (tuple(columns(bpe, x.as_py() or "")) for x in part.column(len(keep)))
+                made = [pa.array(c) for c in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *made], names=[*keep, *(c.split()[0] for c in schema.split(", "))])
 
     narrow = docs.select(*keep, text)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields[: len(keep)])

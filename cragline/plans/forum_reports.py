@@ -73,8 +73,9 @@ def orphan_replies(review_forum: DataFrame) -> DataFrame:
 
 
 def dropped_page_openers(review_forum: DataFrame) -> DataFrame:
-    """First posts of pages after page one: neither post nor comment."""
-    return review_forum.where((F.col("post_num") == 0) & (F.col("page_num") != 1)).select(
+    """First posts of pages other than page one, or of an unknown page:
+    neither post nor comment."""
+    return review_forum.where((F.col("post_num") == 0) & ~F.col("page_num").eqNullSafe(1)).select(
         "src_row", "topic", "page_num"
     )
 

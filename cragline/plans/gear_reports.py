@@ -44,7 +44,7 @@ def top_model_per_brand(trailspace: DataFrame) -> DataFrame:
         F.min_by(F.struct("model", "average_rating", "rated_reviews"), rank_key).alias("_best")
     )
     return best.select(
-        "brand", "_best.model", "_best.average_rating", F.col("_best.rated_reviews").cast("bigint")
+        "brand", "_best.model", "_best.average_rating", F.col("_best.rated_reviews").cast("bigint").alias("rated_reviews")
     )
 
 

@@ -14,6 +14,8 @@ lineage of the id computations.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,7 @@ from cragline.sources.tables import (
     read_batches,
     read_table,
     write_table,
+    table_exists,
 )
 
 # --- routes -----------------------------------------------------------------
@@ -116,6 +119,12 @@ STORED_HELD = "src_row bigint, topic string, review_text string, join_date strin
 STORED_PROGRESS = "batch_id bigint, next_post_id bigint"
 
 
+def forum_folder(spark: SparkSession, target: str) -> str:
+    """Where the current forum tables lie: the folder of the last load that
+    replaced them, or else ``target`` itself."""
+    return read_table(spark, target, "current").first()[0] if table_exists(spark, target, "current") else target
+
+
 def load_forum_increment(rows: DataFrame, target: str, batch_id: int) -> None:
     """Load one batch of forum rows on top of the batches stored before it.
 
@@ -130,6 +139,7 @@ def load_forum_increment(rows: DataFrame, target: str, batch_id: int) -> None:
     folder per batch and a replayed batch skips folders already committed.
     """
     spark = rows.sparkSession
+    target = forum_folder(spark, target)
     progress = read_batches(spark, target, "progress", STORED_PROGRESS, before=batch_id)
     next_id = progress.select(F.coalesce(F.max("next_post_id"), F.lit(1))).scalar()
     known = read_batches(spark, target, "topics", STORED_TOPICS, before=batch_id)
@@ -165,6 +175,7 @@ def load_forum_increment(rows: DataFrame, target: str, batch_id: int) -> None:
 
 def forum_store_tables(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
     """Posts and comments as stored, with comment ids dense in read order."""
+    target = forum_folder(spark, target)
     posts = read_batches(spark, target, "posts", STORED_POSTS)
     comments = assign_ids(read_batches(spark, target, "comments", STORED_COMMENTS), "comment_id", ["src_row"])
     return posts, comments
@@ -185,16 +196,26 @@ def written_forum_rows(spark: SparkSession, target: str) -> DataFrame:
 
 
 def next_forum_batch(spark: SparkSession, target: str) -> int:
-    done = completed_batches(spark, target, "progress")
+    done = completed_batches(spark, forum_folder(spark, target), "progress")
     return done[-1] + 1 if done else 0
 
 
 def load_forum_export(review_forum: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
-    """Load a whole forum export as one batch; refuse a non-empty target."""
+    """Load a whole forum export as one batch. Existing tables are refused
+    (``errorifexists``) or replaced (``overwrite``): the new ones are written
+    beside them and become current once they are complete."""
+    if mode not in ("errorifexists", "overwrite"):
+        raise ValueError(f"unknown mode {mode!r}")
     spark = review_forum.sparkSession
-    if completed_batches(spark, target, "progress") and mode == "errorifexists":
+    exists = next_forum_batch(spark, target) > 0
+    if exists and mode == "errorifexists":
         raise FileExistsError(f"forum tables already exist in {target}")
-    load_forum_increment(review_forum, target, next_forum_batch(spark, target))
+    if exists:
+        folder = f"{target}/load-{uuid.uuid4().hex[:12]}"
+        load_forum_increment(review_forum, folder, 0)
+        write_table(spark.createDataFrame([(folder,)], "folder string"), target, "current", "overwrite")
+    else:
+        load_forum_increment(review_forum, target, 0)
     return written_forum_rows(spark, target)
 
 

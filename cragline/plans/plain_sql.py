@@ -340,7 +340,7 @@ WHERE post_num <> 0 AND (topic IS NULL OR topic NOT IN (
 """
 
 DROPPED_PAGE_OPENERS = """
-SELECT src_row, topic, page_num FROM review_forum WHERE post_num = 0 AND page_num <> 1
+SELECT src_row, topic, page_num FROM review_forum WHERE post_num = 0 AND page_num IS DISTINCT FROM 1
 """
 
 REPEATED_TOPIC_THREADS = """

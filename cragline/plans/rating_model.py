@@ -40,12 +40,14 @@ def term_frequencies(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataF
     return out.drop("_words", "_pairs", "review_text")
 
 
-def rating_pipeline(reg: float = 0.3) -> Pipeline:
-    idf_words = IDF(inputCol="_tf_words", outputCol="_idf_words", minDocFreq=2)
-    idf_pairs = IDF(inputCol="_tf_pairs", outputCol="_idf_pairs", minDocFreq=2)
+def rating_pipeline(reg: float = 0.3, min_doc_freq: int = 2) -> Pipeline:
+    """Terms found in fewer than ``min_doc_freq`` reviews carry no weight; the
+    fit runs until it meets its tolerance."""
+    idf_words = IDF(inputCol="_tf_words", outputCol="_idf_words", minDocFreq=min_doc_freq)
+    idf_pairs = IDF(inputCol="_tf_pairs", outputCol="_idf_pairs", minDocFreq=min_doc_freq)
     features = VectorAssembler(inputCols=["_idf_words", "_idf_pairs"], outputCol="features")
     model = LinearRegression(
-        featuresCol="features", labelCol="rating", regParam=reg, elasticNetParam=0.0, maxIter=15, solver="l-bfgs"
+        featuresCol="features", labelCol="rating", regParam=reg, elasticNetParam=0.0, maxIter=1000, solver="l-bfgs"
     )
     return Pipeline(stages=[idf_words, idf_pairs, features, model])
 
@@ -58,7 +60,7 @@ def labelled_reviews(trailspace: DataFrame) -> DataFrame:
 
 def split_reviews(trailspace: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(training rows, held-out rows) with stored term-frequency vectors."""
-    rows = spread(labelled_reviews(trailspace))
+    rows = spread(labelled_reviews(trailspace), "src_row")
     stored = store_scratch(term_frequencies(rows), "review-terms")
     held = F.col("src_row") % HOLD_OUT_EVERY == 0
     return stored.where(~held), stored.where(held)

@@ -36,11 +36,12 @@ def stars_quantiles_by_grade(mp_routes: DataFrame, accuracy: int = QUANTILE_ACCU
 
 
 def distinct_models_per_brand(trailspace: DataFrame, lg_nominal: int = THETA_LG_NOMINAL) -> DataFrame:
-    """Per brand: exact review rows and a sketch estimate of distinct models."""
+    """Per brand: exact review rows and a sketch estimate of distinct models.
+    The sketch leaves out empty strings, so every model gets a letter first."""
     rows = trailspace.where(F.col("brand").isNotNull())
     return rows.groupBy("brand").agg(
         F.count(F.lit(1)).alias("review_rows"),
-        F.round(F.theta_sketch_estimate(F.theta_sketch_agg("model", lg_nominal))).cast("bigint").alias(
+        F.round(F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("m"), "model"), lg_nominal))).cast("bigint").alias(
             "models_estimate"
         ),
     )

@@ -24,7 +24,7 @@ def test_area_variants_merge_case_space_and_close_coordinates(spark):
     assert got[1] == (1, 2) and got[2] == (1, 2)
     assert got[3] == (3, 1) and got[4] == (4, 1)
     assert got[5] == (5, 2) and got[6] == (5, 2)
-    assert 7 not in got
+    assert got[7] == (7, 1)
 
 
 def test_gear_names_ignore_case_and_accents(spark):

@@ -44,7 +44,7 @@ def test_scan_prunes_columns(spark, data_dir):
     text = plan_text(analyses.stars_by_grade_job(spark, f"{data_dir}/sf0.001"))
     assert "route_description" not in text
     text = plan_text(forum_reports.dropped_page_openers_job(spark, f"{data_dir}/sf0.001"))
-    assert "PushedFilters: [IsNotNull(post_num), IsNotNull(page_num), EqualTo(post_num,0)" in text
+    assert "PushedFilters: [IsNotNull(post_num), EqualTo(post_num,0)" in text
     assert "review_text" not in text
 
 

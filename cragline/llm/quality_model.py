@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragline.llm.quality_rules import measure_texts
+from cragline.llm.quality_rules import measure_texts, stored
 
 #: At most so many labelled texts are used for fitting.
 SAMPLE = 10_000
@@ -130,14 +130,14 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> t
     # ``some`` has at most ``sample`` short rows.
     texts = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
     columns = statistics()
-    rows = measure_texts(texts, keep=("quality",)).select("quality", *[c.alias(n) for n, c in columns.items()]).toPandas()
+    rows = stored(measure_texts(texts, keep=("quality",))).select("quality", *[c.alias(n) for n, c in columns.items()]).toPandas()
     return fit_rules(rows[list(columns)].to_numpy(float), rows["quality"].to_numpy(float), list(columns))
 
 
 def score_quality(docs: DataFrame, intercept: float, rules: list[tuple[float, tuple[Test, ...]]], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` with ``score``, the probability that a text is good, and
     ``predicted``. Null texts score as empty ones."""
-    scored = measure_texts(docs, keep=keep).select(*keep, compile_rules(intercept, rules).alias("score"))
+    scored = stored(measure_texts(docs, keep=keep)).select(*keep, compile_rules(intercept, rules).alias("score"))
     return scored.select("*", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 

@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cragline.session import scratch_path
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
@@ -134,11 +136,20 @@ def judge_texts(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("d
     return measured.select("*", (~passes(BASE_RULES)).alias("base_failed"), passes(BASE_RULES + rules).alias("kept"))
 
 
+def stored(measured: DataFrame) -> DataFrame:
+    """Measures of texts, written once with all their columns. A filter or a
+    narrower choice of columns right on top of them would let Spark work the
+    words out again inside every expression over them."""
+    path = scratch_path(measured.sparkSession, "text-measures")
+    measured.write.parquet(path)
+    return measured.sparkSession.read.parquet(path)
+
+
 def keep_good_texts(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows whose text passes, with the columns they came with (of any
     name: the row travels as one struct)."""
     rows = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_source_text"))
-    return judge_texts(rows, "_source_text", ("_row",), rules).where("kept").select("_row.*")
+    return stored(judge_texts(rows, "_source_text", ("_row",), rules)).where("kept").select("_row.*")
 
 
 def judge_documents_job(spark: SparkSession, folder: str) -> DataFrame:

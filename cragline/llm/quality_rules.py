@@ -154,4 +154,4 @@ def keep_good_texts(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...]
 
 def judge_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """The quality verdict on every document, with the counts behind it."""
-    return judge_texts(spark.read.parquet(f"{folder}/documents.parquet"))
+    return stored(judge_texts(spark.read.parquet(f"{folder}/documents.parquet")))

@@ -67,14 +67,12 @@ def test_ids_match_window_with_ties_broken(spark):
     assert got == want
 
 
-def test_spread_only_widens_narrow_inputs(spark):
+def test_spread_deals_rows_out_by_key(spark):
     from cragline.operators.spread import spread
 
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
+    dealt = spread(spark.range(0, 1000, numPartitions=1), "id")
+    assert dealt.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
 
 
 @pytest.mark.parametrize(

@@ -1,9 +1,9 @@
 """Pick one row per key by an ordering, without moving whole groups.
 
-``first_by`` reduces each group to the row with the smallest ordering value
-using ``min_by`` over a struct, which Spark aggregates partially on the map
-side, so a key holding a third of all rows still costs one small record per
-input partition before the shuffle.
+``first_by`` first reduces the rows to one per distinct key and payload, by
+hash aggregation on the map side, so a key holding a third of all rows costs
+one small record per payload and input partition; only those records are
+sorted to find each key's first one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ def first_by(df: DataFrame, keys: list[str], order: str, columns: list[str]) ->
     """For each distinct ``keys`` (nulls grouped together), the ``columns`` of
     the row with the smallest ``order``; ``order`` is returned as well."""
     payload = F.struct(*[F.col(c) for c in columns]).alias("_row")
-    picked = df.groupBy(*keys).agg(
+    distinct = df.groupBy(*keys, *columns).agg(F.min(order).alias(order))
+    picked = distinct.groupBy(*keys).agg(
         F.min(order).alias(order), F.min_by(payload, F.col(order)).alias("_row")
     )
     return picked.select(*keys, order, *[F.col("_row")[c].alias(c) for c in columns])

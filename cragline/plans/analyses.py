@@ -10,7 +10,8 @@
 6. average stars per grade (``stars_by_grade``).
 
 Questions 1, 4 and 5 compare overlapping subsets, so each is one aggregation
-with one conditional average per subset rather than one pass per subset.
+with one conditional average per subset rather than one pass per subset. Rows
+are reduced to exact sums and counts before they are joined to anything.
 """
 
 from __future__ import annotations
@@ -18,15 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cragline.functions.numeric import exact_mean, exact_ratio, exact_sum
-from cragline.operators.segments import segment_averages
+from cragline.functions.numeric import exact_ratio, exact_sum
+from cragline.operators.segments import segment_ratios
 from cragline.plans.normalize import (
-    forum_tables,
-    gear_tables,
-    review_owner_rows,
-    route_area_rows,
-    route_tables,
-    thread_rows,
+    model_rating_sums,
+    route_area_sums,
+    star_sums,
+    thread_reply_counts,
 )
 from cragline.sources.exports import read_export
 
@@ -37,20 +36,22 @@ def stars_by_style(routes: DataFrame) -> DataFrame:
     The two tests are independent and case-sensitive, so 'trad, sport'
     counts for both and 'Sport' for neither.
     """
+    return stars_by_style_of(star_sums(routes, "route_type"))
+
+
+def stars_by_style_of(sums: DataFrame) -> DataFrame:
+    """As ``stars_by_style`` over star sums per route_type."""
+    return segment_ratios(sums, "star_sum", "star_count", style_segments(), "style", "average_stars")
+
+
+def style_segments() -> list:
     style = F.col("route_type")
-    return segment_averages(
-        routes,
-        "stars",
-        [("sport", style.contains("sport")), ("trad", style.contains("trad"))],
-        "style",
-        "average_stars",
-    )
+    return [("sport", style.contains("sport")), ("trad", style.contains("trad"))]
 
 
-def routes_with_areas(routes: DataFrame, areas: DataFrame, *area_cols: str) -> DataFrame:
-    return routes.join(
-        areas.select("area_id", *area_cols), routes["location_id"] == areas["area_id"], "inner"
-    )
+def sums_with_areas(routes: DataFrame, areas: DataFrame, *area_cols: str) -> DataFrame:
+    """Star sums of each area, with columns of that area."""
+    return star_sums(routes, F.col("location_id").alias("area_id")).join(areas.select("area_id", *area_cols), "area_id")
 
 
 def region_segments() -> list:
@@ -67,44 +68,43 @@ def stars_by_region(routes: DataFrame, areas: DataFrame) -> DataFrame:
     """'american': area name does not end with 'international';
     'international': it contains 'international'. The tests overlap and are
     case-sensitive; a null location is in neither."""
-    joined = routes_with_areas(routes.select("location_id", "stars"), areas, "area_location")
-    return stars_by_region_of(joined)
+    return stars_by_region_of(sums_with_areas(routes, areas, "area_location"))
 
 
-def stars_by_region_of(route_areas: DataFrame) -> DataFrame:
-    """As ``stars_by_region`` over routes already joined to their areas."""
-    return segment_averages(route_areas, "stars", region_segments(), "region", "average_stars")
+def stars_by_region_of(sums: DataFrame) -> DataFrame:
+    """As ``stars_by_region`` over star sums per area."""
+    return segment_ratios(sums, "star_sum", "star_count", region_segments(), "region", "average_stars")
 
 
 def stars_by_hemisphere(routes: DataFrame, areas: DataFrame) -> DataFrame:
     """'north': latitude > 0, 'south': latitude < 0; 0 and null in neither."""
-    joined = routes_with_areas(routes.select("location_id", "stars"), areas, "latitude")
-    return stars_by_hemisphere_of(joined)
+    return stars_by_hemisphere_of(sums_with_areas(routes, areas, "latitude"))
 
 
-def stars_by_hemisphere_of(route_areas: DataFrame) -> DataFrame:
-    """As ``stars_by_hemisphere`` over routes already joined to their areas."""
-    return segment_averages(route_areas, "stars", hemisphere_segments(), "hemisphere", "average_stars")
+def stars_by_hemisphere_of(sums: DataFrame) -> DataFrame:
+    """As ``stars_by_hemisphere`` over star sums per area."""
+    return segment_ratios(sums, "star_sum", "star_count", hemisphere_segments(), "hemisphere", "average_stars")
 
 
 def stars_by_grade(routes: DataFrame, k: int = 10000) -> DataFrame:
     """Mean stars per exact grade text, best first, ties by grade; top k."""
+    return stars_by_grade_of(star_sums(routes, "rating"), k)
+
+
+def stars_by_grade_of(sums: DataFrame, k: int = 10000) -> DataFrame:
+    """As ``stars_by_grade`` over star sums per grade and anything else."""
     return (
-        routes.groupBy("rating")
-        .agg(exact_mean(F.col("stars")).alias("average_stars"))
+        sums.groupBy("rating")
+        .agg(exact_ratio(F.sum("star_sum"), F.sum("star_count")).alias("average_stars"))
         .orderBy(F.col("average_stars").desc_nulls_last(), F.col("rating").asc_nulls_last())
         .limit(k)
     )
 
 
-def top_brands_of(owned_reviews: DataFrame, k: int = 75) -> DataFrame:
-    """As ``top_brands`` over reviews already carrying their owner's
-    ``brand_name`` (reduced to one (sum, count) per model first)."""
-    per_model = owned_reviews.groupBy("model", "brand_name").agg(
-        exact_sum(F.col("rating")).alias("_sum"), F.count("rating").alias("_rated")
-    )
-    per_brand = per_model.groupBy("brand_name").agg(
-        exact_ratio(F.sum("_sum"), F.sum("_rated")).alias("avg_rating")
+def top_brands_of(models: DataFrame, k: int = 75) -> DataFrame:
+    """As ``top_brands`` over rating sums per model with its ``brand_name``."""
+    per_brand = models.groupBy("brand_name").agg(
+        exact_ratio(F.sum("rating_sum"), F.sum("rating_count")).alias("avg_rating")
     )
     return (
         per_brand.select("avg_rating", "brand_name")
@@ -113,11 +113,10 @@ def top_brands_of(owned_reviews: DataFrame, k: int = 75) -> DataFrame:
     )
 
 
-def controversial_threads(openers: DataFrame, replies: DataFrame, k: int = 500) -> DataFrame:
+def controversial_threads(openers: DataFrame, counts: DataFrame, k: int = 500) -> DataFrame:
     """As ``controversial_topics`` over openers (identified by their
-    src_row) and the replies attached to them; also returns ``opener_row``,
+    src_row) and the number of replies of each; also returns ``opener_row``,
     which orders like post_id."""
-    counts = replies.groupBy("opener_row").agg(F.count(F.lit(1)).alias("comment_count"))
     return (
         openers.where(F.col("likes") != 0)
         .join(counts, "opener_row")
@@ -163,23 +162,19 @@ def controversial_topics(posts: DataFrame, comments: DataFrame, k: int = 500) ->
 def climbing_questions(mp_routes: DataFrame, trailspace: DataFrame, review_forum: DataFrame) -> DataFrame:
     """All six answers as one long table: question, place, label, value.
 
-    Routes are joined to their areas once. Questions 1, 4 and 5 are six
-    conditional means over that joined input, computed by one aggregation;
-    question 6 groups the same joined input by grade, and Spark reuses the
-    shared join instead of computing it again. Every route has exactly one
-    area, so the joined rows are the routes themselves.
+    Routes are reduced to star sums per location, style and grade, and these
+    are joined to the areas. Questions 1, 4 and 5 are six conditional means
+    over the joined sums, computed by one aggregation; question 6 groups the
+    same sums by grade.
     """
-    joined = route_area_rows(mp_routes).select("stars", "route_type", "rating", "area_location", "latitude")
-    style, loc, lat = F.col("route_type"), F.col("area_location"), F.col("latitude")
+    sums = route_area_sums(mp_routes, "route_type", "rating")
+    compared_sets = {1: style_segments(), 4: region_segments(), 5: hemisphere_segments()}
     segments = [
-        ("1:1:sport", style.contains("sport")),
-        ("1:2:trad", style.contains("trad")),
-        ("4:1:american", ~loc.endswith("international")),
-        ("4:2:international", loc.contains("international")),
-        ("5:1:north", lat > 0),
-        ("5:2:south", lat < 0),
+        (f"{question}:{place}:{name}", test)
+        for question, tests in compared_sets.items()
+        for place, (name, test) in enumerate(tests, start=1)
     ]
-    means = segment_averages(joined, "stars", segments, "_seg", "value")
+    means = segment_ratios(sums, "star_sum", "star_count", segments, "_seg", "value")
     parts = F.split(F.col("_seg"), ":")
     compared = means.select(
         parts[0].cast("int").alias("question"),
@@ -200,21 +195,21 @@ def climbing_questions(mp_routes: DataFrame, trailspace: DataFrame, review_forum
         )
 
     q2 = ranked(
-        top_brands_of(review_owner_rows(trailspace), 75),
+        top_brands_of(model_rating_sums(trailspace), 75),
         2,
         "brand_name",
         "avg_rating",
         [F.col("avg_rating").desc_nulls_last(), F.col("brand_name").asc_nulls_last()],
     )
     q3 = ranked(
-        controversial_threads(*thread_rows(review_forum), 500),
+        controversial_threads(*thread_reply_counts(review_forum), 500),
         3,
         "topic",
         "score",
         [F.col("score").asc(), F.col("opener_row").asc()],
     )
     q6 = ranked(
-        stars_by_grade(joined, 10000),
+        stars_by_grade_of(sums, 10000),
         6,
         "rating",
         "average_stars",
@@ -235,33 +230,33 @@ def controversial_topics_with_ids(posts: DataFrame, comments: DataFrame, k: int)
     )
 
 
-# The jobs below answer from the exports directly through the id-free forms
-# of the joined tables: the answers do not depend on the ids, and skipping
-# the numbering saves a shuffle and sort of each table.
+# The jobs below answer from summaries of the exports: the answers do not
+# depend on the ids, and skipping the numbering saves a shuffle and sort of
+# each table.
 
 
 def stars_by_style_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stars_by_style(route_area_rows(read_export(spark, folder, "mp_routes")))
+    return stars_by_style_of(route_area_sums(read_export(spark, folder, "mp_routes"), "route_type"))
 
 
 def stars_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stars_by_region_of(route_area_rows(read_export(spark, folder, "mp_routes")))
+    return stars_by_region_of(route_area_sums(read_export(spark, folder, "mp_routes")))
 
 
 def stars_by_hemisphere_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stars_by_hemisphere_of(route_area_rows(read_export(spark, folder, "mp_routes")))
+    return stars_by_hemisphere_of(route_area_sums(read_export(spark, folder, "mp_routes")))
 
 
 def stars_by_grade_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stars_by_grade(route_area_rows(read_export(spark, folder, "mp_routes")))
+    return stars_by_grade_of(route_area_sums(read_export(spark, folder, "mp_routes"), "rating"))
 
 
 def top_brands_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_brands_of(review_owner_rows(read_export(spark, folder, "trailspace")))
+    return top_brands_of(model_rating_sums(read_export(spark, folder, "trailspace")))
 
 
 def controversial_topics_job(spark: SparkSession, folder: str) -> DataFrame:
-    threads = controversial_threads(*thread_rows(read_export(spark, folder, "review_forum")))
+    threads = controversial_threads(*thread_reply_counts(read_export(spark, folder, "review_forum")))
     return threads.select("topic", "likes", "comment_count", "score")
 
 

@@ -19,11 +19,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cragline.functions.numeric import exact_sum
 from cragline.operators.first import first_by
 from cragline.operators.ids import assign_ids
 from cragline.sources.exports import read_export
 
 
+def with_ids(rows: DataFrame, links: DataFrame, id_col: str, order: list[str]) -> DataFrame:
+    """``rows`` joined by src_row to ``links``, which are numbered in ``order``.
+
+    Links hold a few integers a row. Only they pass through the matching and
+    the numbering; the texts in ``rows`` move once, dealt out evenly by
+    src_row, however common a name is.
+    """
+    return rows.join(assign_ids(links, id_col, order), "src_row")
+
+
 def normalize_areas(mp_routes: DataFrame) -> DataFrame:
     """One area per distinct (location, latitude, longitude); null is a value."""
     triples = mp_routes.groupBy("location", "latitude", "longitude").agg(
@@ -44,12 +55,12 @@ def normalize_routes(mp_routes: DataFrame, areas: DataFrame) -> DataFrame:
     appear k times; a null location matches nothing. Values are copied as
     they are: grades stay text, nulls stay null.
     """
-    linked = mp_routes.join(
-        areas.select("area_id", "area_location"),
-        mp_routes["location"] == areas["area_location"],
-        "inner",
+    links = (
+        mp_routes.select("src_row", "location")
+        .join(areas.select("area_id", F.col("area_location").alias("location")), "location")
+        .select("src_row", "area_id")
     )
-    return assign_ids(linked, "route_id", ["src_row", "area_id"]).select(
+    return with_ids(mp_routes, links, "route_id", ["src_row", "area_id"]).select(
         "route_id",
         "route_name",
         F.col("area_id").alias("location_id"),
@@ -91,8 +102,10 @@ def normalize_reviews(trailspace: DataFrame, gear: DataFrame) -> DataFrame:
     The brand written on the review plays no part, so a review counts for
     whichever brand owns the model.
     """
-    matched = trailspace.join(gear.select("gear_id", "model"), "model", "inner")
-    return assign_ids(matched, "review_id", ["src_row"]).select(
+    links = (
+        trailspace.select("src_row", "model").join(gear.select("gear_id", "model"), "model").select("src_row", "gear_id")
+    )
+    return with_ids(trailspace, links, "review_id", ["src_row"]).select(
         "review_id", "gear_id", "rating", F.col("review_text").alias("review")
     )
 
@@ -105,7 +118,7 @@ def opener_condition() -> F.Column:
 def normalize_posts(review_forum: DataFrame) -> DataFrame:
     """Thread openers, one post each; repeated titles stay separate posts."""
     openers = review_forum.where(opener_condition())
-    return assign_ids(openers, "post_id", ["src_row"]).select(
+    return with_ids(openers, openers.select("src_row"), "post_id", ["src_row"]).select(
         "post_id",
         "topic",
         F.col("review_text").alias("post"),
@@ -135,8 +148,9 @@ def normalize_comments(review_forum: DataFrame, posts: DataFrame) -> DataFrame:
     Replies whose topic has no post are dropped, and so are page openers
     beyond page one (post_num 0), which are neither posts nor comments.
     """
-    attached = reply_rows(review_forum).join(first_post_per_topic(posts), "topic", "inner")
-    return assign_ids(attached, "comment_id", ["src_row"]).select(
+    replies = reply_rows(review_forum)
+    links = replies.select("src_row", "topic").join(first_post_per_topic(posts), "topic").select("src_row", "post_id")
+    return with_ids(replies, links, "comment_id", ["src_row"]).select(
         "comment_id",
         "post_id",
         F.col("review_text").alias("comment_text"),
@@ -146,42 +160,51 @@ def normalize_comments(review_forum: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-# Id-free forms of the joined tables. Questions about routes, brands and
-# threads only need to know which rows belong together, not the dense ids,
-# so these skip the id numbering (a full shuffle and sort per table).
+# Summaries of the joined tables. Questions about routes, brands and threads
+# need sums and counts, not the dense ids, so these skip the id numbering and
+# reduce the export to one row per name and group before any join: a name that
+# holds a large share of the rows sends one small row per group and partition.
 
 
-def route_area_rows(mp_routes: DataFrame) -> DataFrame:
-    """The rows of routes joined to their areas, without ids: each export
-    row once per area carrying its exact location name, with that area's
-    coordinates (``area_location``, ``latitude``, ``longitude``)."""
-    areas = mp_routes.select(
-        F.col("location").alias("area_location"), "latitude", "longitude"
-    ).distinct()
-    rows = mp_routes.select("src_row", "location", "stars", "route_type", "rating", "pitches", "length", "votes")
-    return rows.join(areas, rows["location"] == areas["area_location"]).drop("location")
+def star_sums(routes: DataFrame, *keys: str) -> DataFrame:
+    """Exact sum (``star_sum``) and number (``star_count``) of the non-null
+    stars of each group of ``keys``."""
+    return routes.groupBy(*keys).agg(exact_sum(F.col("stars")).alias("star_sum"), F.count("stars").alias("star_count"))
 
 
-def review_owner_rows(trailspace: DataFrame) -> DataFrame:
-    """Reviews with the brand that owns their model, without ids: the owner
-    is the brand of the first row listing the model (among rows with a
-    brand); a review counts when its model is not null and has an owner."""
-    owners = first_by(
-        trailspace.where(F.col("brand").isNotNull()).select("src_row", "model", "brand"), ["model"], "src_row", ["brand"]
-    ).select("model", F.col("brand").alias("brand_name"))
-    return trailspace.select("src_row", "model", "rating", "review_text").join(owners, "model")
+def route_area_sums(mp_routes: DataFrame, *keys: str) -> DataFrame:
+    """Star sums of the routes joined to their areas: one row per area
+    (``area_location``, ``latitude``, ``longitude``) and group of ``keys``.
+    A location with several coordinate pairs counts once for each."""
+    areas = mp_routes.select("location", "latitude", "longitude").distinct()
+    return star_sums(mp_routes, "location", *keys).join(areas, "location").withColumnRenamed("location", "area_location")
 
 
-def thread_rows(review_forum: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(openers, replies attached to them), without ids: an opener is
-    identified by its src_row, and a reply attaches to the first opener of
-    its exact title, as comments do."""
-    openers = review_forum.where(opener_condition()).select(
-        F.col("src_row").alias("opener_row"), "topic", "likes"
+def model_rating_sums(trailspace: DataFrame) -> DataFrame:
+    """Rating sums of each model with the brand that owns it (``brand_name``):
+    that of the first row listing the model among rows with a brand. Null
+    models and models without an owner are left out."""
+    listed = (
+        trailspace.where(F.col("model").isNotNull())
+        .groupBy("model", "brand")
+        .agg(exact_sum(F.col("rating")).alias("_sum"), F.count("rating").alias("_rated"), F.min("src_row").alias("_first"))
+    )
+    # min_by passes over null orderings, here those of rows without a brand.
+    owner = F.min_by("brand", F.when(F.col("brand").isNotNull(), F.col("_first")))
+    per_model = listed.groupBy("model").agg(
+        F.sum("_sum").alias("rating_sum"), F.sum("_rated").alias("rating_count"), owner.alias("brand_name")
     )
+    return per_model.where(F.col("brand_name").isNotNull())
+
+
+def thread_reply_counts(review_forum: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(openers, number of replies attached to them): an opener is identified
+    by its src_row, and replies attach to the first opener of their exact
+    title, as comments do."""
+    openers = review_forum.where(opener_condition()).select(F.col("src_row").alias("opener_row"), "topic", "likes")
     firsts = openers.where(F.col("topic").isNotNull()).groupBy("topic").agg(F.min("opener_row").alias("opener_row"))
-    replies = reply_rows(review_forum).select("src_row", "topic").join(firsts, "topic")
-    return openers, replies
+    counts = reply_rows(review_forum).groupBy("topic").agg(F.count(F.lit(1)).alias("comment_count"))
+    return openers, counts.join(firsts, "topic").select("opener_row", "comment_count")
 
 
 def _as_is(df: DataFrame) -> DataFrame:

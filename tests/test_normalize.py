@@ -79,7 +79,7 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
-def test_id_free_forms_answer_like_the_tables(spark, data_dir):
+def test_summaries_answer_like_the_tables(spark, data_dir):
     from cragline.sources.exports import read_export
 
     for mp, ts, rf in [
@@ -87,17 +87,17 @@ def test_id_free_forms_answer_like_the_tables(spark, data_dir):
         tuple(read_export(spark, f"{data_dir}/odd", n) for n in ("mp_routes", "trailspace", "review_forum")),
     ]:
         areas, routes = normalize.route_tables(mp)
-        joined = normalize.route_area_rows(mp)
-        assert rows(analyses.stars_by_region(routes, areas), "*") == rows(analyses.stars_by_region_of(joined), "*")
-        assert rows(analyses.stars_by_hemisphere(routes, areas), "*") == rows(analyses.stars_by_hemisphere_of(joined), "*")
-        assert rows(analyses.stars_by_grade(routes), "*") == rows(analyses.stars_by_grade(joined), "*")
+        sums = normalize.route_area_sums(mp, "rating")
+        assert rows(analyses.stars_by_region(routes, areas), "*") == rows(analyses.stars_by_region_of(sums), "*")
+        assert rows(analyses.stars_by_hemisphere(routes, areas), "*") == rows(analyses.stars_by_hemisphere_of(sums), "*")
+        assert rows(analyses.stars_by_grade(routes), "*") == rows(analyses.stars_by_grade_of(sums), "*")
         brands, gear, reviews = normalize.gear_tables(ts)
         assert rows(analyses.top_brands(brands, gear, reviews), "*") == rows(
-            analyses.top_brands_of(normalize.review_owner_rows(ts)), "*"
+            analyses.top_brands_of(normalize.model_rating_sums(ts)), "*"
         )
         posts, comments = normalize.forum_tables(rf)
         by_ids = rows(analyses.controversial_topics(posts, comments), "*")
-        by_rows = rows(analyses.controversial_threads(*normalize.thread_rows(rf)), "topic", "likes", "comment_count", "score")
+        by_rows = rows(analyses.controversial_threads(*normalize.thread_reply_counts(rf)), "topic", "likes", "comment_count", "score")
         assert by_ids == by_rows
 
 

@@ -7,8 +7,8 @@ fixed-width ranges ("buckets"), counts each bucket, turns the counts into
 running offsets (one small row per bucket), and numbers rows inside each
 bucket with a window partitioned by bucket. The result depends only on the
 values, so a recomputed task after a lost executor yields the same ids.
-The input is shuffled once by bucket; counting and numbering both read that
-shuffle, so an expensive input (a join, say) is evaluated only once.
+Counting and numbering may each evaluate the input, so callers store an
+expensive one (a join, say) first.
 """
 
 from __future__ import annotations
@@ -38,8 +38,7 @@ def assign_ids(
     """
     lead = order[0]
     bucket = F.floor(F.col(lead) / F.lit(bucket_width)).alias("_bucket")
-    # One shuffle by bucket feeds both the per-bucket counts and the
-    # numbering, so the input is evaluated once and the exchange is reused.
+    # Counting and numbering share the shuffle where they read the same columns.
     keyed = df.withColumn("_bucket", bucket).repartition("_bucket")
 
     per_bucket = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -1,6 +1,8 @@
 """Loading jobs: exports in, stored clean tables out.
 
 * ``load_route_export``  writes ``areas`` and ``routes``;
+* ``load_valid_routes``  does so for the rows that pass the route checks and
+  sets the others aside with their reasons;
 * ``load_gear_export``   writes ``brands``, ``gear`` and ``reviews``, and can
   be restarted after a stop (``mode='resume'``) without losing or repeating
   a row;
@@ -31,6 +33,7 @@ from cragline.plans.normalize import (
     opener_condition,
     reply_rows,
 )
+from cragline.plans.route_reports import split_route_export
 from cragline.schemas import EXPORTS
 from cragline.session import scratch_path
 from cragline.sources.csv_files import read_csv, write_csv
@@ -60,6 +63,14 @@ def load_route_export(mp_routes: DataFrame, target: str, mode: str = "errorifexi
     return written_routes(spark, target)
 
 
+def load_valid_routes(mp_routes: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
+    """Load the rows that pass every route check; write the others, once per
+    reason, to the table ``quarantined_routes`` beside the loaded ones."""
+    valid, failed = split_route_export(mp_routes)
+    write_table(failed, target, "quarantined_routes", mode)
+    return load_route_export(valid, target, mode)
+
+
 def written_routes(spark: SparkSession, target: str) -> DataFrame:
     areas = read_table(spark, target, "areas")
     routes = read_table(spark, target, "routes")
@@ -265,6 +276,10 @@ def load_route_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_route_export(read_export(spark, folder, "mp_routes"), scratch_path(spark, "routes"))
 
 
+def load_valid_routes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return load_valid_routes(read_export(spark, folder, "mp_routes"), scratch_path(spark, "valid-routes"))
+
+
 def load_gear_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_gear_export(read_export(spark, folder, "trailspace"), scratch_path(spark, "gear"))
 

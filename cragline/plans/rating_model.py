@@ -77,29 +77,24 @@ def predict_ratings(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def review_rating_predictions(trailspace: DataFrame) -> DataFrame:
-    """Held-out rows with the rating predicted by a model fit on the others."""
+def rate_held_out(trailspace: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """By one fit: held-out rows with the rating predicted by a model of the
+    others, and a report of one row with the mean absolute error of the model
+    and of predicting the mean training rating for every row."""
     train, held = split_reviews(trailspace)
-    return predict_ratings(fit_rating_model(train), held)
-
-
-def rating_model_report(trailspace: DataFrame) -> DataFrame:
-    """Held-out mean absolute error of the model and of predicting the mean
-    training rating for every row (one row)."""
-    train, held = split_reviews(trailspace)
-    model = fit_rating_model(train)
+    predictions = predict_ratings(fit_rating_model(train), held)
     mean_rating = train.select(F.avg("rating")).scalar()
-    scored = predict_ratings(model, held).join(held.select("src_row", "rating"), "src_row")
-    return scored.agg(
+    report = predictions.join(held.select("src_row", "rating"), "src_row").agg(
         F.avg(F.abs(F.col("predicted_rating") - F.col("rating"))).alias("model_mae"),
         F.avg(F.abs(mean_rating - F.col("rating"))).alias("baseline_mae"),
         F.count(F.lit(1)).alias("held_out_rows"),
     )
+    return predictions, report
 
 
 def rating_model_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_model_report(read_export(spark, folder, "trailspace"))
+    return rate_held_out(read_export(spark, folder, "trailspace"))[1]
 
 
 def review_rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    return review_rating_predictions(read_export(spark, folder, "trailspace"))
+    return rate_held_out(read_export(spark, folder, "trailspace"))[0]

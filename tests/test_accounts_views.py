@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from cragline import schemas
-from cragline.plans import accounts, route_reports, views
+from cragline.plans import accounts, loads, route_reports, views
 from cragline.plans.normalize import route_tables
 from cragline.sources.jdbc import append_jdbc, read_jdbc
+from cragline.sources.tables import read_table
 from tests.fixtures import ROUTES, SIGNUPS, USERS, frame
 
 
@@ -89,6 +90,14 @@ def test_quarantine_split(spark, workdir):
     assert stored.count() == 6 and "reason" in stored.columns
 
 
+def test_only_valid_routes_are_loaded(spark, workdir):
+    rows = ROUTES + [(8, "neg", "red wall > utah", -1.0, "sport", "5.9", 1, None, 38.5, -109.5, "y", 3)]
+    loaded = loads.load_valid_routes(frame(spark, "mp_routes", rows), workdir)
+    assert sorted(r.route_name for r in loaded.collect()) == ["arete", "bloc", "corner", "crack", "roof", "roof", "slab", "slab", "spire"]
+    aside = read_table(spark, workdir, "quarantined_routes").select("src_row", "reason").collect()
+    assert sorted(map(tuple, aside)) == [(8, "null_length"), (8, "stars_out_of_range")]
+
+
 def test_run_sql_binds_values(spark):
     from cragline.sources.sql import run_sql
 

@@ -120,9 +120,10 @@ def test_nearby_areas_brute_force(spark, odd):
 
 def test_rating_model_beats_mean(spark, odd):
     ts = read_export(spark, odd, "trailspace")
-    report = rating_model.rating_model_report(ts).first()
+    preds, report = rating_model.rate_held_out(ts)
+    report = report.first()
     assert report.model_mae <= 0.85 * report.baseline_mae
-    preds = rating_model.review_rating_predictions(ts)
+    assert report.held_out_rows == preds.count()
     assert preds.where("predicted_rating < 1 OR predicted_rating > 5").count() == 0
     assert preds.where(F.col("src_row") % 5 != 0).count() == 0
 

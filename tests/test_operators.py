@@ -75,6 +75,16 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_similar_pairs_of_one_large_group(spark):
+    """Many different near copies, whose buckets are cut into blocks."""
+    shared = [f"w{i}" for i in range(60)]
+    sets = [(i, shared[: 60 - i % 3] + [f"own{i}"]) for i in range(250)]
+    df = spark.createDataFrame(sets, "id long, s array<string>")
+    got = [(r[0], r[1]) for r in similar_pairs(df, "id", "s", 0.9, block=40).collect()]
+    # At least 59 of 62 tokens are shared by the least alike two.
+    assert sorted(got) == list(itertools.combinations(range(250), 2))
+
+
 def test_similar_pairs_find_every_close_pair(spark):
     rng = random.Random(11)
     vocab = [f"w{i}" for i in range(400)]

@@ -6,6 +6,10 @@ holds the point fills the slot. As the points spread evenly, so do the
 sources, along the whole mix. Each source's documents lie end to end in
 shuffled order, cut into blocks of equally many words; its slots, in order,
 take its blocks in order and start again after the last one.
+
+In a large corpus a slot may be longer than a small source. Sources whose
+target is below ``FEW`` slots therefore have finer slots of their own, as many
+as meet the target, spread evenly along the mix.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 #: Slots in the schedule: a source's share is met to about a millionth.
 SLOTS = 1 << 20
+FEW = 1 << 10
 _GOLDEN = 0.6180339887498949
 #: The unit interval is cut into cells, so that points meet sources by an equality.
 _CELLS = 4096
@@ -80,42 +85,53 @@ def place_documents(sizes: DataFrame) -> DataFrame:
 def schedule(spark: SparkSession, targets: DataFrame, slots: int = SLOTS, most: int = MOST_PASSES) -> DataFrame:
     """One row per slot: ``slot``, the ``source`` that fills it, the ``block``
     taken and how many ``blocks`` the source has. ``targets`` has one row per
-    source."""
+    source. ``slot`` is a place in the common row of slots, also for sources
+    with slots of their own."""
     whole = W.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
     upto = W.orderBy(F.col("source").asc_nulls_last()).rowsBetween(W.unboundedPreceding, 0)
     total = F.sum("target").over(whole)
     high = F.sum("target").over(upto) / total
     # Blocks are whole words at least, and of one length within a source.
     length = F.greatest(F.lit(1.0), F.sum("source_size").over(whole) / slots)
+    few = F.col("target") < FEW * length
+    length = F.when(few, F.greatest(F.lit(1.0), F.col("target") / FEW)).otherwise(length)
     shares = targets.where("target > 0").select(
         "source",
+        "source_size",
+        "target",
+        few.alias("few"),
         (high - F.col("target") / total).alias("low"),
         high.alias("high"),
         F.greatest(F.lit(1), F.round(F.col("source_size") / length)).cast("long").alias("blocks"),
-        F.least(F.lit(slots), F.ceil(F.sum("source_size").over(whole) / length)).alias("n_slots"),
+        F.least(F.lit(slots), F.sum("source_size").over(whole)).alias("n_slots"),
     )
-    cells = shares.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * _CELLS), F.floor(F.col("high") * _CELLS))))
+    own = shares.where("few").withColumn("n", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")).where("n > 0")
+    own = own.withColumn("rank", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
+    own = own.select(F.floor((F.col("rank") + 0.5) * F.col("n_slots") / F.col("n")).alias("slot"), "source", "blocks", "rank")
+    cells = shares.where("not few").withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * _CELLS), F.floor(F.col("high") * _CELLS))))
     point = F.col("id") * F.lit(_GOLDEN) - F.floor(F.col("id") * F.lit(_GOLDEN))
     points = spark.range(slots).select(F.col("id").alias("slot"), point.alias("point")).withColumn("at", F.floor(F.col("point") * _CELLS))
     filled = points.join(
         cells, (F.col("at") == F.col("cell")) & (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")) & (F.col("slot") < F.col("n_slots"))
     )
     rank = F.row_number().over(W.partitionBy("source").orderBy("slot")) - 1
-    ranked = filled.select("slot", "source", "blocks", rank.alias("rank")).where(F.col("rank") < F.col("blocks") * most)
+    ranked = filled.select("slot", "source", "blocks", rank.cast("long").alias("rank")).unionByName(own).where(F.col("rank") < F.col("blocks") * most)
     return ranked.select("slot", "source", "blocks", (F.col("rank") % F.col("blocks")).alias("block"))
 
 
 def cut_blocks(placed: DataFrame, blocks: DataFrame) -> DataFrame:
     """One row per document and block that it reaches into, with the
-    ``words`` it has there. ``blocks``: source, source_size, blocks."""
+    ``words`` it has there, for the first ``used`` blocks of each source.
+    ``blocks``: source, source_size, blocks, used."""
     joined = placed.where("size > 0").join(
-        blocks.select(F.col("source").alias("s"), "source_size", "blocks"), F.col("source").eqNullSafe(F.col("s"))
+        blocks.select(F.col("source").alias("s"), "source_size", "blocks", "used"), F.col("source").eqNullSafe(F.col("s"))
     )
     # The first word of block b is ceil(b * source_size / blocks).
     block_of = lambda word: F.floor(word * F.col("blocks") / F.col("source_size"))
     first_word = lambda block: F.ceil(block * F.col("source_size") / F.col("blocks"))
     end = F.col("start") + F.col("size")
-    pieces = joined.withColumn("block", F.explode(F.sequence(block_of(F.col("start")), block_of(end - 1))))
+    reached = joined.where(block_of(F.col("start")) < F.col("used"))
+    pieces = reached.withColumn("block", F.explode(F.sequence(block_of(F.col("start")), F.least(block_of(end - 1), F.col("used") - 1))))
     words = F.least(end, first_word(F.col("block") + 1)) - F.greatest(F.col("start"), first_word(F.col("block")))
     return pieces.select("doc_id", "source", "block", words.cast("long").alias("words")).where("words > 0")
 
@@ -137,7 +153,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     targets = spark.read.parquet(f"{path}/targets")
     schedule(spark, targets, slots).groupBy("source", "blocks", "block").agg(F.count("*").alias("takes")).write.parquet(f"{path}/takes")
     takes = spark.read.parquet(f"{path}/takes")
-    blocks = takes.select("source", "blocks").distinct().join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    blocks = takes.groupBy("source", "blocks").agg(F.count("*").alias("used")).join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     pieces = cut_blocks(place_documents(sizes), blocks)
     of_block = takes.select(F.col("source").alias("s"), F.col("block").alias("b"), "takes")
     taken = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cragline.llm.bpe import default_vocabulary, token_digests
+from cragline.llm.bpe import default_vocabulary, encode_texts
 from cragline.llm.exact_dedup import drop_repeats
 from cragline.llm.mixing import apply_mix
 from cragline.llm.near_duplicates import drop_near_duplicates
@@ -38,8 +38,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and digests of every document of the mix."""
-    return token_digests(docs, default_vocabulary())
+    """The token ids of every document of the mix, with their number and digests."""
+    return encode_texts(docs, default_vocabulary())
 
 
 STAGES = [

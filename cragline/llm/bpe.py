@@ -199,22 +199,23 @@ def _each_text(docs: DataFrame, vocabulary: str, text: str, keep: tuple[str, ...
 
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key`` and ``ids``, the token ids of each whole text; null counts as
-    empty and has none."""
-    return _each_text(docs, vocabulary, text, (key,), "ids array<bigint>", lambda bpe, x: [np.frombuffer(bpe.encode(x), "<u4").astype("i8")])
+    empty and has none. Beside them ``n_tokens``, ``ids_sha256`` (of the ids as
+    little-endian 32-bit integers) and ``decoded_sha256`` (of the text decoded
+    from them)."""
 
-
-def token_digests(docs: DataFrame, vocabulary: str, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Per text ``n_tokens``, ``ids_sha256`` (of the ids as little-endian
-    32-bit integers) and ``decoded_sha256`` (of the text decoded from them),
-    to compare encodings without moving them."""
-
-    def digests(bpe: PrefixBpe, x: str):
+    def columns(bpe: PrefixBpe, x: str):
         ids = bpe.encode(x)
+        yield np.frombuffer(ids, "<u4").astype("i8")
         yield len(ids) // 4
         yield hashlib.sha256(ids).hexdigest()
         yield hashlib.sha256(bpe.decode(ids).encode()).hexdigest()
 
-    return _each_text(docs, vocabulary, text, (key,), "n_tokens bigint, ids_sha256 string, decoded_sha256 string", digests)
+    return _each_text(docs, vocabulary, text, (key,), "ids array<bigint>, n_tokens bigint, ids_sha256 string, decoded_sha256 string", columns)
+
+
+def token_digests(docs: DataFrame, vocabulary: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``encode_texts`` without the ids, to compare encodings without moving them."""
+    return encode_texts(docs, vocabulary, text, key).drop("ids")
 
 
 def default_vocabulary() -> str:

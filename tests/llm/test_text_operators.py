@@ -130,6 +130,16 @@ def test_bpe_equals_the_library(odd, odd_rows):
     assert bpe.token_digests(odd, path).count() == len(odd_rows)
 
 
+def test_the_last_stage_gives_token_ids(spark, odd):
+    import corpus_pipeline
+
+    rows = corpus_pipeline.tokens(spark, odd, "").collect()
+    encoder = bpe.load_bpe(bpe.default_vocabulary())
+    texts = {r.doc_id: r.text for r in odd.collect()}
+    assert len(rows) == 12 and all(r.ids == np.frombuffer(encoder.encode(texts[r.doc_id] or ""), "<u4").tolist() for r in rows)
+    assert all(r.n_tokens == len(r.ids) for r in rows)
+
+
 def test_near_copies_share_a_class(spark):
     r = random.Random(4)
     rows, group = [], {}

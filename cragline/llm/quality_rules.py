@@ -68,7 +68,7 @@ def measure_texts(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     sorted within the text, so a long text costs n log n.
     """
     trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(WHITE_SPACE))
-    words = docs.select(*keep, trimmed.alias("_text")).select(
+    words = docs.select(*keep, trimmed.alias("_text"), F.coalesce(F.col(text), F.lit("")).alias("_whole")).select(
         "*", F.when(F.col("_text") != "", F.split("_text", r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>")).alias("_words")
     )
     word = F.col("_words")
@@ -77,7 +77,8 @@ def measure_texts(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     hashed = words.select(
         "*",
         F.when(F.size(word) >= WINDOW, F.transform(starts, window)).otherwise(F.array().cast("array<bigint>")).alias("_windows"),
-        F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"),
+        # Lines are equal with their white space, also at the ends of the text.
+        F.filter(F.split("_whole", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"),
     )
     windows = F.col("_windows")
     # Only a text with a repeated window has its windows sorted.

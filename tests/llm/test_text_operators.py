@@ -58,6 +58,12 @@ def test_quality_measures(odd, odd_rows):
     assert sorted(got) == sorted(want)
 
 
+def test_lines_keep_their_white_space_at_the_ends_of_a_text(spark):
+    docs = spark.createDataFrame([(1, "a b\r\nx\r\na b\r\n"), (2, " a\na"), (3, "x\na\na ")], "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_lines, r.n_dup_lines) for r in quality_rules.judge_texts(docs).collect()}
+    assert got == {1: (3, 1), 2: (2, 0), 3: (3, 0)}
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     prose = "The river is wide and the stones of the bank are green in the light of the day, as it was in the old tales."
     rows = [(1, prose), (2, " ".join(w.upper() + "!!" for w in prose.split())), (3, "spam " * 40), (4, "short text"), (5, prose.replace(" ", " ### "))]

@@ -11,21 +11,22 @@ Improved consistent weighted sampling draws ``SAMPLES`` samples per text;
 two texts agree in one with the probability of their weighted Jaccard
 similarity. Samples are joined to bands, and texts that share a band meet.
 In each band bucket every text is compared with the bucket's most connected
-text, so hot groups cost one comparison per member. Texts of buckets that
-still hold several classes meet once more, in the much smaller buckets of
-those that share two bands, and are compared with one taken at random from
-each. Every comparison takes the exact weighted Jaccard similarity of the
-whole texts.
+text, so hot groups cost one comparison per member. Where a bucket still holds
+several classes, more of its texts take their turn as centres, ``MORE_CENTRES``
+times as many each time, and are compared with those of other classes. It ends
+when any two texts of a bucket are linked, directly or through others, or were
+compared. Pairs that can't be similar by the weights of their shingles summed
+in ``BINS`` parts are ruled out first; every other comparison takes the exact
+weighted Jaccard similarity of the whole texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cragline.llm.text import mix, rows_of, slices, span_hashes, text_bytes, word_spans
@@ -40,6 +41,8 @@ SAMPLES = BANDS * BAND_SAMPLES
 #: about (shingles per text) / TABLE of all texts.
 TABLE = 1 << 18
 FULL_IDF = 2.0
+MORE_CENTRES = 32
+BINS = 64
 _BLOCK = 1 << 15
 
 _random = np.random.default_rng(11)
@@ -161,21 +164,25 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _signatures(rows: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``rows(doc_id, text_hash, text)`` with ``content`` and ``bands`` for the text."""
+    """``rows(doc_id, text_hash, text)`` with ``content``, ``weight``, ``bins``
+    (the weight in parts, by shingle) and ``bands`` for the text."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 2):
                 shingles = Shingles(part.column(2), idf)
                 bands = shingles.bands()
-                total = np.bincount(shingles.row, shingles.weight, part.num_rows)
+                bins = np.bincount(shingles.row * BINS + (shingles.value % np.uint64(BINS)).astype(np.int64), shingles.weight, part.num_rows * BINS)
+                total = bins.reshape(-1, BINS).sum(axis=1)
+                parts = pa.ListArray.from_arrays(np.arange(0, bins.size + 1, BINS, dtype=np.int32), pa.array(bins.astype(np.float32)))
                 lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:2], shingles.contents(), pa.array(total), lists], names=["doc_id", "text_hash", "content", "weight", "bands"]
+                    [*part.columns[:2], shingles.contents(), pa.array(total), parts, lists],
+                    names=["doc_id", "text_hash", "content", "weight", "bins", "bands"],
                 )
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, text_hash bigint, content binary, weight double, bands array<bigint>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, text_hash bigint, content binary, weight double, bins array<float>, bands array<bigint>")
 
 
 def similarities(a: pa.Array, b: pa.Array, idf: np.ndarray) -> np.ndarray:
@@ -219,37 +226,38 @@ def _meeting(contents: DataFrame, path: str) -> DataFrame:
     return _stored(placed.join(sizes, "bucket"), path)
 
 
-def _most_met(shared: DataFrame) -> DataFrame:
-    """``shared`` with ``rank``: how many others a content meets over all its
-    buckets. The origin of many copies meets most."""
-    return shared.join(shared.groupBy("content").agg(F.sum("size").alias("rank")), "content")
+def _first_centres(shared: DataFrame) -> DataFrame:
+    """``bucket`` and ``centre``, the content that meets most others over all
+    its buckets. The origin of many copies meets most."""
+    ranks = shared.groupBy("content").agg(F.sum("size").alias("rank"))
+    return shared.join(ranks, "content").groupBy("bucket").agg(F.max(F.struct("rank", "content"))["content"].alias("centre"))
 
 
-def _with_centres(shared: DataFrame) -> DataFrame:
-    """Each content of a bucket with the bucket's content of highest ``rank``."""
-    centres = shared.groupBy("bucket").agg(F.max(F.struct("rank", "content"))["content"].alias("dst"))
-    pairs = shared.join(centres, "bucket").where(F.col("content") != F.col("dst"))
-    return pairs.select(F.col("content").alias("src"), "dst").distinct()
+def _pairs(met: DataFrame) -> DataFrame:
+    """Each two of ``met(content, centre)`` once, whichever was the centre."""
+    return met.select(F.greatest("content", "centre").alias("src"), F.least("content", "centre").alias("dst")).distinct()
 
 
-def _unresolved(shared: DataFrame, stars: DataFrame) -> DataFrame:
-    """The contents, with their class, of the buckets that hold several classes."""
+def _unresolved(waiting: DataFrame, stars: DataFrame) -> DataFrame:
+    """``waiting``, with the present ``class`` of each content, of the buckets
+    where it holds several classes."""
     labels = stars.select(F.col("id").alias("content"), "component")
-    labelled = shared.join(labels, "content", "left").select("bucket", "content", F.coalesce("component", "content").alias("class"))
-    classes = labelled.groupBy("bucket", "class").agg(F.count("*").alias("members")).groupBy("bucket").agg(F.count("*").alias("classes"))
-    return labelled.join(classes.where("classes > 1"), "bucket").select("content", "class").distinct()
+    labelled = waiting.drop("class").join(labels, "content", "left").withColumn("class", F.xxhash64(F.coalesce("component", "content"))).drop("component")
+    several = labelled.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return labelled.join(several.select("bucket"), "bucket")
 
 
-def _two_bands() -> Column:
-    """A key for every two bands together."""
-    band = lambda i: F.get("bands", F.lit(i))
-    return F.array(*[F.xxhash64(F.lit(BANDS * i + k), band(i), band(k)) for i, k in combinations(range(BANDS), 2)])
-
-
-def _across_classes(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs whose two contents are in different classes so far."""
-    of = lambda side: members.select(F.col("content").alias(side), F.col("class").alias(f"{side}_class"))
-    return pairs.join(of("src"), "src").join(of("dst"), "dst").where(F.col("src_class") != F.col("dst_class")).select("src", "dst")
+def _across_classes(waiting: DataFrame, turns: int, least: float) -> DataFrame:
+    """The pairs of a content whose ``turn`` is below ``turns`` and one of
+    another class in its bucket whose turn comes later, without those that
+    can't be similar: two texts share no more weight than they do bin by bin."""
+    centres = waiting.where(F.col("turn") < turns).select("bucket", *[F.col(c).alias(f"centre_{c}") for c in ("content", "turn", "class", "weight", "bins")])
+    later = F.struct("turn", "content") > F.struct("centre_turn", "centre_content")
+    shared = F.aggregate(F.zip_with("bins", "centre_bins", lambda a, b: F.least(a, b)), F.lit(0.0), lambda total, part: total + part)
+    # A little more, as bins are rounded.
+    alike = shared * (1 + least) * (1 + 1e-6) >= (F.col("weight") + F.col("centre_weight")) * least
+    met = waiting.join(centres, "bucket").where((F.col("class") != F.col("centre_class")) & later & alike)
+    return _pairs(met.select("content", F.col("centre_content").alias("centre")))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -272,7 +280,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     same_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("")) == F.col("first")
     contents = signed.join(first, "content").where(same_id).dropDuplicates(["content"])
     shared = _meeting(contents, f"{path}/shared")
-    pairs = _stored(_with_centres(_most_met(shared)), f"{path}/pairs")
+    centres = _stored(_first_centres(shared), f"{path}/centres")
+    met = shared.join(centres, "bucket")
+    pairs = _stored(_pairs(met.where("content != centre")), f"{path}/pairs/0")
 
     involved = shared.select("content").distinct()
     standing = contents.join(involved, "content").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("h"), "content")
@@ -281,13 +291,18 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     links = _stored(_confirmed(pairs, texts, idf, least), f"{path}/links")
     stars = component_stars(links)
-    members = _stored(_unresolved(shared, stars), f"{path}/unresolved")
-    closer = contents.join(members, "content").withColumn("bands", _two_bands())
-    closer = _meeting(closer, f"{path}/shared-twice").withColumn("rank", F.xxhash64("bucket", "content"))
-    again = _across_classes(_with_centres(closer), members)
-    more = _stored(_confirmed(again.join(pairs, ["src", "dst"], "left_anti"), texts, idf, least), f"{path}/more")
-    if not more.isEmpty():
-        stars = component_stars(links.unionByName(more))
+    # About as many contents of a bucket have a turn below n as n says.
+    turn = F.pmod(F.xxhash64("bucket", "content"), F.lit(1 << 40)) / float(1 << 40) * F.col("size")
+    waiting = _unresolved(met.where("content != centre").select("bucket", "content", turn.alias("turn")), stars)
+    waiting, turns = _stored(waiting.join(contents.select("content", "weight", "bins"), "content"), f"{path}/waiting/1"), 1
+    while not waiting.isEmpty():
+        turns *= MORE_CENTRES
+        new = _stored(_across_classes(waiting, turns, least).join(pairs, ["src", "dst"], "left_anti"), f"{path}/pairs/{turns}")
+        more = _stored(_confirmed(new, texts, idf, least), f"{path}/links-{turns}")
+        pairs = pairs.unionByName(new)
+        if not more.isEmpty():
+            stars = component_stars(stars.select(F.col("id").alias("src"), F.col("component").alias("dst")).unionByName(more))
+        waiting = _stored(_unresolved(waiting.where(F.col("turn") >= turns), stars), f"{path}/waiting/{turns}")
 
     labelled = signed.select("doc_id", "text_hash", "content").join(stars.withColumnRenamed("id", "content"), "content", "left")
     labelled = labelled.select("doc_id", "text_hash", F.coalesce("component", "content").alias("class"))

@@ -163,6 +163,40 @@ def test_near_copies_share_a_class(spark):
     assert near_duplicates.drop_near_duplicates(docs).count() == 40
 
 
+def test_pairs_within_a_crowd_of_similar_texts_are_linked(spark):
+    """Made up for the test: 100 pairs at 0.81 whose texts all derive from one
+    template, and so meet many others that are less similar."""
+    r, template, texts = random.Random(8), text_of(77, 200).split(), []
+    for _ in range(100):
+        places = r.sample(range(5, 195, 10), 5)
+        base = list(template)
+        base[places[0]] = f"new{r.random()}"
+        for changed in (places[1:3], places[3:]):
+            copy = list(base)
+            for at in changed:
+                copy[at] = f"new{r.random()}"
+            texts.append(" ".join(copy))
+    idf = np.full(near_duplicates.TABLE, near_duplicates.FULL_IDF)
+    parent = list(range(len(texts)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    sets = [{tuple(w[i : i + 5]) for i in range(196)} for w in map(str.split, texts)]
+    for i in range(len(texts)):
+        for k in range(i):
+            both = len(sets[i] & sets[k])
+            if both >= 0.79 * (392 - both) and near_duplicates.similarities(pa.array([texts[i]]), pa.array([texts[k]]), idf)[0] >= 0.8:
+                a, b = sorted((root(i), root(k)))
+                parent[b] = a
+    # Other texts, so that the template's words are not in a third of all.
+    rows = [*enumerate(texts), *((1000 + i, f"other {i}") for i in range(500))]
+    classes = {x.doc_id: x.class_id for x in near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [classes[i] for i in range(len(texts))] == [root(i) for i in range(len(texts))]
+
+
 def test_weighted_similarity_is_exact():
     a, b = text_of(5, 300), text_of(5, 280) + " other words stand here"
     idf = np.full(near_duplicates.TABLE, near_duplicates.FULL_IDF)

@@ -45,7 +45,8 @@ SPANS = 1 << 14
 WIDTH = 16
 #: The parts of the words that are spelt and copied rather than remembered.
 SPELT, COPIED = 0.15, 0.3
-#: Windows that the attention is trained on, and texts they come from.
+#: Windows that the attention starts from, and texts they come from; then it is
+#: trained on those of all texts, BATCH * 4 at a time.
 TRAINING_WINDOWS, TRAINING_TEXTS = 20_000, 600
 STEPS, BATCH = 300, 256
 #: Words at least this frequent, so at most so many, are looked up in memory.
@@ -138,16 +139,22 @@ def _word_chances(windows: np.ndarray, model: Model, starts_word: np.ndarray) ->
     return np.add.reduceat(token_chances(windows, model), np.flatnonzero(starts_word[tokens])) if len(tokens) else np.zeros(0)
 
 
-def train_attention(windows: np.ndarray, values: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Model:
-    """Query and key vectors and distance biases by Adam on the likelihood of
+def start_attention(windows: np.ndarray, values: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """Query and key vectors and distance biases, trained on random batches of
     the windows, with the given values."""
     random = np.random.default_rng(1)
     query, key = (random.normal(0, 0.1, (KINDS, WIDTH)).astype(np.float32) for _ in range(2))
-    bias = -2 * np.arange(REACH, dtype=np.float32)
-    parts = [query, key, bias]
+    batches = (windows[random.integers(0, len(windows), BATCH)] for _ in range(STEPS if len(windows) else 0))
+    return train_attention(batches, values, [query, key, -2 * np.arange(REACH, dtype=np.float32)], 0.03)
+
+
+def train_attention(batches: Iterable[np.ndarray], values: tuple[np.ndarray, np.ndarray, np.ndarray], start: list[np.ndarray], rate: float) -> list[np.ndarray]:
+    """Better vectors and biases than those at the ``start``, by Adam on the
+    likelihood of each batch of windows."""
+    query, key, bias = parts = [p.copy() for p in start]
     first, second = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    for step in range(1, STEPS + 1 if len(windows) else 1):
-        batch = windows[random.integers(0, len(windows), BATCH)].astype(np.int64)
+    for step, batch in enumerate(batches, 1):
+        batch = batch.astype(np.int64)
         attention, chance, there = _attend(batch, Model(*values, query @ key.T, bias))
         joint = attention * chance
         pull = np.where(there, joint / joint.sum(axis=0) - attention, 0) / there.sum()
@@ -158,8 +165,39 @@ def train_attention(windows: np.ndarray, values: tuple[np.ndarray, np.ndarray, n
         for p, g, m, v in zip(parts, slopes, first, second, strict=True):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
-            p += 0.03 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    return Model(*values, query @ key.T, bias)
+            p += rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+    return parts
+
+
+def _train_on_all(texts: DataFrame, path: str, values: tuple[np.ndarray, np.ndarray, np.ndarray], start: list[np.ndarray]) -> list[np.ndarray]:
+    """Train on the windows of all rows of the one text column: every task
+    goes on from the ``start`` with its rows, and the results are averaged by
+    their numbers of windows."""
+    shared = texts.sparkSession.sparkContext.broadcast((values, start))
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, start = shared.value
+        random, seen = np.random.default_rng(2), 0
+
+        def cut() -> Iterator[np.ndarray]:
+            nonlocal seen
+            for batch in batches:
+                for part in slices(batch, 0):
+                    windows = random.permutation(windows_of(part.column(0), path)[0])
+                    seen += len(windows)
+                    yield from (windows[at : at + 4 * BATCH] for at in range(0, len(windows), 4 * BATCH))
+
+        flat = np.concatenate([p.reshape(-1) for p in train_attention(cut(), values, start, 0.01)]).astype(float)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(flat))), pa.array(np.append(1.0, flat) * seen)], names=["place", "total"])
+
+    # As many rows as there are parameters.
+    totals = dict(texts.mapInArrow(train, "place bigint, total double").groupBy("place").agg(F.sum("total")).collect())
+    shared.unpersist()
+    if not totals.get(-1):
+        return start
+    mean = np.array([totals[i] for i in range(len(totals) - 1)]) / totals[-1]
+    ends = np.cumsum([p.size for p in start])[:-1]
+    return [m.reshape(p.shape).astype(np.float32) for m, p in zip(np.split(mean, ends), start, strict=True)]
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -270,7 +308,9 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
     some = training.select(F.col(key).alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_TEXTS)
     sample = training.join(F.broadcast(some), F.col(key) == F.col("_id")).select(text).mapInArrow(cut, "window binary")
     sample = sample.orderBy(F.xxhash64("window"), "window").limit(TRAINING_WINDOWS).collect()
-    model = train_attention(np.frombuffer(b"".join(bytes(w) for (w,) in sample), np.int16).reshape(-1, WINDOW), values)
+    start = start_attention(np.frombuffer(b"".join(bytes(w) for (w,) in sample), np.int16).reshape(-1, WINDOW), values)
+    query, keys, bias = _train_on_all(training.select(text), path, values, start)
+    model = Model(*values, query @ keys.T, bias)
 
     scale = np.log10(vocabulary.tokens + 0.5 * (vocabulary.distinct + 1))
     shared = spark.sparkContext.broadcast((model, vocabulary))

@@ -163,6 +163,20 @@ def test_near_copies_share_a_class(spark):
     assert near_duplicates.drop_near_duplicates(docs).count() == 40
 
 
+def test_attention_learns_from_every_text(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([(i, text_of(i, 60)) for i in range(40)], "doc_id bigint, text string").repartition(4)
+    trained = []
+    train = language_model._train_on_all
+    monkeypatch.setattr(language_model, "_train_on_all", lambda *given: trained.append((given[3], train(*given))) or trained[-1][1])
+    monkeypatch.setattr(language_model, "TRAINING_TEXTS", 1)
+    assert language_model.score_texts(docs, docs, path).count() == 40
+    (start, end), values = trained[0], language_model._values(language_model._count_corpus(docs.select("text"), path))
+    windows = language_model.windows_of(pa.array([text_of(i, 60) for i in range(40)]), path)[0]
+    chance = lambda p: language_model.token_chances(windows, language_model.Model(*values, p[0] @ p[1].T, p[2])).mean()
+    assert chance(end) > chance(start)
+
+
 def test_pairs_within_a_crowd_of_similar_texts_are_linked(spark):
     """Made up for the test: 100 pairs at 0.81 whose texts all derive from one
     template, and so meet many others that are less similar."""

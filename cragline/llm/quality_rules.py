@@ -4,6 +4,9 @@ The measures are column expressions (no user functions), and the table
 compiles into one projection: a text passes when every measure lies within
 its rule's bounds. Words are runs of anything but ASCII white space; a text
 that is null counts as one without words.
+
+The stop-word rule knows English, German, French and Spanish. Texts in other
+languages mostly fail it from 15 words on; give ``rules`` without it for them.
 """
 
 from __future__ import annotations

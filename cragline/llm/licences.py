@@ -104,11 +104,36 @@ def label_of(identifier: str) -> str:
     return re.sub(r"-\d[\d.]*$", "", name) if name.startswith("cc-") else re.sub(r"\.0$", "", name)
 
 
+def leading_expression(line: str) -> str:
+    """The longest licence expression that the line starts with. Operators are
+    in capitals here, as "and" and "or" may go on with prose."""
+    end, depth, after_value = 0, 0, False
+    for found in _TOKEN.finditer(line):
+        token = found[0]
+        if token in ("AND", "OR", "WITH", ")"):
+            if not after_value or token == ")" and not depth:
+                break
+            depth -= token == ")"
+            after_value = token == ")"
+        elif after_value:
+            break
+        else:
+            depth += token == "("
+            after_value = token != "("
+        if after_value and not depth:
+            end = found.end()
+        if token[-1] in ".,;:":
+            break
+    return line[:end].rstrip(".,;:")
+
+
 def tagged_labels(text: str) -> set[str]:
     """The labels of all licences in the expressions behind identifier tags;
     an exception (``with``) adds none of its own."""
     both = {"and": set.union, "or": set.union, "with": lambda licence, exception: licence}
-    found = (evaluate(m[1], lambda x: {label_of(x)}, both) for m in _TAGGED.finditer(text))
+    labels = lambda expression: evaluate(expression, lambda x: {label_of(x)}, both)
+    lines = (m[1].rstrip(" \t.,;:") for m in _TAGGED.finditer(text))
+    found = (labels(line) or labels(leading_expression(line)) for line in lines)
     return set().union(*(x for x in found if x))
 
 

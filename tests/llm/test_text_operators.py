@@ -235,6 +235,14 @@ def test_licence_expressions():
     assert licences.scan("") == (0, 0, None, None, "", "", 0.0)
 
 
+def test_licence_tags_followed_by_other_text():
+    tagged = lambda rest: licences.tagged_labels(f"SPDX-License-Identifier: {rest}")
+    assert licences.tagged_labels("<!-- SPDX-License-Identifier: MIT -->") == {"mit"}
+    assert tagged("(MIT OR Apache-2.0) applies to this file") == {"mit", "apache-2"}
+    assert tagged("MIT, see the notice") == tagged("MIT and so on for all files") == {"mit"}
+    assert tagged("mit or apache-2.0") == {"mit", "apache-2"} and tagged("") == tagged("(MIT") == set()
+
+
 def test_archive_round_trip(spark, workdir):
     pages = spark.createDataFrame([(1, "u1", "é" * 50_000), (2, "u2", "é" * 50_000), (3, None, None), (4, "u4", ""), (5, "u5", "a\r\n\r\nb")], "page_id bigint, url string, html string")
     warc.write_archive(pages, workdir + "/w")

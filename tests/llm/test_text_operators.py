@@ -116,8 +116,8 @@ def test_mix_meets_targets(spark):
 
 def test_tiny_sources_reach_their_targets_beside_a_huge_one(spark):
     docs = [(i, text_of(i, 1000), "en", "huge", 0) for i in range(200)] + [(1000 + i, text_of(i, 10), "en", "tiny", 0) for i in range(5)]
-    # Few slots stand for a large corpus: one has 49 words.
-    rows = mixing.mix_sources(spark.createDataFrame(docs, SCHEMA), slots=1 << 12).collect()
+    # Few slots stand for a large corpus: one has 195 words.
+    rows = mixing.mix_sources(spark.createDataFrame(docs, SCHEMA), slots=1 << 10).collect()
     assert [r.taken for r in rows if r.source == "tiny"] == [30] * 5
     assert sum(r.taken for r in rows if r.source == "huge") == pytest.approx(200_050 - 150, rel=0.01)
 

@@ -2,9 +2,9 @@
 
 A byte goes if it lies in a string of ``span`` bytes that also starts anywhere
 else, in another text or the same one. Every such string (a window) has an
-anchor: among its blocks of half that length, the one with the smallest hash.
+anchor: among its blocks of a quarter of that length, the one with the smallest hash.
 Equal windows have equal anchors in the same place, so only texts whose
-anchors agree need a closer look, and one position in fifty is an anchor.
+anchors agree need a closer look, and one position in eighty is an anchor.
 
 The anchors are indexed as a logarithmic family of suffix arrays. Each batch
 of texts gets an array of the suffixes that start at its anchors, ordered by a
@@ -16,9 +16,10 @@ often as the family has doubled.
 
 An anchor stands for a few dozen neighbouring windows, its context. A context
 that occurs again repeats in all its windows. Where an anchor has several
-different contexts, at the ends of a passage, windows are compared one by
-one. All counts are summed before rows meet, so a passage found in a third
-of all texts puts no group of its texts together.
+different contexts, at the ends of a passage, their windows are compared one
+by one, together in one task if the contexts are few. The windows of crowded
+anchors are counted by hash instead, so a passage found in a third of all
+texts puts no group of its texts together.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from cragline.session import scratch_path
 
 SPAN = 200
 BATCHES = 4
+#: Contexts of one anchor that are compared in one task.
+CROWD = 1000
 #: Windows whose anchors are sought together. A place in them fits 20 bits.
 _WINDOWS = 1 << 17
 _PLACE = np.uint64((1 << 20) - 1)
@@ -53,7 +56,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 def anchors_of(data: np.ndarray, offsets: np.ndarray, span: int = SPAN) -> tuple[np.ndarray, ...]:
     """For every anchor of the texts: where its first window starts, how many
     windows it has, and hashes of its block and of its windows together."""
-    block = span // 2
+    block = span // 4
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
     for begin in range(0, len(data) - span + 1, _WINDOWS):
         part = data[begin : begin + _WINDOWS + span - 1]
@@ -125,57 +128,118 @@ def add_batch(levels: list[tuple[int, DataFrame]], keys: DataFrame, path: str) -
     return [*levels, (1, array.select("key"))], again
 
 
-def _window_hashes(places: DataFrame, rows: DataFrame, span: int) -> DataFrame:
-    """``places(doc_id, text_hash, at, windows, n)`` with ``hashes``, one for
-    each of the windows that start there."""
-    of_text = places.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_list(F.struct("at", "windows", "n")).alias("places"))
+def _context_bytes(places: DataFrame, rows: DataFrame, span: int) -> DataFrame:
+    """``places(doc_id, text_hash, at, windows, key, n, crowded)`` with
+    ``bytes``, the part of the text that the windows cover."""
+    wanted = F.collect_list(F.struct("at", "windows", "key", "n", "crowded")).alias("places")
+    of_text = places.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(wanted)
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
 
-    def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def take(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                data, _ = text_bytes(batch.column(2).slice(i, 1))
-                at, windows, n = (batch.column(3).slice(i, 1).flatten().field(c).to_numpy() for c in range(3))
-                order = np.argsort(at)
-                at, windows, n = at[order], windows[order], n[order]
-                ends = np.cumsum(windows)
-                starts = np.arange(ends[-1]) + np.repeat(at - ends + windows, windows)
-                hashes = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), _signed(span_hashes(data, starts, starts + span)))
-                ids = batch.select([0, 1]).take(pa.array(np.full(len(at), i))).columns
-                yield pa.RecordBatch.from_arrays([*ids, pa.array(at), pa.array(n), hashes], names=["doc_id", "text_hash", "at", "n", "hashes"])
+            data, offsets = text_bytes(batch.column(2))
+            row = np.repeat(np.arange(batch.num_rows), batch.column(3).value_lengths().to_numpy())
+            at, windows, key, n, crowded = batch.column(3).flatten().flatten()
+            starts = offsets[row] + at.to_numpy()
+            parts = [data[a:b].tobytes() for a, b in zip(starts.tolist(), (starts + windows.to_numpy() - 1 + span).tolist(), strict=True)]
+            ids = batch.select([0, 1]).take(pa.array(row)).columns
+            yield pa.RecordBatch.from_arrays([*ids, at, key, n, crowded, pa.array(parts, pa.binary())], names=["doc_id", "text_hash", "at", "key", "n", "crowded", "bytes"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     found = rows.join(of_text, same).select("doc_id", "text_hash", "text", "places")
-    return found.mapInArrow(look, f"doc_id {kind}, text_hash bigint, at bigint, n bigint, hashes array<bigint>")
+    return found.mapInArrow(take, f"doc_id {kind}, text_hash bigint, at bigint, key bigint, n bigint, crowded boolean, bytes binary")
+
+
+def _windows_of(parts: pa.RecordBatch | pa.Table, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of the ``bytes``: its row, its place there and a hash."""
+    data, offsets = text_bytes(parts["bytes"])
+    windows = np.diff(offsets) - span + 1
+    row = np.repeat(np.arange(len(windows)), windows)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    starts = offsets[row] + place
+    return row, place, span_hashes(data, starts, starts + span)
+
+
+def _compared(parts: DataFrame, span: int) -> DataFrame:
+    """The repeated windows of contexts that occur once, anchor by anchor."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        row, place, hashes = _windows_of(table, span)
+        order = np.argsort(hashes)
+        equal = hashes[order[1:]] == hashes[order[:-1]]
+        again = np.zeros(len(hashes), bool)
+        again[order[1:][equal]] = again[order[:-1][equal]] = True
+        found = np.flatnonzero(again & (table["n"].to_numpy()[row] == 1))
+        first = np.flatnonzero(np.append(True, (np.diff(found) != 1) | (np.diff(row[found]) != 0))[: len(found)])
+        windows = np.diff(np.append(first, len(found)))
+        start = found[first]
+        taken = table.select(["doc_id", "text_hash", "at"]).take(pa.array(row[start])).combine_chunks()
+        columns = [taken["doc_id"], taken["text_hash"], pa.array(taken["at"].to_numpy() + place[start]), pa.array(windows)]
+        return pa.Table.from_arrays(columns, names=["doc_id", "text_hash", "at", "windows"])
+
+    def by_anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            for part in slices(batch, batch.schema.get_field_index("bytes"), 1 << 20):
+                keys = part["key"].to_numpy()
+                # All rows of the last key wait for those that may follow.
+                cut = int(np.searchsorted(keys, keys[-1]))
+                if waiting and (cut or waiting[-1]["key"][-1].as_py() != keys[0]):
+                    yield from compare(pa.Table.from_batches([*waiting, part.slice(0, cut)])).to_batches()
+                    waiting = []
+                elif cut:
+                    yield from compare(pa.Table.from_batches([part.slice(0, cut)])).to_batches()
+                waiting.append(part.slice(cut))
+        if waiting:
+            yield from compare(pa.Table.from_batches(waiting)).to_batches()
+
+    kind = parts.schema["doc_id"].dataType.simpleString()
+    return parts.repartition("key").sortWithinPartitions("key").mapInArrow(by_anchor, f"doc_id {kind}, text_hash bigint, at bigint, windows bigint")
+
+
+def _counted(parts: DataFrame, path: str, span: int) -> DataFrame:
+    """As ``_compared``, by counts of all window hashes."""
+
+    def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, batch.schema.get_field_index("bytes"), 1 << 20):
+                row, place, hashes = _windows_of(part, span)
+                taken = part.select(["doc_id", "text_hash", "at", "n"]).take(pa.array(row))
+                columns = [*taken.columns[:2], pa.array(taken["at"].to_numpy() + place), taken["n"], _signed(hashes)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "at", "n", "hash"])
+
+    kind = parts.schema["doc_id"].dataType.simpleString()
+    windows = _stored(parts.mapInArrow(look, f"doc_id {kind}, text_hash bigint, at bigint, n bigint, hash bigint"), path)
+    again = windows.groupBy("hash").agg(F.count("*").alias("contexts")).where("contexts > 1").select("hash")
+    return windows.where("n = 1").join(again, "hash").select("doc_id", "text_hash", "at", F.lit(1).cast("bigint").alias("windows"))
 
 
-def repeated_windows(rows: DataFrame, path: str, span: int = SPAN, batches: int = BATCHES) -> DataFrame:
+def repeated_windows(rows: DataFrame, path: str, span: int = SPAN, batches: int = BATCHES, crowd: int = CROWD) -> DataFrame:
     """``rows(doc_id, text_hash, text)`` -> ``doc_id, text_hash, at, windows``:
     the byte ``at`` which so many neighbouring windows start that all occur
-    elsewhere too."""
+    elsewhere too. ``batches`` and ``crowd`` only decide how the work is dealt
+    out, never the result."""
     batch = F.pmod(F.xxhash64("text_hash", "doc_id"), F.lit(batches)).alias("batch")
     anchors = _stored(_anchors(rows, span).select("*", batch), f"{path}/anchors")
     levels, again = [], []
     for number in range(batches):
         levels, keys = add_batch(levels, anchors.where(F.col("batch") == number).select("key"), f"{path}/batch-{number}")
         again.append(keys)
-    again = _stored(reduce(DataFrame.unionByName, again).distinct(), f"{path}/again")
+    again = reduce(DataFrame.unionByName, again).distinct()
+    shared = _stored(anchors.drop("batch").join(again, "key"), f"{path}/shared")
 
-    shared = anchors.drop("batch").join(again, "key")
     place = F.min(F.struct("doc_id", "text_hash", "at", "windows")).alias("place")
     contexts = _stored(shared.groupBy("key", "context").agg(F.count("*").alias("n"), place), f"{path}/contexts")
     whole = shared.join(contexts.where("n > 1").select("key", "context"), ["key", "context"]).select("doc_id", "text_hash", "at", "windows")
 
-    several = contexts.groupBy("key").agg(F.count("*").alias("contexts")).where("contexts > 1").select("key")
-    unclear = contexts.join(several, "key").select("place.*", "n")
-    windows = _stored(_window_hashes(unclear, rows, span), f"{path}/windows")
-    single = windows.select(F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("contexts")).where("contexts > 1").select("hash")
-    each = windows.where("n = 1").select("doc_id", "text_hash", "at", F.posexplode("hashes").alias("i", "hash"))
-    edges = each.join(single, "hash").select("doc_id", "text_hash", (F.col("at") + F.col("i")).alias("at"), F.lit(1).cast("bigint").alias("windows"))
-    return whole.unionByName(edges)
+    several = contexts.groupBy("key").agg(F.count("*").alias("contexts")).where("contexts > 1")
+    unclear = contexts.join(several, "key").select("place.*", "key", "n", (F.col("contexts") > crowd).alias("crowded"))
+    parts = _stored(_context_bytes(unclear, rows, span), f"{path}/parts")
+    edges = _compared(parts.where(~F.col("crowded")), span)
+    return whole.unionByName(edges).unionByName(_counted(parts.where("crowded"), f"{path}/windows", span))
 
 
-def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span: int = SPAN, batches: int = BATCHES) -> DataFrame:
+def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span: int = SPAN, batches: int = BATCHES, crowd: int = CROWD) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``removed`` (an array of
     ``start, length`` in bytes of the UTF-8 text) and ``kept``, the other bytes.
 
@@ -187,7 +251,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span:
     """
     path = scratch_path(docs.sparkSession, "repeated-passages")
     rows = docs.select(F.col(key).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
-    windows = repeated_windows(rows, path, span, batches)
+    windows = repeated_windows(rows, path, span, batches, crowd)
     of_text = windows.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_list(F.struct("at", "windows")).alias("windows"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
 

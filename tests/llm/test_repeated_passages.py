@@ -12,9 +12,9 @@ def plain_cut(texts, span):
     return [sorted({k for i in range(len(t) - span + 1) if count[t[i : i + span]] > 1 for k in range(i, i + span)}) for t in texts]
 
 
-def check(spark, rows, span):
+def check(spark, rows, span, **dealt):
     docs = spark.createDataFrame(rows, "doc_id long, text string, at string, _id int, windows int").repartition(4)
-    got = {(r.doc_id, r.n_bytes, bytes(r.kept), tuple(map(tuple, r.removed))) for r in cut_repeats(docs, span=span).collect()}
+    got = {(r.doc_id, r.n_bytes, bytes(r.kept), tuple(map(tuple, r.removed))) for r in cut_repeats(docs, span=span, **dealt).collect()}
     texts = [(r[1] or "").encode() for r in rows]
     want = set()
     for (doc_id, *_), text, gone in zip(rows, texts, plain_cut(texts, span), strict=True):
@@ -44,7 +44,8 @@ def test_a_passage_in_most_texts(spark):
     r = random.Random(2)
     passage = " ".join(str(r.random()) for _ in range(12))
     rows = [(i, f"{r.random()} {passage} {r.random()}", "x", 1, 2) for i in range(400)]
-    check(spark, rows, 100)
+    check(spark, rows, 100, crowd=50)
+    check(spark, rows, 100, batches=1)
 
 
 def test_unique_texts_and_an_empty_table_stay(spark):

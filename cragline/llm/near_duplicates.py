@@ -44,6 +44,8 @@ FULL_IDF = 2.0
 MORE_CENTRES = 32
 BINS = 64
 _BLOCK = 1 << 15
+#: Bytes of text on either side of the comparisons made together.
+_COMPARED = 1 << 20
 
 _random = np.random.default_rng(11)
 _ODD = _random.integers(1, 1 << 62, SAMPLES + BAND_SAMPLES + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -205,7 +207,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 2):
+            for part in (both for one in slices(batch, 2, _COMPARED) for both in slices(one, 3, _COMPARED)):
                 similar = similarities(part.column(2), part.column(3), idf) >= least - 1e-9
                 yield part.select([0, 1]).filter(pa.array(similar))
 

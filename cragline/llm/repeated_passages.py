@@ -37,8 +37,8 @@ from cragline.session import scratch_path
 
 SPAN = 200
 BATCHES = 4
-#: Contexts of one anchor that are compared in one task.
-CROWD = 1000
+#: Contexts of one anchor that are compared in one task, about 6 MB of text.
+CROWD = 20_000
 #: Windows whose anchors are sought together. A place in them fits 20 bits.
 _WINDOWS = 1 << 17
 _PLACE = np.uint64((1 << 20) - 1)
@@ -225,7 +225,8 @@ def repeated_windows(rows: DataFrame, path: str, span: int = SPAN, batches: int
     for number in range(batches):
         levels, keys = add_batch(levels, anchors.where(F.col("batch") == number).select("key"), f"{path}/batch-{number}")
         again.append(keys)
-    again = reduce(DataFrame.unionByName, again).distinct()
+    # Stored, so that the join below can split a key that many anchors share.
+    again = _stored(reduce(DataFrame.unionByName, again).distinct(), f"{path}/again")
     shared = _stored(anchors.drop("batch").join(again, "key"), f"{path}/shared")
 
     place = F.min(F.struct("doc_id", "text_hash", "at", "windows")).alias("place")

@@ -2,13 +2,15 @@
 
 A global ``row_number()`` over an unpartitioned window pulls every row into
 one task, and ``monotonically_increasing_id`` depends on how the input
-happens to be partitioned. ``assign_ids`` instead cuts the ordering key into
-fixed-width ranges ("buckets"), counts each bucket, turns the counts into
-running offsets (one small row per bucket), and numbers rows inside each
-bucket with a window partitioned by bucket. The result depends only on the
-values, so a recomputed task after a lost executor yields the same ids.
-Counting and numbering may each evaluate the input, so callers store an
-expensive one (a join, say) first.
+happens to be partitioned. ``assign_ids`` instead deals the rows out to ranges
+of the ordering key. Spark finds the bounds by sampling the keys, so ranges
+are even however sparse or clustered the keys are, and there are no more of
+them than partitions. Each range is counted, the counts become running offsets
+(one small row per range), and rows are numbered within their range.
+
+The rows are stored once before their keys are sampled and once by range, so
+an expensive input such as a join is evaluated once, and a lost executor
+changes no id. Callers number narrow rows and join texts afterwards.
 """
 
 from __future__ import annotations
@@ -16,51 +18,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of one bucket of the leading ordering key. Ordinals such as src_row
-# are dense, so one bucket holds at most this many rows per distinct key.
-DEFAULT_BUCKET_WIDTH = 1 << 20
+from cragline.sources.tables import store_scratch
 
 
 def assign_ids(
-    df: DataFrame,
-    id_col: str,
-    order: list[str],
-    start: int | str | Column = 1,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    df: DataFrame, id_col: str, order: list[str], start: int | str | Column = 1, ranges: int | None = None
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows densely from ``start`` in ``order``.
 
-    ``order[0]`` must be an integral column (an ordinal such as ``src_row``);
-    further columns break ties. ``start`` may be an int or the name of a
-    column holding the same value on every row (used to continue after the
-    largest existing id). Rows with equal full ordering keys get distinct but
-    arbitrary consecutive ids, so callers pass a unique ordering.
+    ``start`` may be an int, a column, or the name of a column holding the same
+    value on every row (used to continue after the largest existing id). Rows
+    with equal full ordering keys get distinct but arbitrary consecutive ids,
+    so callers pass a unique ordering. ``ranges`` only decides how the work is
+    dealt out; by default there are as many as shuffle partitions, fewer for
+    small inputs.
     """
-    lead = order[0]
-    bucket = F.floor(F.col(lead) / F.lit(bucket_width)).alias("_bucket")
-    # Counting and numbering share the shuffle where they read the same columns.
-    keyed = df.withColumn("_bucket", bucket).repartition("_bucket")
-
-    per_bucket = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per non-empty bucket: small enough for one ordered window.
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
-    )
-
-    inner = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    if isinstance(start, Column):
-        base = start
-    elif isinstance(start, str):
-        base = F.col(start)
-    else:
-        base = F.lit(start)
-    numbered = (
-        keyed.join(offsets, "_bucket")
-        .withColumn(
-            id_col,
-            (F.col("_offset") + F.row_number().over(inner) - 1 + base).cast("bigint"),
-        )
-        .drop("_bucket", "_offset")
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    rows = store_scratch(df, "unnumbered")
+    dealt = rows.repartitionByRange(ranges, *keys) if ranges else rows.repartitionByRange(*keys)
+    dealt = store_scratch(dealt.withColumn("_range", F.spark_partition_id()), "id-ranges")
+
+    # One row per range: small enough for one ordered window.
+    running = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
     )
-    return numbered
+    inner = Window.partitionBy("_range").orderBy(*keys)
+    base = F.col(start) if isinstance(start, str) else start if isinstance(start, Column) else F.lit(start)
+    number = F.col("_offset") + F.row_number().over(inner) - 1 + base
+    return dealt.join(offsets, "_range").withColumn(id_col, number.cast("bigint")).drop("_range", "_offset")

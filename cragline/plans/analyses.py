@@ -168,6 +168,12 @@ def climbing_questions(mp_routes: DataFrame, trailspace: DataFrame, review_forum
     same sums by grade.
     """
     sums = route_area_sums(mp_routes, "route_type", "rating")
+    return answers_of(sums, model_rating_sums(trailspace), *thread_reply_counts(review_forum))
+
+
+def answers_of(sums: DataFrame, models: DataFrame, openers: DataFrame, replies: DataFrame) -> DataFrame:
+    """As ``climbing_questions`` over star sums per area, style and grade,
+    rating sums per model, thread openers and the number of their replies."""
     compared_sets = {1: style_segments(), 4: region_segments(), 5: hemisphere_segments()}
     segments = [
         (f"{question}:{place}:{name}", test)
@@ -195,14 +201,14 @@ def climbing_questions(mp_routes: DataFrame, trailspace: DataFrame, review_forum
         )
 
     q2 = ranked(
-        top_brands_of(model_rating_sums(trailspace), 75),
+        top_brands_of(models, 75),
         2,
         "brand_name",
         "avg_rating",
         [F.col("avg_rating").desc_nulls_last(), F.col("brand_name").asc_nulls_last()],
     )
     q3 = ranked(
-        controversial_threads(*thread_reply_counts(review_forum), 500),
+        controversial_threads(openers, replies, 500),
         3,
         "topic",
         "score",

@@ -32,6 +32,7 @@ from cragline.plans.normalize import (
     normalize_routes,
     opener_condition,
     reply_rows,
+    with_ids,
 )
 from cragline.plans.route_reports import split_route_export
 from cragline.schemas import EXPORTS
@@ -156,7 +157,8 @@ def load_forum_increment(rows: DataFrame, target: str, batch_id: int) -> None:
     known = read_batches(spark, target, "topics", STORED_TOPICS, before=batch_id)
     held = read_batches(spark, target, "held", STORED_HELD, before=batch_id)
 
-    new_posts = assign_ids(rows.where(opener_condition()), "post_id", ["src_row"], start=next_id).select(
+    openers = rows.where(opener_condition())
+    new_posts = openers.join(assign_ids(openers.select("src_row"), "post_id", ["src_row"], start=next_id), "src_row").select(
         "post_id", "src_row", "topic", F.col("review_text").alias("post"), "join_date", "post_date", "likes"
     )
     append_batch(new_posts, target, "posts", batch_id)
@@ -188,8 +190,8 @@ def forum_store_tables(spark: SparkSession, target: str) -> tuple[DataFrame, Dat
     """Posts and comments as stored, with comment ids dense in read order."""
     target = forum_folder(spark, target)
     posts = read_batches(spark, target, "posts", STORED_POSTS)
-    comments = assign_ids(read_batches(spark, target, "comments", STORED_COMMENTS), "comment_id", ["src_row"])
-    return posts, comments
+    comments = read_batches(spark, target, "comments", STORED_COMMENTS)
+    return posts, with_ids(comments, comments.select("src_row"), "comment_id", ["src_row"])
 
 
 def written_forum_rows(spark: SparkSession, target: str) -> DataFrame:

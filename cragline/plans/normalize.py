@@ -23,6 +23,7 @@ from cragline.functions.numeric import exact_sum
 from cragline.operators.first import first_by
 from cragline.operators.ids import assign_ids
 from cragline.sources.exports import read_export
+from cragline.sources.tables import store_scratch
 
 
 def with_ids(rows: DataFrame, links: DataFrame, id_col: str, order: list[str]) -> DataFrame:
@@ -176,23 +177,38 @@ def route_area_sums(mp_routes: DataFrame, *keys: str) -> DataFrame:
     """Star sums of the routes joined to their areas: one row per area
     (``area_location``, ``latitude``, ``longitude``) and group of ``keys``.
     A location with several coordinate pairs counts once for each."""
-    areas = mp_routes.select("location", "latitude", "longitude").distinct()
-    return star_sums(mp_routes, "location", *keys).join(areas, "location").withColumnRenamed("location", "area_location")
+    return with_areas(star_sums(mp_routes, "location", *keys), area_places(mp_routes))
+
+
+def area_places(mp_routes: DataFrame) -> DataFrame:
+    return mp_routes.select("location", "latitude", "longitude").distinct()
+
+
+def with_areas(sums: DataFrame, places: DataFrame) -> DataFrame:
+    return sums.join(places, "location").withColumnRenamed("location", "area_location")
 
 
 def model_rating_sums(trailspace: DataFrame) -> DataFrame:
     """Rating sums of each model with the brand that owns it (``brand_name``):
     that of the first row listing the model among rows with a brand. Null
     models and models without an owner are left out."""
-    listed = (
+    return owned_models(listed_models(trailspace))
+
+
+def listed_models(trailspace: DataFrame) -> DataFrame:
+    """Rating sums and first row of each model under each brand listing it."""
+    return (
         trailspace.where(F.col("model").isNotNull())
         .groupBy("model", "brand")
-        .agg(exact_sum(F.col("rating")).alias("_sum"), F.count("rating").alias("_rated"), F.min("src_row").alias("_first"))
+        .agg(exact_sum(F.col("rating")).alias("rating_sum"), F.count("rating").alias("rating_count"), F.min("src_row").alias("first_row"))
     )
+
+
+def owned_models(listed: DataFrame) -> DataFrame:
     # min_by passes over null orderings, here those of rows without a brand.
-    owner = F.min_by("brand", F.when(F.col("brand").isNotNull(), F.col("_first")))
+    owner = F.min_by("brand", F.when(F.col("brand").isNotNull(), F.col("first_row")))
     per_model = listed.groupBy("model").agg(
-        F.sum("_sum").alias("rating_sum"), F.sum("_rated").alias("rating_count"), owner.alias("brand_name")
+        F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count"), owner.alias("brand_name")
     )
     return per_model.where(F.col("brand_name").isNotNull())
 
@@ -201,35 +217,51 @@ def thread_reply_counts(review_forum: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(openers, number of replies attached to them): an opener is identified
     by its src_row, and replies attach to the first opener of their exact
     title, as comments do."""
-    openers = review_forum.where(opener_condition()).select(F.col("src_row").alias("opener_row"), "topic", "likes")
+    openers = thread_openers(review_forum)
+    return openers, attached_replies(openers, replies_per_topic(review_forum))
+
+
+def thread_openers(review_forum: DataFrame) -> DataFrame:
+    return review_forum.where(opener_condition()).select(F.col("src_row").alias("opener_row"), "topic", "likes")
+
+
+def replies_per_topic(review_forum: DataFrame) -> DataFrame:
+    return reply_rows(review_forum).groupBy("topic").agg(F.count(F.lit(1)).alias("comment_count"))
+
+
+def attached_replies(openers: DataFrame, replies: DataFrame) -> DataFrame:
+    """The number of replies of each title's first opener."""
     firsts = openers.where(F.col("topic").isNotNull()).groupBy("topic").agg(F.min("opener_row").alias("opener_row"))
-    counts = reply_rows(review_forum).groupBy("topic").agg(F.count(F.lit(1)).alias("comment_count"))
-    return openers, counts.join(firsts, "topic").select("opener_row", "comment_count")
+    return replies.join(firsts, "topic").select("opener_row", "comment_count")
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    return store_scratch(df, "clean")
 
 
-def _as_is(df: DataFrame) -> DataFrame:
-    return df
+# Each chain builds a table from the one before it. Tables that others are
+# built from are stored, so these read rows with ids instead of computing them
+# again.
 
 
-# Each chain builds a table from the one before it. ``keep`` is applied to
-# every table as soon as it is built (for example ``DataFrame.checkpoint``),
-# so later tables read the kept rows instead of recomputing their ids.
+def route_tables(mp_routes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    areas = _stored(normalize_areas(mp_routes))
+    return areas, normalize_routes(mp_routes, areas)
 
 
-def route_tables(mp_routes: DataFrame, keep=_as_is) -> tuple[DataFrame, DataFrame]:
-    areas = keep(normalize_areas(mp_routes))
-    return areas, keep(normalize_routes(mp_routes, areas))
+def product_tables(trailspace: DataFrame) -> tuple[DataFrame, DataFrame]:
+    brands = _stored(normalize_brands(trailspace))
+    return brands, _stored(normalize_gear(trailspace, brands))
 
 
-def gear_tables(trailspace: DataFrame, keep=_as_is) -> tuple[DataFrame, DataFrame, DataFrame]:
-    brands = keep(normalize_brands(trailspace))
-    gear = keep(normalize_gear(trailspace, brands))
-    return brands, gear, keep(normalize_reviews(trailspace, gear))
+def gear_tables(trailspace: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    brands, gear = product_tables(trailspace)
+    return brands, gear, normalize_reviews(trailspace, gear)
 
 
-def forum_tables(review_forum: DataFrame, keep=_as_is) -> tuple[DataFrame, DataFrame]:
-    posts = keep(normalize_posts(review_forum))
-    return posts, keep(normalize_comments(review_forum, posts))
+def forum_tables(review_forum: DataFrame) -> tuple[DataFrame, DataFrame]:
+    posts = _stored(normalize_posts(review_forum))
+    return posts, normalize_comments(review_forum, posts)
 
 
 def normalize_areas_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +277,8 @@ def normalize_brands_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_gear_job(spark: SparkSession, folder: str) -> DataFrame:
-    return gear_tables(read_export(spark, folder, "trailspace"))[1]
+    trailspace = read_export(spark, folder, "trailspace")
+    return normalize_gear(trailspace, _stored(normalize_brands(trailspace)))
 
 
 def normalize_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,4 +290,6 @@ def normalize_posts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_comments_job(spark: SparkSession, folder: str) -> DataFrame:
-    return forum_tables(read_export(spark, folder, "review_forum"))[1]
+    forum = read_export(spark, folder, "review_forum")
+    # Comments need the posts' titles only.
+    return normalize_comments(forum, _stored(normalize_posts(forum).select("post_id", "topic")))

@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cragline.plans.normalize import forum_tables, gear_tables, route_tables
+from cragline.plans.normalize import (
+    forum_tables,
+    gear_tables,
+    normalize_areas,
+    normalize_brands,
+    normalize_posts,
+    product_tables,
+    route_tables,
+)
 from cragline.sources.exports import read_export
 
 
@@ -72,7 +80,7 @@ def browse_users(users: DataFrame, n: int = 20) -> DataFrame:
 
 
 def browse_areas_job(spark: SparkSession, folder: str) -> DataFrame:
-    return browse_areas(route_tables(read_export(spark, folder, "mp_routes"))[0])
+    return browse_areas(normalize_areas(read_export(spark, folder, "mp_routes")))
 
 
 def browse_routes_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,12 +89,11 @@ def browse_routes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def browse_brands_job(spark: SparkSession, folder: str) -> DataFrame:
-    return browse_brands(gear_tables(read_export(spark, folder, "trailspace"))[0])
+    return browse_brands(normalize_brands(read_export(spark, folder, "trailspace")))
 
 
 def browse_products_job(spark: SparkSession, folder: str) -> DataFrame:
-    brands, gear, _ = gear_tables(read_export(spark, folder, "trailspace"))
-    return browse_products(brands, gear)
+    return browse_products(*product_tables(read_export(spark, folder, "trailspace")))
 
 
 def browse_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +101,7 @@ def browse_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def browse_posts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return browse_posts(forum_tables(read_export(spark, folder, "review_forum"))[0])
+    return browse_posts(normalize_posts(read_export(spark, folder, "review_forum")))
 
 
 def browse_comments_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from cragline.operators.ids import assign_ids
 
 def test_dense_ids_match_global_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("src_row")).repartition(7)
-    got = assign_ids(df, "rid", ["src_row"], bucket_width=64)
+    got = assign_ids(df, "rid", ["src_row"], ranges=80)
     expected = df.withColumn("rid", F.row_number().over(Window.orderBy("src_row")))
     assert sorted(map(tuple, got.select("src_row", "rid").collect())) == sorted(
         map(tuple, expected.select("src_row", "rid").collect())

@@ -3,6 +3,8 @@ location roll-up."""
 
 from __future__ import annotations
 
+import random
+
 from cragline import schemas
 from cragline.plans import links, route_reports
 
@@ -27,6 +29,34 @@ def test_area_variants_merge_case_space_and_close_coordinates(spark):
     assert got[7] == (7, 1)
 
 
+def plain_distance(a, b):
+    """Edit distance, letter by letter."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[j - 1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_misspelt_names_are_those_at_edit_distance_one(spark):
+    r = random.Random(6)
+    names = {"".join(r.choice("abé漢") for _ in range(r.randint(2, 6))) for _ in range(300)}
+    got = {tuple(p) for p in links.misspelt_names(spark.createDataFrame([(n,) for n in names], "name string")).collect()}
+    assert got == {(a, b) for a in names for b in names if a < b and plain_distance(a, b) == 1}
+
+
+def test_misspelt_areas_merge_only_nearby(spark):
+    rows = [
+        (1, "Tamarack canyon > utah", 39.0, -105.0), (2, "tamarak  canyon > utah", 39.001, -105.0), (3, "tamarrack canyon > utah", 39.0, -105.001),
+        (4, "tamarack canyom > utah", 45.0, -105.0), (5, "wall 1 > utah", 39.0, -105.0), (6, "wall 2 > utah", 39.0, -105.0),
+        (7, "n face > utah", 39.0, -105.0), (8, "s face > utah", 39.0, -105.0), (9, "tamarack canyon > utaj", None, None),
+    ]
+    areas = spark.createDataFrame(rows, "area_id bigint, area_location string, latitude double, longitude double")
+    got = {r.area_id: r.canonical_area_id for r in links.resolve_area_variants(areas).collect()}
+    assert got == {1: 1, 2: 1, 3: 1} | {i: i for i in range(4, 10)}
+
+
 def test_gear_names_ignore_case_and_accents(spark):
     rows = [
         (1, "Ámbar", "Cam One", 4.0, "x"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from cragline.operators.ids import assign_ids
@@ -51,12 +51,12 @@ def test_scan_prunes_columns(spark, data_dir):
 @settings(max_examples=15, deadline=None)
 @given(
     keys=st.lists(st.integers(min_value=-(2**40), max_value=2**40), min_size=0, max_size=60, unique=True),
-    width=st.sampled_from([1, 3, 64, 1 << 20]),
+    ranges=st.sampled_from([None, 1, 3, 64]),
     parts=st.integers(min_value=1, max_value=5),
 )
-def test_ids_are_dense_and_ordered(spark, keys, width, parts):
+def test_ids_are_dense_and_ordered(spark, keys, ranges, parts):
     df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(parts)
-    got = sorted(map(tuple, assign_ids(df, "id", ["k"], bucket_width=width).collect()))
+    got = sorted(map(tuple, assign_ids(df, "id", ["k"], ranges=ranges).collect()))
     assert got == [(k, i + 1) for i, k in enumerate(sorted(keys))]
 
 
@@ -82,6 +82,29 @@ def test_spread_deals_rows_out_by_key(spark):
     ids=lambda j: j.__name__,
 )
 def test_questions_skip_id_numbering(spark, data_dir, job):
-    # Id numbering shuffles rows by bucket; answers without ids never need it.
+    # Id numbering counts rows in a window; answers without ids never need it.
     text = plan_text(job(spark, f"{data_dir}/sf0.001"))
-    assert "REPARTITION_BY_COL" not in text
+    assert "id-ranges" not in text and "clean" not in text
+
+
+@pytest.mark.parametrize(
+    "job,export",
+    [(normalize.normalize_areas_job, "mp_routes"), (normalize.normalize_routes_job, "mp_routes"), (normalize.normalize_gear_job, "trailspace"),
+     (normalize.normalize_reviews_job, "trailspace"), (normalize.normalize_posts_job, "review_forum"), (normalize.normalize_comments_job, "review_forum")],
+    ids=lambda v: getattr(v, "__name__", v),
+)
+def test_tables_with_ids_read_their_export_twice_at_most(spark, data_dir, monkeypatch, job, export):
+    """Counts the scans of the export in every plan that the job runs, those
+    of the tables stored on the way included. A table built from others may
+    read it twice more than these do."""
+    scans = []
+    write = DataFrameWriter.parquet
+
+    def counted(writer, path, *args, **kwargs):
+        scans.append(plan_text(writer._df).count(f"{export}.parquet"))
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    last = plan_text(job(spark, f"{data_dir}/sf0.001")).count(f"{export}.parquet")
+    before = {"normalize_routes_job": 1, "normalize_gear_job": 1, "normalize_reviews_job": 2, "normalize_comments_job": 2}
+    assert sum(scans) + last <= 2 + before.get(job.__name__, 0)

@@ -6,6 +6,7 @@ import math
 import pytest
 
 from cragline.plans import database, links, search
+from cragline.sources.jdbc import has_table, key_bounds, read_jdbc_after
 from tests.fixtures import FORUM, GEAR, ROUTES, frame
 
 
@@ -58,7 +59,7 @@ def test_database_load_returns_what_is_stored(spark):
     url = "jdbc:derby:memory:cragline_load_test;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     tables = database.clean_tables(
-        frame(spark, "mp_routes", ROUTES), frame(spark, "trailspace", GEAR), frame(spark, "review_forum", FORUM), lambda df: df
+        frame(spark, "mp_routes", ROUTES), frame(spark, "trailspace", GEAR), frame(spark, "review_forum", FORUM)
     )
     stored = rows(database.load_database(tables, url, props, num_partitions=2))
     assert ("gear", 2, 2, "rope", None) in stored and ("comments", 1, 1, "tight ones", 3.0) in stored
@@ -69,12 +70,31 @@ def test_database_load_returns_what_is_stored(spark):
         database.load_database(tables, url, props)
 
 
+def test_a_refused_load_leaves_no_new_table(spark):
+    url = "jdbc:derby:memory:cragline_refused_test;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    spark.range(2).write.jdbc(url, "comments", properties=props)
+    tables = {"areas": spark.range(1).withColumnRenamed("id", "area_id"), "comments": spark.range(1)}
+    with pytest.raises(FileExistsError, match="comments"):
+        database.load_database(tables, url, props)
+    assert not has_table(spark, url, "areas", props) and has_table(spark, url, "comments", props)
+
+
+def test_key_bounds_come_from_the_database(spark):
+    url = "jdbc:derby:memory:cragline_bounds_test;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    spark.createDataFrame([(7, "a"), (-3, "b"), (None, "c")], "`odd key` long, v string").write.jdbc(url, "t", properties=props)
+    assert key_bounds(spark, url, "t", "odd key", props) == (-3, 7)
+    later = read_jdbc_after(spark, url, "t", ["odd key", "v"], "odd key", -3, 7, props, 3)
+    assert [tuple(r) for r in later.collect()] == [(7, "a")]
+
+
 def test_questions_take_values_as_data_and_leave_views_alone(spark):
     from cragline.sources.sql import run_sql
 
     spark.range(3).createOrReplaceTempView("routes")
     tables = database.clean_tables(
-        frame(spark, "mp_routes", ROUTES), frame(spark, "trailspace", GEAR), frame(spark, "review_forum", FORUM), lambda df: df
+        frame(spark, "mp_routes", ROUTES), frame(spark, "trailspace", GEAR), frame(spark, "review_forum", FORUM)
     )
     values = {"style": "trad", "place": "utah", "min_votes": 4}
     assert [r.route_name for r in run_sql(spark, tables, database.WELL_VOTED_ROUTES, values).collect()] == ["corner"]

@@ -191,7 +191,9 @@ class WarcReader(DataSourceReader):
                 return False
         return True
 
-    def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _File | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # a folder without archives
+            return
         store, _ = fs.FileSystem.from_uri(self.path)
         kinds = pa.schema([(c, pa.binary() if c == "payload" else pa.string()) for c in self.columns])
         rows, held = [], 0
@@ -290,12 +292,13 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
     records.write.format("warc").mode("append").save(path)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
     """Per record ``page_id``, ``payload_bytes``, ``payload_digest``,
     ``record_type`` and ``refers_to``; what a response holds is measured, what
-    a revisit leaves out is taken from its headers."""
+    a revisit leaves out is taken from its headers. ``id_type`` is the type of
+    the page ids. An archive of no pages gives no rows."""
     register_warc(spark)
-    page = lambda c: F.regexp_extract(c, r"^<urn:page:(.*)>$", 1).try_cast("bigint")
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(.*)>$", 1).try_cast(id_type)
     held = F.col("record_type") == "response"
     return spark.read.format("warc").load(path).select(
         page(F.col("record_id")).alias("page_id"),
@@ -309,5 +312,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def archive_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, then read the archives back."""
     path = scratch_path(spark, "archive")
-    write_archive(spark.read.parquet(f"{folder}/pages.parquet"), path)
-    return read_archive(spark, path)
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    write_archive(pages, path)
+    return read_archive(spark, path, pages.schema["page_id"].dataType.simpleString())

@@ -157,7 +157,7 @@ def scan(text: str) -> tuple:
     """n_words, n_base, first_word, last_word, base_labels, labels, score."""
     words = text.encode("utf-8", "replace").translate(_WORD_BYTES).split()
     plain = f" {b' '.join(words).decode('utf-8', 'replace')} "
-    starts, base, labels, more = [], set(), set(), 0
+    starts, base, labels, more, tagged = [], set(), set(), 0, False
     for end, (length, label, is_base) in _phrases().iter(plain):
         if is_base:
             starts.append(end - length)
@@ -166,9 +166,11 @@ def scan(text: str) -> tuple:
             more += 1
             labels.add(label)
         else:
-            tagged = tagged_labels(text)
-            more += len(tagged)
-            labels |= tagged
+            tagged = True
+    if tagged:
+        found = tagged_labels(text)
+        more += len(found)
+        labels |= found
     place = lambda at: plain.count(" ", 0, at)
     first, last = (place(min(starts)), place(max(starts))) if starts else (None, None)
     # Every further piece of evidence halves the doubt.
@@ -181,7 +183,8 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     of the base notices (words counted from 0; null without a notice);
     ``base_labels`` and ``labels``, comma-joined; ``score``, from 0 for no
     notice towards 1. Words are runs of a-z, 0-9 and non-ASCII characters
-    after lower-casing A-Z. Null counts as empty."""
+    after lower-casing A-Z. Null counts as empty; repeated rows each give a
+    row, an empty table none."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -305,8 +305,9 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in windows_of(batch.column(0), path)[0]], pa.binary())], names=["window"])
 
-    some = training.select(F.col(key).alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_TEXTS)
-    sample = training.join(F.broadcast(some), F.col(key) == F.col("_id")).select(text).mapInArrow(cut, "window binary")
+    named = training.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    some = named.select("id").orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS)
+    sample = named.join(F.broadcast(some), "id").select("text").mapInArrow(cut, "window binary")
     sample = sample.orderBy(F.xxhash64("window"), "window").limit(TRAINING_WINDOWS).collect()
     start = start_attention(np.frombuffer(b"".join(bytes(w) for (w,) in sample), np.int16).reshape(-1, WINDOW), values)
     query, keys, bias = _train_on_all(training.select(text), path, values, start)

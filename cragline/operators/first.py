@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def first_by(df: DataFrame, keys: list[str], order: str, columns: list[str]) -> DataFrame:
@@ -25,25 +24,15 @@ def first_by(df: DataFrame, keys: list[str], order: str, columns: list[str]) ->
 
 
 def first_row_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Whole rows: for each key, the row with the smallest ``order``.
+    """Whole rows: for each key, the row with the smallest ``order``, which no
+    two rows share.
 
     Rows equal in ``keys`` are grouped with null equal to null, as GROUP BY
-    does. Only the columns outside the key travel as payload; when the key
-    is every other column (duplicate detection) the aggregation carries just
-    ``min(order)`` and the floating-point key columns, so each row's content
-    crosses the shuffle about once. Floating-point columns are carried
-    because grouping treats -0.0 as 0.0 and the first row is returned
-    unchanged.
+    does. Keys are compared by two 64-bit hashes, so the grouping sees three
+    numbers a row; only the first rows themselves are then fetched, unchanged.
     """
-    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    others = [c for c in df.columns if c != order and (c not in keys or c in floating)]
-    aggs = [F.min(order).alias("_first")]
-    if others:
-        aggs.append(F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_row"))
-    picked = df.groupBy(*keys).agg(*aggs)
-    return picked.select(
-        *[
-            F.col("_first").alias(c) if c == order else (F.col(c) if c not in others else F.col("_row")[c].alias(c))
-            for c in df.columns
-        ]
-    )
+    # Hashes pass over nulls, so which keys are null is hashed as well.
+    content = [*keys, *[F.isnull(k) for k in keys]]
+    hashed = df.select(order, F.xxhash64(F.lit(1), *content).alias("_h1"), F.xxhash64(F.lit(2), *content).alias("_h2"))
+    firsts = hashed.groupBy("_h1", "_h2").agg(F.min(order).alias(order)).select(order)
+    return df.join(firsts, order, "left_semi").select(df.columns)

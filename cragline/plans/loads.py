@@ -72,6 +72,13 @@ def load_valid_routes(mp_routes: DataFrame, target: str, mode: str = "errorifexi
     return load_route_export(valid, target, mode)
 
 
+def validate_and_load_routes(mp_routes: DataFrame, target: str) -> DataFrame:
+    """Load the valid rows, set the others aside and return why each of these
+    fails: one (src_row, reason) per failed check."""
+    load_valid_routes(mp_routes, target)
+    return read_table(mp_routes.sparkSession, target, "quarantined_routes").select("src_row", "reason")
+
+
 def written_routes(spark: SparkSession, target: str) -> DataFrame:
     areas = read_table(spark, target, "areas")
     routes = read_table(spark, target, "routes")
@@ -126,6 +133,7 @@ STORED_COMMENTS = (
 STORED_TOPICS = "topic string, post_id bigint"
 # Replies that had no opener for their title when they arrived.
 STORED_HELD = "src_row bigint, topic string, review_text string, join_date string, post_date string, likes int"
+STORED_IDS = "src_row bigint, comment_id bigint"
 # One row per finished batch: the next free post id. Written last, so it
 # also marks the batch as complete.
 STORED_PROGRESS = "batch_id bigint, next_post_id bigint"
@@ -187,13 +195,28 @@ def load_forum_increment(rows: DataFrame, target: str, batch_id: int) -> None:
 
 
 def forum_store_tables(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
-    """Posts and comments as stored, with comment ids dense in read order."""
+    """Posts and comments as stored, with comment ids dense in read order.
+
+    A later batch may attach a reply that has waited for its opener and so
+    renumber the comments after it. Ids stored after the last batch are used as
+    they are; otherwise the comments are numbered here.
+    """
     target = forum_folder(spark, target)
     posts = read_batches(spark, target, "posts", STORED_POSTS)
     comments = read_batches(spark, target, "comments", STORED_COMMENTS)
+    last = completed_batches(spark, target, "progress")[-1:]
+    if last and last == completed_batches(spark, target, "comment_ids")[-1:]:
+        return posts, comments.join(read_batch(spark, target, "comment_ids", STORED_IDS, last[0]), "src_row")
     return posts, with_ids(comments, comments.select("src_row"), "comment_id", ["src_row"])
 
 
+def store_comment_ids(spark: SparkSession, target: str) -> None:
+    """Number all comments stored so far and keep their ids."""
+    folder = forum_folder(spark, target)
+    ids = forum_store_tables(spark, target)[1].select("src_row", "comment_id")
+    append_batch(ids, folder, "comment_ids", completed_batches(spark, folder, "progress")[-1])
+
+
 def written_forum_rows(spark: SparkSession, target: str) -> DataFrame:
     """Every stored post and comment as one table (kind 'post' or 'comment')."""
     posts, comments = forum_store_tables(spark, target)
@@ -229,6 +252,7 @@ def load_forum_export(review_forum: DataFrame, target: str, mode: str = "errorif
         write_table(spark.createDataFrame([(folder,)], "folder string"), target, "current", "overwrite")
     else:
         load_forum_increment(review_forum, target, 0)
+    store_comment_ids(spark, target)
     return written_forum_rows(spark, target)
 
 
@@ -282,6 +306,10 @@ def load_valid_routes_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_valid_routes(read_export(spark, folder, "mp_routes"), scratch_path(spark, "valid-routes"))
 
 
+def validate_route_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    return validate_and_load_routes(read_export(spark, folder, "mp_routes"), scratch_path(spark, "checked-routes"))
+
+
 def load_gear_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_gear_export(read_export(spark, folder, "trailspace"), scratch_path(spark, "gear"))
 

@@ -14,6 +14,8 @@ fitting (neither the IDF weights nor the regression) and are the rows scored.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -26,6 +28,10 @@ from cragline.sources.tables import store_scratch
 
 HOLD_OUT_EVERY = 5
 NUM_FEATURES = 1 << 14
+#: A fit that needs more is given up.
+MAX_ITERATIONS = 1000
+
+log = logging.getLogger(__name__)
 
 
 def term_frequencies(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -47,7 +53,7 @@ def rating_pipeline(reg: float = 0.3, min_doc_freq: int = 2) -> Pipeline:
     idf_pairs = IDF(inputCol="_tf_pairs", outputCol="_idf_pairs", minDocFreq=min_doc_freq)
     features = VectorAssembler(inputCols=["_idf_words", "_idf_pairs"], outputCol="features")
     model = LinearRegression(
-        featuresCol="features", labelCol="rating", regParam=reg, elasticNetParam=0.0, maxIter=1000, solver="l-bfgs"
+        featuresCol="features", labelCol="rating", regParam=reg, elasticNetParam=0.0, maxIter=MAX_ITERATIONS, solver="l-bfgs"
     )
     return Pipeline(stages=[idf_words, idf_pairs, features, model])
 
@@ -67,7 +73,10 @@ def split_reviews(trailspace: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_rating_model(train: DataFrame) -> PipelineModel:
-    return rating_pipeline().fit(train)
+    model = rating_pipeline().fit(train)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the rating model didn't converge in {MAX_ITERATIONS} iterations")
+    return model
 
 
 def predict_ratings(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -97,4 +106,7 @@ def rating_model_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_rating_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rate_held_out(read_export(spark, folder, "trailspace"))[0]
+    """The predictions; the errors they make are logged."""
+    predictions, report = rate_held_out(read_export(spark, folder, "trailspace"))
+    log.info("mean absolute error %s, of the mean rating %s, over %s held-out reviews", *report.first())
+    return predictions

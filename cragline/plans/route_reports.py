@@ -287,7 +287,3 @@ def location_coordinate_conflicts_job(spark: SparkSession, folder: str) -> DataF
 
 def dedupe_route_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_route_export(read_export(spark, folder, "mp_routes"))
-
-
-def validate_route_export_job(spark: SparkSession, folder: str) -> DataFrame:
-    return validate_route_export(read_export(spark, folder, "mp_routes"))

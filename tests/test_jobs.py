@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cragline.plans import links, loads, rating_model, sketches
 from cragline.plans.normalize import normalize_areas
 from cragline.sources.exports import read_export
-from cragline.sources.tables import read_table, write_table
+from cragline.sources.tables import read_batch, read_table, write_table
+from tests.fixtures import FORUM, ROUTES, frame
 
 
 @pytest.fixture(scope="module")
@@ -197,3 +198,31 @@ def test_loads_of_empty_exports(spark, workdir):
     assert loads.load_gear_export(empty_gear, f"{workdir}/gear").count() == 0
     empty_routes = spark.createDataFrame([], schemas.MP_ROUTES)
     assert loads.load_route_export(empty_routes, f"{workdir}/routes").count() == 0
+
+
+def test_validation_sets_failing_rows_aside_and_loads_the_others(spark, workdir):
+    bad = (8, "x", None, 5.0, "sport", "5.9", None, 1.0, 1.0, 1.0, "", 1)
+    reasons = loads.validate_and_load_routes(frame(spark, "mp_routes", [*ROUTES, bad]), workdir)
+    want = {(8, "null_location"), (8, "null_pitches"), (8, "stars_out_of_range")}
+    assert {tuple(r) for r in reasons.collect()} == want
+    quarantined = read_table(spark, workdir, "quarantined_routes")
+    assert quarantined.count() == 3 and quarantined.first().route_name == "x"
+    # Two coordinate pairs of one location make its two routes count twice.
+    assert read_table(spark, workdir, "routes").count() == len(ROUTES) + 2
+
+
+def test_a_forum_load_stores_comment_ids(spark, workdir):
+    forum = frame(spark, "review_forum", FORUM)
+    loads.load_forum_export(forum, workdir)
+    stored = read_batch(spark, workdir, "comment_ids", loads.STORED_IDS, 0)
+    assert sorted(map(tuple, stored.collect())) == [(2, 1), (3, 2), (5, 3), (7, 4), (9, 5), (11, 6)]
+    # A later batch brings the opener of a waiting reply: ids follow read order again.
+    loads.load_forum_increment(frame(spark, "review_forum", [(20, "tents", 1, 0, "late opener", None, None, 1)]), workdir, 1)
+    comments = loads.forum_store_tables(spark, workdir)[1]
+    assert sorted(r.comment_id for r in comments.collect()) == list(range(1, 8))
+
+
+def test_the_rating_job_reports_its_errors(spark, odd, caplog):
+    with caplog.at_level("INFO"):
+        rating_model.review_rating_model_job(spark, odd)
+    assert "mean absolute error 0." in caplog.text

@@ -40,6 +40,11 @@ def test_no_pairwise_or_python_operators(spark, data_dir, job):
         assert op not in text, op
 
 
+@pytest.mark.parametrize("job", [route_reports.dedupe_route_export_job, gear_reports.dedupe_gear_reviews_job], ids=lambda j: j.__name__)
+def test_first_copies_are_found_without_sorting_whole_rows(spark, data_dir, job):
+    assert "SortAggregate" not in plan_text(job(spark, f"{data_dir}/sf0.001"))
+
+
 def test_scan_prunes_columns(spark, data_dir):
     text = plan_text(analyses.stars_by_grade_job(spark, f"{data_dir}/sf0.001"))
     assert "route_description" not in text

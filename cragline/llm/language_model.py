@@ -6,12 +6,15 @@ vocabulary. To predict a token, the model attends to the ``REACH`` tokens
 before it. The scores come from learnt query and key vectors and a bias for
 each distance; the values are distributions: how often each token follows
 the attended one at that distance, counted over all training texts; that of
-the nearest token also depends on the one before it. The attention-weighted mean of distributions is one again, so the probability of
-a token needs no sum over the vocabulary.
+the nearest token also depends on those just before it. The attention-weighted
+mean of distributions is one again, so the probability of a token needs no sum
+over the vocabulary.
 
 Whole words come from three places: from memory, with their share of the
 training tokens; copied from the text so far, with their share of its words
-(``COPIED``); or spelt out by the model (``SPELT``).
+(``COPIED``); or spelt out by the model (``SPELT``): given that a word begins,
+the chance of its tokens and that no further token belongs to it. The chances
+of all texts thus never sum to more than 1.
 
 Texts are scored in windows that overlap by ``REACH`` tokens, many at a time:
 every token is predicted once, with its whole context.
@@ -34,14 +37,17 @@ from pyspark.sql import functions as F
 from cragline.llm.text import mix, rows_of, slices, span_hashes, text_bytes, word_spans
 from cragline.session import scratch_path
 
-SUBWORDS = 512
+SUBWORDS = 1024
 EDGE = SUBWORDS  # stands before and after every text
 KINDS = SUBWORDS + 1
 REACH, WINDOW = 8, 64
 #: Distances with a table of their own; the last also serves those beyond it.
 TABLES = 4
-#: The last two tokens are hashed to so many spans, each with its own distribution.
-SPANS = 1 << 14
+#: The last tokens, so many at a time, are hashed to SPANS spans with a
+#: distribution each. Their frequent tokens are kept in a table by hash.
+CONTEXTS = (2,)
+SPANS = 1 << 19
+KEPT_BITS = 22
 WIDTH = 16
 #: The parts of the words that are spelt and copied rather than remembered.
 SPELT, COPIED = 0.15, 0.3
@@ -57,8 +63,9 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 class Model(NamedTuple):
     values: np.ndarray  # table, attended token, next token -> probability
-    spans: np.ndarray  # last two tokens, next token -> probability, without ...
-    rest: np.ndarray  # ... the part left to the value of the last token
+    places: np.ndarray  # what the table of spans and next tokens holds, ...
+    after: np.ndarray  # ... its probability, and ...
+    rest: np.ndarray  # ... the part of each span left to shorter ones
     scores: np.ndarray  # last token, attended token -> attention score
     bias: np.ndarray  # of each distance
 
@@ -81,28 +88,61 @@ def _subwords(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("subwords", pat_str=_SPLIT, mergeable_ranks=first, special_tokens={})
 
 
+def _encode_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all words, and how many each has; equal words are
+    encoded once."""
+    if not len(starts):
+        return np.zeros(0, np.int16), np.zeros(0, np.int64)
+    _, first, which = np.unique(span_hashes(data, starts, ends, lower=True), return_index=True, return_inverse=True)
+    whole = data.tobytes()
+    words = b" ".join([b"", *(whole[start:end] for start, end in zip(starts[first].tolist(), ends[first].tolist(), strict=True))])
+    ids = _subwords(path).encode_to_numpy(words.lower().decode("utf-8", "replace"), disallowed_special=()).astype(np.int16)
+    at = np.flatnonzero(_starts_word(path)[ids])
+    n = np.diff(np.append(at, len(ids)))[which]
+    return ids[np.arange(n.sum()) + np.repeat(at[which] - np.cumsum(n) + n, n)], n
+
+
+@lru_cache(maxsize=2)
+def _starts_word(path: str) -> np.ndarray:
+    """Which tokens begin a word or end a text."""
+    tokens = _subwords(path)
+    return np.array([tokens.decode_single_token_bytes(i).startswith(b" ") for i in range(SUBWORDS)] + [True])
+
+
 def windows_of(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping windows of the texts' tokens, and the text of each. A window
     holds REACH tokens of context and WINDOW - REACH to predict; EDGE fills
     what lies before a text, ends it, and -1 pads its last window."""
-    encode, step = _subwords(path).encode_to_numpy, WINDOW - REACH
-    parts, row = [], []
-    for i, text in enumerate(texts):
-        plain = b" ".join((text.as_py() or "").encode("utf-8", "replace").lower().split()).decode("utf-8", "replace")
-        ids = encode(" " + plain, disallowed_special=()) if plain else np.zeros(0, np.uint32)
-        n = -(-(len(ids) + 1) // step)
-        tokens = np.full(n * step + REACH, -1, np.int16)
-        tokens[:REACH] = tokens[REACH + len(ids)] = EDGE
-        tokens[REACH : REACH + len(ids)] = ids
-        parts.append(np.lib.stride_tricks.sliding_window_view(tokens, WINDOW)[::step])
-        row.append(np.full(n, i))
-    return (np.concatenate(parts), np.concatenate(row)) if parts else (np.zeros((0, WINDOW), np.int16), np.zeros(0, int))
-
-
-def _spans(windows: np.ndarray) -> np.ndarray:
-    """The hashed last two tokens before each predicted place."""
-    pair = windows[:, REACH - 2 : -2] * KINDS + windows[:, REACH - 1 : -1] + KINDS + 1
-    return ((pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 14)).astype(np.int64)
+    step = WINDOW - REACH
+    data, offsets = text_bytes(texts)
+    starts, ends = word_spans(data, offsets)
+    ids, n = _encode_words(data, starts, ends, path)
+    until = np.append(0, np.cumsum(n))[np.cumsum(rows_of(starts, offsets))]
+    length = np.diff(until, prepend=0)
+    windows = -(-(length + 1) // step)
+    row = np.repeat(np.arange(len(length)), windows)
+    # All texts in one line, each with its edges, padded to whole windows.
+    begin = np.cumsum(windows * step + REACH) - windows * step
+    line = np.full(int((windows * step + REACH).sum()), -1, np.int16)
+    for d in range(1, REACH + 1):
+        line[begin - d] = EDGE
+    line[begin + length] = EDGE
+    line[np.arange(len(ids)) + np.repeat(begin - until + length, length)] = ids
+    first = (begin - REACH)[row] + (np.arange(len(row)) - (np.cumsum(windows) - windows)[row]) * step
+    return line[first[:, None] + np.arange(WINDOW)], row
+
+
+def _hashed(codes: np.ndarray, bits: int) -> np.ndarray:
+    return ((codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _spans(windows: np.ndarray) -> Iterator[np.ndarray]:
+    """The spans before each predicted place, the shortest first."""
+    for i, length in enumerate(CONTEXTS):
+        code = np.zeros((len(windows), WINDOW - REACH), np.int64)
+        for d in range(length, 0, -1):
+            code = code * (KINDS + 1) + windows[:, REACH - d : WINDOW - d] + 1
+        yield _hashed(code, SPANS.bit_length() - 1) + i * SPANS
 
 
 def _attend(windows: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,28 +158,59 @@ def _attend(windows: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray,
         seen = np.where(seen >= 0, seen, 0)
         attention[d - 1] = model.scores.reshape(-1).take(last * KINDS + seen) + model.bias[d - 1]
         chance[d - 1] = model.values[min(d, TABLES) - 1].reshape(-1).take(seen * KINDS + target)
-    span = _spans(windows)
-    chance[0] = model.spans.reshape(-1).take(span * KINDS + target) + model.rest.take(span) * chance[0]
+    for span in _spans(windows):
+        place = span * KINDS + target
+        slot = _hashed(place, KEPT_BITS)
+        chance[0] = np.where(model.places.take(slot) == place, model.after.take(slot), 0) + model.rest.take(span) * chance[0]
     attention = np.exp(attention - attention.max(axis=0))
     return attention / attention.sum(axis=0), chance, there
 
 
-def token_chances(windows: np.ndarray, model: Model) -> np.ndarray:
-    """log10 of the probability of all predicted tokens, in order."""
-    out = [np.zeros(0)]
+class Openings(NamedTuple):
+    """The chances of all tokens together that begin a word or end a text."""
+
+    values: np.ndarray  # table, attended token
+    after: np.ndarray  # span, without the part left to shorter ones
+
+
+def openings(model: Model, starts_word: np.ndarray) -> Openings:
+    held = np.flatnonzero(model.places >= 0)
+    held = held[starts_word[model.places[held] % KINDS]]
+    after = np.bincount(model.places[held] // KINDS, model.after[held], len(model.rest))
+    return Openings(model.values[:, :, starts_word].sum(axis=2), after.astype(np.float32))
+
+
+def token_chances(windows: np.ndarray, model: Model, opening: Openings) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of the probability of all predicted tokens, in order, and of that
+    of any token there that begins a word or ends the text."""
+    out, opens = [np.zeros(0)], [np.zeros(0)]
     for at in range(0, len(windows), 512):
-        attention, chance, there = _attend(windows[at : at + 512].astype(np.int64), model)
+        part = windows[at : at + 512].astype(np.int64)
+        attention, chance, there = _attend(part, model)
         out.append(np.log10((attention * chance).sum(axis=0)[there]).astype(float))
-    return np.concatenate(out)
+        for d in range(1, REACH + 1):
+            chance[d - 1] = opening.values[min(d, TABLES) - 1].take(np.maximum(part[:, REACH - d : WINDOW - d], 0))
+        for span in _spans(part):
+            chance[0] = opening.after.take(span) + model.rest.take(span) * chance[0]
+        opens.append(np.log10((attention * chance).sum(axis=0)[there]).astype(float))
+    return np.concatenate(out), np.concatenate(opens)
 
 
-def _word_chances(windows: np.ndarray, model: Model, starts_word: np.ndarray) -> np.ndarray:
-    """log10 of the probability that the model spells each word, and each end."""
+def word_chances(windows: np.ndarray, model: Model, opening: Openings, starts_word: np.ndarray) -> np.ndarray:
+    """log10 of the probability that the model spells each word, and each end,
+    where a word or an end is due."""
     tokens = windows[:, REACH:][windows[:, REACH:] >= 0]
-    return np.add.reduceat(token_chances(windows, model), np.flatnonzero(starts_word[tokens])) if len(tokens) else np.zeros(0)
+    if not len(tokens):
+        return np.zeros(0)
+    chance, opens = token_chances(windows, model, opening)
+    first = np.flatnonzero(starts_word[tokens])
+    spelt = np.add.reduceat(chance, first) - opens[first]
+    # A word is complete only if the next token does not belong to it.
+    spelt[:-1] += np.where(tokens[first[:-1]] == EDGE, 0, opens[first[1:]])
+    return spelt
 
 
-def start_attention(windows: np.ndarray, values: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[np.ndarray]:
+def start_attention(windows: np.ndarray, values: tuple[np.ndarray, ...]) -> list[np.ndarray]:
     """Query and key vectors and distance biases, trained on random batches of
     the windows, with the given values."""
     random = np.random.default_rng(1)
@@ -148,7 +219,7 @@ def start_attention(windows: np.ndarray, values: tuple[np.ndarray, np.ndarray, n
     return train_attention(batches, values, [query, key, -2 * np.arange(REACH, dtype=np.float32)], 0.03)
 
 
-def train_attention(batches: Iterable[np.ndarray], values: tuple[np.ndarray, np.ndarray, np.ndarray], start: list[np.ndarray], rate: float) -> list[np.ndarray]:
+def train_attention(batches: Iterable[np.ndarray], values: tuple[np.ndarray, ...], start: list[np.ndarray], rate: float) -> list[np.ndarray]:
     """Better vectors and biases than those at the ``start``, by Adam on the
     likelihood of each batch of windows."""
     query, key, bias = parts = [p.copy() for p in start]
@@ -169,7 +240,7 @@ def train_attention(batches: Iterable[np.ndarray], values: tuple[np.ndarray, np.
     return parts
 
 
-def _train_on_all(texts: DataFrame, path: str, values: tuple[np.ndarray, np.ndarray, np.ndarray], start: list[np.ndarray]) -> list[np.ndarray]:
+def _train_on_all(texts: DataFrame, path: str, values: tuple[np.ndarray, ...], start: list[np.ndarray]) -> list[np.ndarray]:
     """Train on the windows of all rows of the one text column: every task
     goes on from the ``start`` with its rows, and the results are averaged by
     their numbers of windows."""
@@ -219,6 +290,12 @@ def _earlier_share(hashes: np.ndarray, row: np.ndarray, first: np.ndarray) -> np
     return earlier / np.maximum(place - first[row], 1)
 
 
+def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of all parts, those of equal places summed."""
+    places, which = np.unique(np.concatenate([places for places, _ in counts]), return_inverse=True)
+    return places, np.bincount(which, np.concatenate([n for _, n in counts])).astype(np.int64)
+
+
 def _count_corpus(texts: DataFrame, path: str) -> DataFrame:
     """Over all rows of the one text column: ``kind``, ``place``, ``n``. Kind 0
     counts words by hash (place null: ends), kind 1 pairs of tokens at the
@@ -226,7 +303,7 @@ def _count_corpus(texts: DataFrame, path: str) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, texts_seen = np.zeros((TABLES, KINDS * KINDS), np.int64), 0
-        after = np.zeros(SPANS * KINDS, np.int32)
+        after: list[tuple[np.ndarray, np.ndarray]] = []
         rows = lambda kind, place, n: pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(n), kind, np.int32)), pa.array(place, pa.int64()), pa.array(n, pa.int64())], names=["kind", "place", "n"]
         )
@@ -240,41 +317,61 @@ def _count_corpus(texts: DataFrame, path: str) -> DataFrame:
                 for d in range(1, TABLES + 1):
                     place = windows[:, REACH - d : WINDOW - d] * KINDS + target
                     pairs[d - 1] += np.bincount(place[target >= 0], minlength=KINDS * KINDS)
-                np.add.at(after, (_spans(windows) * KINDS + target)[target >= 0], 1)
+                after += [np.unique((span * KINDS + target)[target >= 0], return_counts=True) for span in _spans(windows)]
+                if sum(len(places) for places, _ in after) > 1 << 22:
+                    yield rows(2, *_summed(after))
+                    after = []
         yield rows(0, [None], [texts_seen])
-        places = np.flatnonzero(after)
-        yield rows(2, places, after[places])
+        if after:
+            yield rows(2, *_summed(after))
         places = np.flatnonzero(pairs)
         yield rows(1, places, pairs.reshape(-1)[places])
 
     return texts.mapInArrow(count, "kind int, place bigint, n bigint").groupBy("kind", "place").agg(F.sum("n").alias("n"))
 
 
-def _values(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _values(counts: DataFrame) -> tuple[np.ndarray, ...]:
     """The distributions, smoothed towards how often a token occurs at all;
-    those of spans leave some probability to the last token's alone."""
-
-    def table(kind: int, *shape: int) -> np.ndarray:
-        found = counts.where(F.col("kind") == kind).select("place", "n").toArrow()  # at most the table's size
-        n = np.zeros(shape, np.float32)
-        n.reshape(-1)[found["place"].to_numpy()] = found["n"].to_numpy()
-        return n
-
-    n = table(1, TABLES, KINDS, KINDS)
+    those of spans leave some probability to shorter ones."""
+    pairs = counts.where("kind = 1").select("place", "n").toArrow()  # at most the table's size
+    n = np.zeros((TABLES, KINDS, KINDS), np.float32)
+    n.reshape(-1)[pairs["place"].to_numpy()] = pairs["n"].to_numpy()
     overall = n[0].sum(axis=0) + 0.5
     overall /= overall.sum()
-    spans = table(2, SPANS, KINDS)
-    total = spans.sum(axis=1) + 0.5
-    rest = (0.5 * (spans > 0).sum(axis=1) + 0.5) / total
-    spans = np.maximum(spans - 0.5, 0) / total[:, None]
-    return (n + 20 * overall) / (n.sum(axis=2, keepdims=True) + 20), spans, rest.astype(np.float32)
+    # Of the tokens after spans, the most frequent that the table can hold.
+    after = counts.where("kind = 2").select("place", "n")
+    least, room = 1, 1 << KEPT_BITS
+    for size, found in sorted(after.groupBy(F.floor(F.log2("n")).alias("size")).count().collect(), reverse=True):
+        room -= found
+        if room < 0:
+            least = 2 << size
+            break
+    kept = after.where(F.col("n") >= least).toArrow()
+    return (n + 20 * overall) / (n.sum(axis=2, keepdims=True) + 20), *span_values(kept["place"].to_numpy(), kept["n"].to_numpy())
+
+
+def span_values(places: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The table of tokens after spans. Where two meet in it, the more frequent
+    stays; the chance of the other comes from shorter spans."""
+    order = np.lexsort((places, n))
+    places, n = places[order], n[order]
+    held, after = np.full(1 << KEPT_BITS, -1, np.int32), np.zeros(1 << KEPT_BITS, np.float32)
+    slot = _hashed(places, KEPT_BITS)
+    held[slot] = places
+    stays = held[slot] == places
+    places, n, slot = places[stays], n[stays], slot[stays]
+    span, spans = places // KINDS, len(CONTEXTS) * SPANS
+    total = np.bincount(span, n, spans) + 0.5
+    after[slot] = (n - 0.6) / total[span]
+    return held, after, ((0.6 * np.bincount(span, minlength=spans) + 0.5) / total).astype(np.float32)
 
 
 def _vocabulary(words: DataFrame) -> Vocabulary:
     """The frequent words of ``words(place, n)`` and the totals. Words
-    whose place in the table is taken are looked up like rare ones."""
+    whose place in the table a more frequent one takes are looked up like rare
+    ones."""
     total, distinct, ends = words.agg(F.sum("n"), F.count("*"), F.max(F.when(F.col("place").isNull(), F.col("n")))).first()
-    frequent = words.where(F.col("place").isNotNull() & (F.col("n") * FREQUENT >= (total or 0))).toArrow()
+    frequent = words.where(F.col("place").isNotNull() & (F.col("n") * FREQUENT >= (total or 0))).toArrow().sort_by([("n", "ascending"), ("place", "ascending")])
     hashes, counts = np.zeros(2 * FREQUENT, np.int64), np.zeros(2 * FREQUENT, np.int64)
     place = _slot(frequent["place"].to_numpy())
     hashes[place], counts[place] = frequent["place"].to_numpy(), frequent["n"].to_numpy()
@@ -285,14 +382,16 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes.view(np.uint64) >> np.uint64(64 - 21)).astype(np.int64)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc_id", text: str = "text", spelt: float = SPELT, copied: float = COPIED) -> DataFrame:
     """Per document, with the model and counts learnt from ``training``:
     ``n_tokens`` (words and one end), ``n_known`` (tokens found in training),
     ``train_tokens``, ``base_score`` (log10 probability by smoothed token
     counts) and ``score`` (by the attention model).
 
     Null counts as empty, whose only token is its end. Rows that repeat an id
-    are scored together, as one row. ``path`` names the ``.tiktoken`` file.
+    are scored together, as one row, and no rows give none. Other columns are
+    ignored. ``path`` names the ``.tiktoken`` file; with ``spelt`` 1 and
+    ``copied`` 0 the attention model scores alone.
     """
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "language-model")
     _count_corpus(training.select(text), path).write.partitionBy("kind").parquet(f"{folder}/counts")
@@ -314,14 +413,12 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
     model = Model(*values, query @ keys.T, bias)
 
     scale = np.log10(vocabulary.tokens + 0.5 * (vocabulary.distinct + 1))
-    shared = spark.sparkContext.broadcast((model, vocabulary))
-    memory = np.log10((1 - SPELT - COPIED) / max(vocabulary.tokens, 1))
+    shared = spark.sparkContext.broadcast((model, openings(model, _starts_word(path)), vocabulary))
+    memory = np.log10(max(1 - spelt - copied, 1e-300) / max(vocabulary.tokens, 1))
     of_end = np.log10(vocabulary.ends + 0.5) - scale
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, vocabulary = shared.value
-        tokens = _subwords(path)
-        starts_word = np.array([tokens.decode_single_token_bytes(i).startswith(b" ") for i in range(SUBWORDS)] + [True])
+        model, opening, vocabulary = shared.value
         names = ["doc_id", "word", "n_tokens", "n_known", "base_score", "score"]
         for whole in batches:
             for batch in slices(whole, 1):
@@ -337,19 +434,19 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
                 times = np.full(len(is_word), vocabulary.ends)
                 times[is_word] = np.where(found, vocabulary.counts[slot], 0)
                 remembered = np.log10(np.maximum(times, 1e-300)) + memory
-                by_model = _word_chances(windows_of(batch.column(1), path)[0], model, starts_word) + np.log10(SPELT)
-                copied = np.log10(np.maximum(_earlier_share(hashes, row, np.cumsum(n) - n) * COPIED, 1e-300))
-                by_model[is_word] = np.logaddexp(by_model[is_word] * _LN10, copied * _LN10) / _LN10
+                by_model = word_chances(windows_of(batch.column(1), path)[0], model, opening, _starts_word(path)) + np.log10(spelt)
+                again = np.log10(np.maximum(_earlier_share(hashes, row, np.cumsum(n) - n) * copied, 1e-300))
+                by_model[is_word] = np.logaddexp(by_model[is_word] * _LN10, again * _LN10) / _LN10
                 both = np.logaddexp(remembered * _LN10, by_model * _LN10) / _LN10
                 rare = np.flatnonzero(~found)
-                spelt = by_model[is_word][rare]
+                unremembered = by_model[is_word][rare]
                 both[np.flatnonzero(is_word)[rare]] = 0
                 total = np.add.reduceat(both, end - n)
                 known = np.bincount(row[found], minlength=len(n)) + (vocabulary.ends > 0)
                 columns = [batch.column(0), pa.nulls(len(n), pa.int64()), pa.array(n + 1), pa.array(known), pa.array(base + of_end), pa.array(total)]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
                 empty = [pa.nulls(len(rare), kind) for kind in (pa.int64(), pa.int64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[rare])), pa.array(hashes[rare]), *empty, pa.array(spelt)], names=names)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[rare])), pa.array(hashes[rare]), *empty, pa.array(unremembered)], names=names)
 
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

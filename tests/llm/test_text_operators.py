@@ -173,7 +173,8 @@ def test_attention_learns_from_every_text(spark, monkeypatch):
     assert language_model.score_texts(docs, docs, path).count() == 40
     (start, end), values = trained[0], language_model._values(language_model._count_corpus(docs.select("text"), path))
     windows = language_model.windows_of(pa.array([text_of(i, 60) for i in range(40)]), path)[0]
-    chance = lambda p: language_model.token_chances(windows, language_model.Model(*values, p[0] @ p[1].T, p[2])).mean()
+    opening = language_model.openings(language_model.Model(*values, start[0] @ start[1].T, start[2]), language_model._starts_word(path))
+    chance = lambda p: language_model.token_chances(windows, language_model.Model(*values, p[0] @ p[1].T, p[2]), opening)[0].mean()
     assert chance(end) > chance(start)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cragline.functions.numeric import exact_mean
@@ -75,6 +75,37 @@ def dedupe_gear_reviews(trailspace: DataFrame) -> DataFrame:
     return first_row_per_key(trailspace, ["brand", "model", "rating", "review_text"], "src_row")
 
 
+def brand_complaints(trailspace: DataFrame, k: int = 10) -> DataFrame:
+    """Per brand, the ``k`` words that its bad reviews (rating below 3) use most
+    beyond what bad reviews in general would lead to expect.
+
+    A word counts once per review. Excess is compared in whole numbers, so
+    equal ones are true ties, which go to the first word.
+    """
+    complaints = trailspace.where(F.col("brand").isNotNull() & F.col("review_text").isNotNull() & (F.col("rating") < 3))
+    found = F.regexp_extract_all("review_text", F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    words = complaints.select("brand", F.explode(F.array_distinct(F.transform(found, F.lower))).alias("word"))
+    used = words.groupBy("brand", "word").agg(F.count(F.lit(1)).alias("complaint_rows"))
+    in_all = used.groupBy("word").agg(F.sum("complaint_rows").alias("of_word"))
+    sizes = complaints.groupBy("brand").agg(F.count(F.lit(1)).alias("of_brand"))
+    total = complaints.select(F.count(F.lit(1))).scalar()
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    compared = used.join(in_all, "word").join(sizes, "brand").withColumn("total", total)
+    excess = whole("complaint_rows") * whole("total") - whole("of_brand") * whole("of_word")
+    order = Window.partitionBy("brand").orderBy(F.desc("excess"), "word")
+    return (
+        compared.withColumn("excess", excess)
+        .where("excess > 0")
+        .withColumn("word_rank", F.row_number().over(order))
+        .where(F.col("word_rank") <= k)
+        .select("brand", "word_rank", "word", "complaint_rows", (F.col("of_brand") * F.col("of_word") / F.col("total")).alias("expected_rows"))
+    )
+
+
+def brand_complaints_job(spark: SparkSession, folder: str) -> DataFrame:
+    return brand_complaints(read_export(spark, folder, "trailspace"))
+
+
 def brand_rating_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return brand_rating_summary(read_export(spark, folder, "trailspace"))
 

@@ -265,6 +265,33 @@ def area_route_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return area_route_summary_of_export(mp_routes, normalize_areas(mp_routes))
 
 
+def route_map_tiles(mp_routes: DataFrame, max_zoom: int = 14) -> DataFrame:
+    """Routes and their mean stars per tile of a Web Mercator map, at every
+    zoom level. Points beyond the map's edge (85.05 degrees) are left out.
+
+    Routes are reduced to the finest tiles first; each coarser tile sums the
+    four within it.
+    """
+    latitude = F.radians("latitude")
+    across = (F.col("longitude") + 180) / 360
+    down = (1 - F.ln(F.tan(latitude) + 1 / F.cos(latitude)) / F.pi()) / 2
+    placed = mp_routes.where((F.col("longitude") >= -180) & (F.col("longitude") < 180) & F.col("latitude").between(-85.05, 85.05))
+    finest = placed.groupBy(F.floor(across * 2**max_zoom).alias("x"), F.floor(down * 2**max_zoom).alias("y")).agg(
+        F.count(F.lit(1)).alias("n"), exact_sum(F.col("stars")).alias("stars"), F.count("stars").alias("rated")
+    )
+    steps = F.lit(max_zoom) - F.col("zoom")
+    tile = lambda c: F.call_function("shiftright", F.col(c), steps).cast("int")
+    return (
+        finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+        .groupBy("zoom", tile("x").alias("tile_x"), tile("y").alias("tile_y"))
+        .agg(F.sum("n").alias("route_rows"), exact_ratio(F.sum("stars"), F.sum("rated")).alias("average_stars"))
+    )
+
+
+def route_map_tiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return route_map_tiles(read_export(spark, folder, "mp_routes"))
+
+
 def stars_by_location_level_job(spark: SparkSession, folder: str) -> DataFrame:
     return stars_by_location_level(read_export(spark, folder, "mp_routes"))
 

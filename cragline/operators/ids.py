@@ -22,7 +22,12 @@ from cragline.sources.tables import store_scratch
 
 
 def assign_ids(
-    df: DataFrame, id_col: str, order: list[str], start: int | str | Column = 1, ranges: int | None = None
+    df: DataFrame,
+    id_col: str,
+    order: list[str],
+    start: int | str | Column = 1,
+    ranges: int | None = None,
+    width: str | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows densely from ``start`` in ``order``.
 
@@ -31,7 +36,8 @@ def assign_ids(
     with equal full ordering keys get distinct but arbitrary consecutive ids,
     so callers pass a unique ordering. ``ranges`` only decides how the work is
     dealt out; by default there are as many as shuffle partitions, fewer for
-    small inputs.
+    small inputs. A row takes as many ids as its column ``width`` says, and
+    gets the first of them; without ``width`` it takes one.
     """
     keys = [F.col(c).asc_nulls_first() for c in order]
     rows = store_scratch(df, "unnumbered")
@@ -40,10 +46,12 @@ def assign_ids(
 
     # One row per range: small enough for one ordered window.
     running = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+    taken = F.col(width) if width else F.lit(1)
+    offsets = dealt.groupBy("_range").agg(F.sum(taken).alias("_n")).select(
         "_range", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
     )
     inner = Window.partitionBy("_range").orderBy(*keys)
     base = F.col(start) if isinstance(start, str) else start if isinstance(start, Column) else F.lit(start)
-    number = F.col("_offset") + F.row_number().over(inner) - 1 + base
+    before = F.sum(taken).over(inner.rowsBetween(Window.unboundedPreceding, 0)) - taken
+    number = F.col("_offset") + before + base
     return dealt.join(offsets, "_range").withColumn(id_col, number.cast("bigint")).drop("_range", "_offset")

@@ -31,6 +31,7 @@ from cragline.plans.normalize import (
     normalize_reviews,
     normalize_routes,
     opener_condition,
+    repeated_areas,
     reply_rows,
     with_ids,
 )
@@ -46,6 +47,7 @@ from cragline.sources.tables import (
     read_batch,
     read_batches,
     read_table,
+    store_scratch,
     write_table,
     table_exists,
 )
@@ -80,9 +82,19 @@ def validate_and_load_routes(mp_routes: DataFrame, target: str) -> DataFrame:
 
 
 def written_routes(spark: SparkSession, target: str) -> DataFrame:
+    """Each stored route with its area.
+
+    A location with several areas multiplies its routes. Its few areas are
+    looked up apart, so the multiplied rows need not move.
+    """
     areas = read_table(spark, target, "areas")
-    routes = read_table(spark, target, "routes")
-    return routes.join(areas, routes["location_id"] == areas["area_id"]).select(
+    routes = read_table(spark, target, "routes").drop("route_description")
+    places = areas.groupBy("area_location").agg(F.min("area_id").alias("first_area"), F.count(F.lit(1)).alias("areas"))
+    several = store_scratch(repeated_areas(areas, places).select(areas.columns), "repeated-areas")
+    linked = routes["location_id"] == F.col("area_id")
+    multiplied = routes.join(several, linked)
+    others = routes.join(several, linked, "left_anti").join(areas, linked)
+    return multiplied.unionByName(others).select(
         "route_id", "route_name", "location_id", "area_location", "latitude", "longitude",
         "stars", "route_type", "rating", "pitches", "length", "votes",
     )

@@ -16,7 +16,7 @@ where distinct values are taken).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cragline.functions.numeric import exact_sum
@@ -55,16 +55,25 @@ def normalize_routes(mp_routes: DataFrame, areas: DataFrame) -> DataFrame:
     A location recorded with k coordinate pairs has k areas, so its routes
     appear k times; a null location matches nothing. Values are copied as
     they are: grades stay text, nulls stay null.
+
+    A route is numbered and moved once, with room for k ids, and multiplied
+    only where it is written.
     """
+    places = areas.groupBy("area_location").agg(F.min("area_id").alias("first_area"), F.count(F.lit(1)).alias("areas"))
     links = (
         mp_routes.select("src_row", "location")
-        .join(areas.select("area_id", F.col("area_location").alias("location")), "location")
-        .select("src_row", "area_id")
+        .join(places.withColumnRenamed("area_location", "location"), "location")
+        .select("src_row", "first_area", "areas")
+    )
+    by_id = Window.partitionBy("first_area").orderBy("area_id")
+    copies = _stored(
+        repeated_areas(areas, places).select("first_area", "area_id", (F.row_number().over(by_id) - 1).alias("copy"))
     )
-    return with_ids(mp_routes, links, "route_id", ["src_row", "area_id"]).select(
-        "route_id",
+    numbered = assign_ids(links, "first_id", ["src_row"], width="areas").drop("areas")
+    return mp_routes.join(numbered, "src_row").join(copies, "first_area", "left").select(
+        (F.col("first_id") + F.coalesce("copy", F.lit(0))).alias("route_id"),
         "route_name",
-        F.col("area_id").alias("location_id"),
+        F.coalesce("area_id", "first_area").alias("location_id"),
         "stars",
         "route_type",
         "rating",
@@ -75,6 +84,12 @@ def normalize_routes(mp_routes: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+def repeated_areas(areas: DataFrame, places: DataFrame) -> DataFrame:
+    """The areas whose location has several, with its ``first_area``. They are
+    few, but most rows of the routes table may belong to them."""
+    return areas.join(places.where("areas > 1"), "area_location")
+
+
 def normalize_brands(trailspace: DataFrame) -> DataFrame:
     """One brand per distinct brand spelling (a null brand is one row too)."""
     spellings = trailspace.groupBy("brand").agg(F.min("src_row").alias("first_row"))

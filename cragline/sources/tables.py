@@ -66,7 +66,8 @@ def write_table(
         return False
     if mode not in ("errorifexists", "resume", "overwrite"):
         raise ValueError(f"unknown mode {mode!r}")
-    df.write.mode("errorifexists").parquet(f"{target}/{name}/{_run_name()}")
+    # Neighbouring rows may be copies of one long text, which zstd stores once.
+    df.write.mode("errorifexists").parquet(f"{target}/{name}/{_run_name()}", compression="zstd")
     return True
 
 

@@ -22,3 +22,10 @@ def test_ids_start_from_column(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "src_row bigint")
     assert assign_ids(df, "rid", ["src_row"]).count() == 0
+
+
+def test_rows_take_as_many_ids_as_their_width(spark):
+    df = spark.createDataFrame([(i, i % 3 + 1) for i in range(300)], "src_row bigint, n int")
+    got = assign_ids(df, "rid", ["src_row"], ranges=7, width="n").orderBy("src_row").collect()
+    taken = [i for row in got for i in range(row.rid, row.rid + row.n)]
+    assert taken == list(range(1, 601))

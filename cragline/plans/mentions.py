@@ -2,9 +2,8 @@
 
 Names are matched as phrases of whole words. Every post yields its runs of as
 many words as some name has, and an equality join keeps the runs that are
-names, so no post is compared with a list of names. The distinct names are
-stored first: Spark then knows their size and sends them to the posts if they
-are few, and shuffles both sides by phrase if not.
+names, so no post is compared with a list of names. Most runs are no name; a
+bitmap of the names drops them where they arise, so few are ever shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cragline.functions.numeric import exact_mean
 from cragline.functions.text import shingles_of
+from cragline.operators.membership import possibly_listed
 from cragline.operators.spread import spread
 from cragline.sources.exports import read_export
 from cragline.sources.tables import store_scratch
@@ -59,7 +59,8 @@ def forum_route_mentions(mp_routes: DataFrame, review_forum: DataFrame, min_word
     posts = spread(review_forum.where(F.col("review_text").isNotNull()).select("src_row", "review_text", "likes"), "src_row")
     worded = posts.select("likes", phrase(F.col("review_text")).alias("words"))
     phrases = F.concat(F.array().cast("array<string>"), *[shingles_of(F.col("words"), width) for width in widths])
-    mentions = worded.select("likes", F.explode(phrases).alias("name")).join(names.select("name"), "name")
+    said = possibly_listed(worded.select("likes", F.explode(phrases).alias("name")), names.select("name"), "name")
+    mentions = said.join(names.select("name"), "name")
     counts = mentions.groupBy("name").agg(F.count(F.lit(1)).alias("mention_rows"), F.coalesce(F.sum("likes"), F.lit(0)).alias("mention_likes"))
     return names.join(counts, "name").select("name", "route_rows", "average_stars", "mention_rows", "mention_likes")
 

@@ -54,6 +54,10 @@ def pairs_within(
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"), *same
     )
+    if same:
+        # Only points that share these values with another one can pair.
+        shared = pts.groupBy(*same).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*same)
+        pts = pts.join(shared, same, "left_semi")
     cx, cy, cz = _cells(F.col("_lat"), F.col("_lon"), side)
     home = pts.select("*", cx.alias("_cx"), cy.alias("_cy"), cz.alias("_cz"))
     steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])

@@ -157,3 +157,11 @@ def test_first_row_per_key_keeps_raw_values(spark):
     df = spark.createDataFrame([(1, "a", -0.0), (2, "a", 0.0), (3, None, None), (4, None, None)], "r long, k string, v double")
     got = sorted(map(tuple, first_row_per_key(df, ["k", "v"], "r").collect()), key=lambda t: t[0])
     assert len(got) == 2 and got[0][0] == 1 and str(got[0][2]) == "-0.0" and got[1] == (3, None, None)
+
+
+def test_points_alone_with_their_name_are_dropped_before_the_search(spark):
+    pts = [(i, 10.0, 20.0, f"n{i}") for i in range(50)] + [(50, 10.0, 20.0, "n7"), (51, 10.0, 20.0, None), (52, 10.0, 20.0, None)]
+    df = spark.createDataFrame(pts, "id long, latitude double, longitude double, name string")
+    pairs = pairs_within(df, "id", 2.0, same=["name"])
+    assert [(r[0], r[1]) for r in pairs.collect()] == [(7, 50)]
+    assert "LeftSemi" in pairs._jdf.queryExecution().optimizedPlan().toString()

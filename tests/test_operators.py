@@ -85,6 +85,16 @@ def test_similar_pairs_of_one_large_group(spark):
     assert sorted(got) == list(itertools.combinations(range(250), 2))
 
 
+def test_similar_pairs_of_sets_made_from_texts(spark):
+    """Items that carry texts instead of their sets give the same pairs."""
+    texts = ["a b c d e f g h i j", "j i h g f e d c b a", "a b c d e f g h i j k", "a a b b", "x y z", ""]
+    items = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    words = lambda t: F.array_distinct(F.split(t, " "))
+    from_texts = similar_pairs(items, "id", "t", 0.9, set_of=words).collect()
+    assert sorted(from_texts) == sorted(similar_pairs(items.select("id", words("t").alias("s")), "id", "s", 0.9).collect())
+    assert {(a, b): s for a, b, s in from_texts} == {(0, 1): 1.0, (0, 2): 10 / 11, (1, 2): 10 / 11}
+
+
 def test_similar_pairs_find_every_close_pair(spark):
     rng = random.Random(11)
     vocab = [f"w{i}" for i in range(400)]

@@ -89,17 +89,54 @@ def _subwords(path: str) -> tiktoken.Encoding:
 
 
 def _encode_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of all words, and how many each has; equal words are
-    encoded once."""
+    """The token ids of all words, and how many each has."""
     if not len(starts):
         return np.zeros(0, np.int16), np.zeros(0, np.int64)
-    _, first, which = np.unique(span_hashes(data, starts, ends, lower=True), return_index=True, return_inverse=True)
-    whole = data.tobytes()
-    words = b" ".join([b"", *(whole[start:end] for start, end in zip(starts[first].tolist(), ends[first].tolist(), strict=True))])
-    ids = _subwords(path).encode_to_numpy(words.lower().decode("utf-8", "replace"), disallowed_special=()).astype(np.int16)
-    at = np.flatnonzero(_starts_word(path)[ids])
-    n = np.diff(np.append(at, len(ids)))[which]
-    return ids[np.arange(n.sum()) + np.repeat(at[which] - np.cumsum(n) + n, n)], n
+    met = pa.array(span_hashes(data, starts, ends, lower=True)).dictionary_encode()
+    which = met.indices.to_numpy()
+    one = np.empty(len(met.dictionary), np.int64)
+    one[which] = np.arange(len(which))
+    words = _words(path)
+    at, n = (x[which] for x in words.encode(met.dictionary.to_numpy(), data, starts[one], ends[one]))
+    return words.ids[np.arange(n.sum()) + np.repeat(at - np.cumsum(n) + n, n)], n
+
+
+class Words:
+    """The tokens of the words met so far, by hash, so that a frequent word is
+    encoded once; forgotten when there are more than ``most`` tokens."""
+
+    def __init__(self, path: str, most: int = 1 << 22):
+        self.path, self.most = path, most
+        self._forget()
+
+    def _forget(self) -> None:
+        # Begins with a word of no tokens, so that there is always one.
+        self.hashes, self.at, self.n, self.ids = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int16)
+
+    def encode(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For distinct words, where their tokens begin in ``ids``, and how
+        many there are."""
+        if len(self.ids) > self.most:
+            self._forget()
+        new = np.flatnonzero(self.hashes.take(np.searchsorted(self.hashes, hashes), mode="clip") != hashes)
+        if len(new):
+            new = new[np.argsort(hashes[new])]
+            whole = data.tobytes()
+            text = b" ".join([b"", *(whole[start:end] for start, end in zip(starts[new].tolist(), ends[new].tolist(), strict=True))])
+            ids = _subwords(self.path).encode_to_numpy(text.lower().decode("utf-8", "replace"), disallowed_special=()).astype(np.int16)
+            at = np.flatnonzero(_starts_word(self.path)[ids])
+            place = np.searchsorted(self.hashes, hashes[new])
+            self.hashes = np.insert(self.hashes, place, hashes[new])
+            self.at = np.insert(self.at, place, at + len(self.ids))
+            self.n = np.insert(self.n, place, np.diff(np.append(at, len(ids))))
+            self.ids = np.concatenate([self.ids, ids])
+        place = np.searchsorted(self.hashes, hashes)
+        return self.at[place], self.n[place]
+
+
+@lru_cache(maxsize=2)
+def _words(path: str) -> Words:
+    return Words(path)
 
 
 @lru_cache(maxsize=2)
@@ -148,22 +185,23 @@ def _spans(windows: np.ndarray) -> Iterator[np.ndarray]:
 def _attend(windows: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each predicted place and distance: the attention, the value's
     probability of the token that stands there, and whether one does."""
-    target, last = windows[:, REACH:], windows[:, REACH - 1 : -1]
-    there = target >= 0
-    target, last = np.where(there, target, 0), np.where(last >= 0, last, 0)
+    there, seen = windows[:, REACH:] >= 0, np.maximum(windows, 0)
+    target, line = seen[:, REACH:], seen * KINDS
+    last = line[:, REACH - 1 : -1]
     attention = np.empty((REACH, *target.shape), np.float32)
     chance = np.empty_like(attention)
     for d in range(1, REACH + 1):
-        seen = windows[:, REACH - d : WINDOW - d]
-        seen = np.where(seen >= 0, seen, 0)
-        attention[d - 1] = model.scores.reshape(-1).take(last * KINDS + seen) + model.bias[d - 1]
-        chance[d - 1] = model.values[min(d, TABLES) - 1].reshape(-1).take(seen * KINDS + target)
+        before = slice(REACH - d, WINDOW - d)
+        np.add(model.scores.reshape(-1).take(last + seen[:, before]), model.bias[d - 1], out=attention[d - 1])
+        chance[d - 1] = model.values[min(d, TABLES) - 1].reshape(-1).take(line[:, before] + target)
     for span in _spans(windows):
         place = span * KINDS + target
         slot = _hashed(place, KEPT_BITS)
         chance[0] = np.where(model.places.take(slot) == place, model.after.take(slot), 0) + model.rest.take(span) * chance[0]
-    attention = np.exp(attention - attention.max(axis=0))
-    return attention / attention.sum(axis=0), chance, there
+    attention -= attention.max(axis=0)
+    np.exp(attention, out=attention)
+    attention /= attention.sum(axis=0)
+    return attention, chance, there
 
 
 class Openings(NamedTuple):

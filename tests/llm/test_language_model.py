@@ -50,3 +50,24 @@ def test_windows_predict_every_token_once():
             at = k * (language_model.WINDOW - language_model.REACH)
             want = line[at : at + language_model.WINDOW]
             assert window == want + [-1] * (language_model.WINDOW - len(want))
+
+
+@pytest.mark.parametrize("most", [0, 1 << 20])
+def test_words_met_before_are_not_encoded_again(monkeypatch, most):
+    """Unless they were forgotten; the tokens are the same either way."""
+    words, encoded = language_model.Words(VOCABULARY, most), []
+    monkeypatch.setattr(language_model, "_words", lambda path: words)
+    subwords = language_model._subwords(VOCABULARY)
+
+    class Counting:
+        def encode_to_numpy(self, text, **kwargs):
+            encoded.append(text)
+            return subwords.encode_to_numpy(text, **kwargs)
+
+    monkeypatch.setattr(language_model, "_subwords", lambda path: Counting())
+    first, _ = language_model.windows_of(pa.array(["one Two three one", "two café"]), VOCABULARY)
+    again, _ = language_model.windows_of(pa.array(["one two three one", "Two café"]), VOCABULARY)
+    more, _ = language_model.windows_of(pa.array(["four one"]), VOCABULARY)
+    assert (first == again).all()
+    assert subwords.decode(more[0][(more[0] >= 0) & (more[0] < language_model.EDGE)].tolist()) == " four one"
+    assert sorted(" ".join(encoded).split()) == sorted(["one", "two", "three", "café"] * (2 if most == 0 else 1) + ["four"] + ["one"] * (most == 0))

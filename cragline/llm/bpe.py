@@ -41,9 +41,10 @@ def byte_letters() -> list[str]:
 
 
 class _Memory(dict):
-    """Encodings of pieces met so far; forgotten when there are too many."""
+    """Encodings of pieces met so far; forgotten when there are too many, as
+    every process that encodes keeps them between its tasks."""
 
-    def __init__(self, encode, most: int = 500_000):
+    def __init__(self, encode, most: int = 1 << 18):
         super().__init__()
         self.encode, self.most = encode, most
 
@@ -91,7 +92,7 @@ class PrefixBpe:
         # side at most, so a text may be cut there and its parts remembered.
         self._inner_space = regex.compile(r"\s \s")
         self._words = _Memory(self._encode_word)
-        self._first_parts = _Memory(self._encode_part)
+        self._first_parts = _Memory(self._encode_part, 1 << 15)
         self._parts = _Memory(lambda part: self._encode_part(" " + part))
         self._joined = np.frombuffer(b"".join(self._bytes), np.uint8)
         self._lengths = np.array([len(b) for b in self._bytes])
@@ -127,7 +128,7 @@ class PrefixBpe:
                     i, j = (i + 1, j) if x_ends <= y_ends else (i, j + 1)
                     continue
                 break
-            if len(self._fits) >= 2_000_000:
+            if len(self._fits) >= 1 << 19:
                 self._fits.clear()
             self._fits[a, b] = fits
         return fits
@@ -187,7 +188,7 @@ def _each_text(docs: DataFrame, vocabulary: str, text: str, keep: tuple[str, ...
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(vocabulary)
         for batch in batches:
-            for part in slices(batch, len(keep)):
+            for part in slices(batch, len(keep), 1 << 20):
                 rows = (tuple(columns(bpe, x.as_py() or "")) for x in part.column(len(keep)))
                 made = [pa.array(c) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *made], names=[*keep, *(c.split()[0] for c in schema.split(", "))])

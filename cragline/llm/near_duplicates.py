@@ -44,8 +44,8 @@ FULL_IDF = 2.0
 MORE_CENTRES = 32
 BINS = 64
 _BLOCK = 1 << 15
-#: Bytes of text on either side of the comparisons made together.
-_COMPARED = 1 << 20
+#: Bytes of text whose shingles are held together, on either side of comparisons.
+_TOGETHER = 1 << 20
 
 _random = np.random.default_rng(11)
 _ODD = _random.integers(1, 1 << 62, SAMPLES + BAND_SAMPLES + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -149,7 +149,7 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
         seen, rows = np.zeros(TABLE, np.int64), 0
         for batch in batches:
             rows += batch.num_rows
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, _TOGETHER):
                 seen += np.bincount(Shingles(part.column(0)).bucket, minlength=TABLE)
         places = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(places, -1)), pa.array(np.append(seen[places], rows))], names=["bucket", "n"])
@@ -171,7 +171,7 @@ def _signatures(rows: DataFrame, idf: np.ndarray) -> DataFrame:
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 2):
+            for part in slices(batch, 2, _TOGETHER):
                 shingles = Shingles(part.column(2), idf)
                 bands = shingles.bands()
                 bins = np.bincount(shingles.row * BINS + (shingles.value % np.uint64(BINS)).astype(np.int64), shingles.weight, part.num_rows * BINS)
@@ -207,7 +207,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (both for one in slices(batch, 2, _COMPARED) for both in slices(one, 3, _COMPARED)):
+            for part in (both for one in slices(batch, 2, _TOGETHER) for both in slices(one, 3, _TOGETHER)):
                 similar = similarities(part.column(2), part.column(3), idf) >= least - 1e-9
                 yield part.select([0, 1]).filter(pa.array(similar))
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -122,6 +123,18 @@ def test_tiny_sources_reach_their_targets_beside_a_huge_one(spark):
     assert sum(r.taken for r in rows if r.source == "huge") == pytest.approx(200_050 - 150, rel=0.01)
 
 
+def test_remembered_encodings_stay_small():
+    """However many different words a process meets."""
+    encoder = bpe.PrefixBpe(bpe.default_vocabulary())
+    tracemalloc.start()
+    for memory in (encoder._words, encoder._first_parts, encoder._parts):
+        memory.encode = str.encode
+        assert all(memory[f"word-{i}"] == b"word-%d" % i for i in range(400_000))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 100e6
+
+
 def test_bpe_equals_the_library(odd, odd_rows):
     from tokenizers import Tokenizer
 

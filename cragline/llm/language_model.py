@@ -57,6 +57,10 @@ TRAINING_WINDOWS, TRAINING_TEXTS = 20_000, 600
 STEPS, BATCH = 300, 256
 #: Words at least this frequent, so at most so many, are looked up in memory.
 FREQUENT = 1 << 20
+#: Bytes of text whose words and tokens are held together, and counts that wait
+#: to be summed: a process that works on texts needs memory for so many.
+TOGETHER = 1 << 20
+WAITING = 1 << 20
 _LN10 = np.log(10)
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -292,7 +296,7 @@ def _train_on_all(texts: DataFrame, path: str, values: tuple[np.ndarray, ...], s
             nonlocal seen
             for batch in batches:
                 for part in slices(batch, 0):
-                    windows = random.permutation(windows_of(part.column(0), path)[0])
+                    windows = random.permutation(np.concatenate([windows_of(few.column(0), path)[0] for few in slices(part, 0, TOGETHER)]))
                     seen += len(windows)
                     yield from (windows[at : at + 4 * BATCH] for at in range(0, len(windows), 4 * BATCH))
 
@@ -330,8 +334,33 @@ def _earlier_share(hashes: np.ndarray, row: np.ndarray, first: np.ndarray) -> np
 
 def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The counts of all parts, those of equal places summed."""
-    places, which = np.unique(np.concatenate([places for places, _ in counts]), return_inverse=True)
-    return places, np.bincount(which, np.concatenate([n for _, n in counts])).astype(np.int64)
+    places, n = (np.concatenate(c) for c in zip(*counts, strict=True))
+    order = np.argsort(places)
+    places = places[order]
+    first = np.flatnonzero(np.append(True, places[1:] != places[:-1])[: len(places)])
+    return places[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+class Counts:
+    """Counts by place, summed whenever more than ``most`` wait. What is then
+    still more than half of that is handed out."""
+
+    def __init__(self, most: int = WAITING):
+        self.most, self.parts, self.waiting = most, [], 0
+
+    def add(self, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        self.parts.append(np.unique(places, return_counts=True))
+        self.waiting += len(self.parts[-1][0])
+        if self.waiting > self.most:
+            self.parts = [_summed(self.parts)]
+            self.waiting = len(self.parts[0][0])
+            if self.waiting > self.most // 2:
+                yield from self.rest()
+
+    def rest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if self.parts:
+            yield _summed(self.parts)
+        self.parts, self.waiting = [], 0
 
 
 def _count_corpus(texts: DataFrame, path: str) -> DataFrame:
@@ -341,27 +370,28 @@ def _count_corpus(texts: DataFrame, path: str) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, texts_seen = np.zeros((TABLES, KINDS * KINDS), np.int64), 0
-        after: list[tuple[np.ndarray, np.ndarray]] = []
+        words, after = Counts(), Counts()
         rows = lambda kind, place, n: pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(n), kind, np.int32)), pa.array(place, pa.int64()), pa.array(n, pa.int64())], names=["kind", "place", "n"]
         )
         for batch in batches:
             texts_seen += batch.num_rows
-            words, n = np.unique(np.concatenate([_word_hashes(part.column(0))[0] for part in slices(batch, 0)] or [np.zeros(0, np.int64)]), return_counts=True)
-            yield rows(0, words, n)
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, TOGETHER):
+                for found in words.add(_word_hashes(part.column(0))[0]):
+                    yield rows(0, *found)
                 windows = windows_of(part.column(0), path)[0].astype(np.int64)
                 target = windows[:, REACH:]
                 for d in range(1, TABLES + 1):
                     place = windows[:, REACH - d : WINDOW - d] * KINDS + target
                     pairs[d - 1] += np.bincount(place[target >= 0], minlength=KINDS * KINDS)
-                after += [np.unique((span * KINDS + target)[target >= 0], return_counts=True) for span in _spans(windows)]
-                if sum(len(places) for places, _ in after) > 1 << 22:
-                    yield rows(2, *_summed(after))
-                    after = []
+                for span in _spans(windows):
+                    for found in after.add((span * KINDS + target)[target >= 0].astype(np.int32)):
+                        yield rows(2, *found)
         yield rows(0, [None], [texts_seen])
-        if after:
-            yield rows(2, *_summed(after))
+        for found in words.rest():
+            yield rows(0, *found)
+        for found in after.rest():
+            yield rows(2, *found)
         places = np.flatnonzero(pairs)
         yield rows(1, places, pairs.reshape(-1)[places])
 
@@ -459,7 +489,7 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
         model, opening, vocabulary = shared.value
         names = ["doc_id", "word", "n_tokens", "n_known", "base_score", "score"]
         for whole in batches:
-            for batch in slices(whole, 1):
+            for batch in slices(whole, 1, TOGETHER):
                 hashes, n = _word_hashes(batch.column(1))
                 row = np.repeat(np.arange(len(n)), n)
                 slot = _slot(hashes)

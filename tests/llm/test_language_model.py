@@ -1,8 +1,11 @@
 import itertools
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +74,43 @@ def test_words_met_before_are_not_encoded_again(monkeypatch, most):
     assert (first == again).all()
     assert subwords.decode(more[0][(more[0] >= 0) & (more[0] < language_model.EDGE)].tolist()) == " four one"
     assert sorted(" ".join(encoded).split()) == sorted(["one", "two", "three", "café"] * (2 if most == 0 else 1) + ["four"] + ["one"] * (most == 0))
+
+
+def test_sums_of_counts_are_those_of_all_places():
+    """However many wait before they are summed."""
+    places = np.random.default_rng(4).integers(0, 50, (20, 30))
+    want = dict(zip(*(x.tolist() for x in np.unique(places, return_counts=True)), strict=True))
+    for most in (0, 60, 1 << 20):
+        counts, found = language_model.Counts(most), {}
+        for part in [*places, places[0, :0]]:
+            for at, n in counts.add(part):
+                found |= {a: found.get(a, 0) + b for a, b in zip(at.tolist(), n.tolist(), strict=True)}
+        for at, n in counts.rest():
+            found |= {a: found.get(a, 0) + b for a, b in zip(at.tolist(), n.tolist(), strict=True)}
+        assert found == want and not list(counts.rest())
+
+
+def test_counting_holds_little_of_its_texts(spark):
+    """A process counts 12 MB of text, whose words are made up for the test."""
+
+    class Texts:
+        def mapInArrow(self, work, schema):
+            self.work = work
+            return self
+
+        def groupBy(self, *keys):
+            return self
+
+        def agg(self, *sums):
+            return self
+
+    r = random.Random(5)
+    words = ["".join(r.choices("abcdefgh", k=5)) for _ in range(20_000)]
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(r.choices(words, k=1000)) for _ in range(2000)]})
+    work = language_model._count_corpus(Texts(), VOCABULARY).work
+    tracemalloc.start()
+    counted = sum(rows.filter(pc.equal(rows["kind"], 0)).column(2).to_numpy().sum() for rows in work([batch]))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counted == 2000 * 1000 + 2000
+    assert most < 150e6

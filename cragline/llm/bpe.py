@@ -41,8 +41,7 @@ def byte_letters() -> list[str]:
 
 
 class _Memory(dict):
-    """Encodings of pieces met so far; forgotten when there are too many, as
-    every process that encodes keeps them between its tasks."""
+    """Encodings of pieces met so far; forgotten when there are too many."""
 
     def __init__(self, encode, most: int = 1 << 18):
         super().__init__()
@@ -85,7 +84,7 @@ class PrefixBpe:
             a, b = vocab[left], vocab[right]
             self._order[a, b] = order
             self._made_of.setdefault(vocab[left + right], (order, a, b))
-        self._edges = {i: (self._edge(i, 1), self._edge(i, 2)) for i in vocab.values()}
+        self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self._fits: dict[tuple[int, int], bool] = {}
         self._split = regex.compile(SPLIT)
         # A match of SPLIT starts at every space that has white space on one
@@ -98,15 +97,22 @@ class PrefixBpe:
         self._lengths = np.array([len(b) for b in self._bytes])
         self._starts = np.cumsum(self._lengths) - self._lengths
 
+    def forget(self) -> None:
+        """Drop what was remembered of the texts met so far."""
+        for memory in (self._words, self._first_parts, self._parts, self._fits):
+            memory.clear()
+
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The pieces at the left (1) or right (2) edge of a token while it is
         merged, from its outer byte up, each with the merge that ends it."""
-        pieces, ends = [], NEVER
-        while True:
-            pieces.append((token, ends))
-            if token not in self._made_of:
-                return pieces[::-1]
-            ends, token = self._made_of[token][0], self._made_of[token][side]
+        edge = self._edges.get((token, side))
+        if edge is None:
+            edge, piece, ends = [], token, NEVER
+            while piece in self._made_of:
+                edge.append((piece, ends))
+                ends, piece = self._made_of[piece][0], self._made_of[piece][side]
+            edge = self._edges[token, side] = [*edge, (piece, ends)][::-1]
+        return edge
 
     def _may_follow(self, a: int, b: int) -> bool:
         """Whether merging the bytes of ``a`` and ``b`` together leaves the two
@@ -115,7 +121,7 @@ class PrefixBpe:
         comes first."""
         fits = self._fits.get((a, b))
         if fits is None:
-            left, right = self._edges[a][1], self._edges[b][0]
+            left, right = self._edge(a, 2), self._edge(b, 1)
             i = j = 0
             while True:
                 (x, x_ends), (y, y_ends) = left[i], right[j]
@@ -192,6 +198,8 @@ def _each_text(docs: DataFrame, vocabulary: str, text: str, keep: tuple[str, ...
                 rows = (tuple(columns(bpe, x.as_py() or "")) for x in part.column(len(keep)))
                 made = [pa.array(c) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *made], names=[*keep, *(c.split()[0] for c in schema.split(", "))])
+        # The process lives on and may do other work next.
+        bpe.forget()
 
     narrow = docs.select(*keep, text)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields[: len(keep)])

@@ -135,6 +135,16 @@ def test_remembered_encodings_stay_small():
     assert most < 100e6
 
 
+def test_a_process_keeps_no_texts_between_tasks():
+    """Nor does a new encoder hold more than its vocabulary."""
+    encoder = bpe.PrefixBpe(bpe.default_vocabulary())
+    assert not encoder._edges
+    ids = encoder.encode("Routes are long, aren't they")
+    encoder.forget()
+    assert not any((encoder._words, encoder._first_parts, encoder._parts, encoder._fits))
+    assert encoder.encode("Routes are long, aren't they") == ids
+
+
 def test_bpe_equals_the_library(odd, odd_rows):
     from tokenizers import Tokenizer
 

@@ -3,9 +3,12 @@
 Each tree cuts the vectors in two again and again, at the median along the
 line between two random vectors, so near ones mostly stay together. The upper
 cuts are learnt from a bounded sample and deal all vectors out to groups of
-about ``GROUP`` rows; a task cuts its group further and compares the vectors
-of each small block with one another. What one tree separates another keeps
-together, and the best neighbours over all trees are returned.
+about ``GROUP`` rows; a task cuts its group further, in several ways, and
+compares the vectors of each small block with one another. What one cut
+separates another keeps together, and the best neighbours over all are returned.
+
+Only the upper cuts move vectors. A task keeps the best of all its own cuts, so
+further ones find more neighbours without sending more.
 
 Cuts go by the median and equal vectors are dealt to both sides, so no group
 outgrows the others however the vectors cluster.
@@ -20,8 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TREES = 8
-GROUP = 10_000
+#: Ways to deal the vectors out to groups, and to cut each group into blocks.
+TREES = 3
+CUTS = 4
+#: Ways to cut vectors that fit into one group; each is a task of its own.
+SINGLE_CUTS = 8
+GROUP = 40_000
 BLOCK = 500
 #: Vectors from which the upper cuts are learnt, whatever the input.
 SAMPLE = 50_000
@@ -82,17 +89,39 @@ def nearest_in_block(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarra
     return near, ((vectors[:, None] - vectors[near]) ** 2).sum(axis=2)
 
 
-def nearest_neighbours(points: DataFrame, k: int, trees: int = TREES, group: int = GROUP, block: int = BLOCK, sample: int = SAMPLE) -> DataFrame:
+def _best(near: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """In each row the ``k`` nearest different neighbours, the missing last."""
+    order = np.lexsort((near, distance), axis=1)
+    near, distance = np.take_along_axis(near, order, 1), np.take_along_axis(distance, order, 1)
+    # A neighbour found again has the same distance, so it comes next.
+    distance[:, 1:][near[:, 1:] == near[:, :-1]] = np.inf
+    order = np.argsort(distance, axis=1, kind="stable")[:, :k]
+    return np.take_along_axis(near, order, 1), np.take_along_axis(distance, order, 1)
+
+
+def nearest_neighbours(
+    points: DataFrame,
+    k: int,
+    trees: int = TREES,
+    cuts: int = CUTS,
+    single_cuts: int = SINGLE_CUTS,
+    group: int = GROUP,
+    block: int = BLOCK,
+    sample: int = SAMPLE,
+) -> DataFrame:
     """``points(id bigint, vector array<double>)`` -> ``id``, ``place`` (from
     1), ``neighbour`` and ``distance`` for the ``k`` nearest others found.
 
-    The result is approximate: more ``trees`` or larger blocks find more of
-    the true neighbours. Ids must be unique, vectors of one length and finite.
+    The result is approximate: more ``trees``, ``cuts`` or larger blocks find
+    more of the true neighbours. Ids must be unique, vectors of one length and
+    finite.
     """
     drawn = [row.vector for row in points.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").collect()]
     depth = max(0, (points.count() - 1) // group).bit_length()
     # Enough sampled vectors on either side of the lowest cuts.
     depth = min(depth, max(0, (len(drawn) // 16).bit_length() - 1))
+    if depth == 0:
+        trees, cuts = single_cuts, 1
     random = np.random.default_rng(1)
     drawn = np.array(drawn or [[0.0]], np.float64)
     forest = [_upper_cuts(drawn, depth, random) for _ in range(trees)]
@@ -114,15 +143,23 @@ def nearest_neighbours(points: DataFrame, k: int, trees: int = TREES, group: int
         vectors, ids = _matrix(rows["vector"]), rows["id"].to_numpy()
         order = np.argsort(ids)
         vectors, ids = vectors[order], ids[order]
-        found = []
-        for part in _blocks(vectors, block, np.random.default_rng(rows["tree"][0].as_py())):
-            near, distance = nearest_in_block(vectors[part], k)
-            found.append((np.repeat(ids[part], near.shape[1]), ids[part][near].reshape(-1), distance.reshape(-1)))
-        return pa.Table.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=["id", "neighbour", "distance"])
+        near, distance = np.full((len(ids), cuts * k), -1), np.full((len(ids), cuts * k), np.inf)
+        for cut in range(cuts):
+            for part in _blocks(vectors, block, np.random.default_rng(rows["tree"][0].as_py() * cuts + cut)):
+                places, apart = nearest_in_block(vectors[part], k)
+                columns = slice(cut * k, cut * k + places.shape[1])
+                near[part, columns], distance[part, columns] = part[places], apart
+        near, distance = _best(near, distance, k)
+        found = np.isfinite(distance)
+        ends = np.concatenate([[0], found.sum(axis=1).cumsum()]).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (distance[found], ids[near[found]])]
+        return pa.Table.from_arrays([pa.array(ids), *lists], names=["id", "distance", "neighbour"])
 
     coins = points.select("id", "vector", F.xxhash64("id", F.lit(2)).alias("coin"))
     dealt = coins.mapInArrow(deal, "tree bigint, node bigint, id bigint, vector array<double>")
-    pairs = dealt.groupBy("tree", "node").applyInArrow(search, "id bigint, neighbour bigint, distance double")
-    best = pairs.groupBy("id").agg(F.slice(F.array_sort(F.collect_set(F.struct("distance", "neighbour"))), 1, k).alias("best"))
+    found = dealt.groupBy("tree", "node").applyInArrow(search, "id bigint, distance array<double>, neighbour array<bigint>")
+    lists = found.groupBy("id").agg(F.collect_list(F.struct("distance", "neighbour")).alias("lists"))
+    near = F.flatten(F.transform("lists", lambda l: F.arrays_zip(l.distance.alias("distance"), l.neighbour.alias("neighbour"))))
+    best = lists.select("id", F.slice(F.array_sort(F.array_distinct(near)), 1, k).alias("best"))
     placed = best.select("id", F.posexplode("best").alias("at", "near"))
     return placed.select("id", (F.col("at") + 1).alias("place"), "near.neighbour", F.sqrt("near.distance").alias("distance"))

@@ -32,6 +32,27 @@ def test_equal_vectors_are_dealt_to_several_groups(spark):
     assert recall(spark, points, 5, group=100, block=60) >= 0.9
 
 
+def moved_rows(plan):
+    """Rows sent through the shuffles of an executed plan."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return moved_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return moved_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(moved_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_more_cuts_find_more_but_move_no_more_rows(spark):
+    vectors = np.random.default_rng(6).normal(size=(900, 6)).tolist()
+    points = spark.createDataFrame(list(enumerate(vectors)), "id long, vector array<double>")
+    found = nearest_neighbours(points, 5, group=300, block=60)
+    assert len(found.collect()) == 900 * 5
+    # A vector and a list of neighbours for each of the three trees.
+    assert 0 < moved_rows(found._jdf.queryExecution().executedPlan()) <= 900 * 3 * 2
+    assert recall(spark, points, 5, group=300, block=60) > recall(spark, points, 5, cuts=1, group=300, block=60)
+
+
 def test_few_or_no_vectors(spark):
     one = spark.createDataFrame([(1, [1.0])], "id long, vector array<double>")
     assert nearest_neighbours(one, 3).collect() == [] == nearest_neighbours(one.limit(0), 3).collect()

forum_route_mentions: test phrases against the name bitmap without copying it

Symptom: forum_route_mentions spent most of its CPU time in the stage that cuts posts into phrases and drops those that are no route name.
Evidence: 54 million phrases of 420,000 posts were each tested by copying a 4 KB page of the bitmap and turning one byte into hexadecimal text and back; the stage took 89 s of JVM CPU and 3 s of GC.
Fix: keep the pages as arrays of 64-bit numbers, which Spark reads in place, and take a phrase's bit from its hash by a mask, so the hash is no longer computed again for null checks. The same phrases pass as before.
Effect: at 1 GB of input CPU 1598 -> 1002 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 508 -> 508 MB; at 6 GB of input CPU 8850 -> 4788 s, shuffle 4.12 -> 4.12 GB, spill 0.17 -> 0.17 GB, read 1.88 -> 1.88 GB, longest task 61 -> 35 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 1374 -> 875 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 508 -> 508 MB.

@@ -22,18 +22,27 @@ def possibly_listed(rows: DataFrame, listed: DataFrame, column: str, most_bits:
     """The ``rows`` whose ``column`` may equal one of ``listed``: all that do,
     and few others."""
     bits = max(PAGE, min(most_bits, 1 << (16 * listed.count()).bit_length()))
-    slot = F.pmod(F.xxhash64(column), F.lit(bits))
+    slot = F.xxhash64(column).bitwiseAND(F.lit(bits - 1))
+    page, at = F.shiftright("_slot", PAGE.bit_length() - 1), F.col("_slot") % PAGE
     pages = store_scratch(
         listed.where(F.col(column).isNotNull())
         .select(slot.alias("_slot"))
-        .groupBy(F.floor(F.col("_slot") / PAGE).alias("_page"))
-        .agg(F.bitmap_construct_agg(F.col("_slot") % PAGE).alias("_bits")),
+        .groupBy(page.alias("_page"))
+        .agg(_numbers(F.bitmap_construct_agg(at)).alias("_bits")),
         "listed-bits",
     )
-    marked = rows.where(F.col(column).isNotNull()).withColumn("_slot", slot).withColumn("_page", F.floor(F.col("_slot") / PAGE))
-    return marked.join(F.broadcast(pages), "_page").where(_is_set(F.col("_bits"), F.col("_slot") % PAGE)).select(rows.columns)
+    marked = rows.where(F.col(column).isNotNull()).withColumn("_slot", slot).withColumn("_page", page)
+    return marked.join(F.broadcast(pages), "_page").where(_is_set(F.col("_bits"), at)).select(rows.columns)
 
 
-def _is_set(bitmap: Column, at: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bitmap, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.getbit(byte, (at % 8).cast("int")) == 1
+def _numbers(bitmap: Column) -> Column:
+    """The bitmap as 64-bit numbers: Spark reads one number of an array in
+    place, but copies a whole binary value to read one byte of it."""
+    starts = F.sequence(F.lit(1), F.lit(PAGE // 8), F.lit(8))
+    return F.transform(starts, lambda start: F.conv(F.hex(F.substring(bitmap, start, F.lit(8))), 16, -10).cast("bigint"))
+
+
+def _is_set(numbers: Column, at: Column) -> Column:
+    # The first of a number's eight bytes is its highest, so their order is turned round.
+    bit = (at % 64).bitwiseXOR(F.lit(56)).cast("int")
+    return F.getbit(F.get(numbers, F.shiftright(at, 6).cast("int")), bit) == 1
